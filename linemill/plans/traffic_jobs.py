@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.routing import phone_route
 from linemill.functions.text import split_fields
-from linemill.operators import sketches, traffic
+from linemill.operators import clustering, sketches, traffic
 from linemill.operators.ordering import number_rows, top_k_per_group, top_n
 from linemill.plans.common import output_location, write_quarantine
 from linemill.sources.delimited import write_delimited_text, write_routed_text
@@ -202,3 +202,9 @@ def approx_top_phones(spark: SparkSession, tables_dir: str, share: float = 0.01)
     """Phones carrying at least ``share`` of all traffic, from per-task Misra-Gries summaries."""
     records = traffic.traffic_records(_log(spark, tables_dir))
     return sketches.heavy_hitters(records, "phone", "total_flow", share, share / 10, name="flow_estimate")
+
+
+def phone_usage_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Phones grouped into k usage profiles by their upload and download volumes."""
+    totals = traffic.traffic_totals(traffic.traffic_records(_log(spark, tables_dir)))
+    return clustering.usage_clusters(totals, k=k)

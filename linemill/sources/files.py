@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from linemill.functions.columns import byte_length, sha256_hex
 from linemill.sources import fs
+from linemill.sources.text import after_prefix, decode_uri_path
 
 TEXT_WRITABLE = "org.apache.hadoop.io.Text"
 BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
@@ -27,13 +28,12 @@ WHOLE_FILE_SCHEMA = T.StructType(
 )
 
 
-def _decoded_input_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files Spark lists under ``folder``, as plain (not URL-encoded) paths."""
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
-    )
+def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths (relative to ``folder``) of all files Spark lists for a scan of it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
     files = spark.createDataFrame([(p,) for p in listing], "uri string")
-    return files.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
+    rel = after_prefix(F.col("uri"), fs.folder_path(spark, folder, encoded=True))
+    return files.select(decode_uri_path(rel).alias("path"))
 
 
 def scan_whole_files(spark: SparkSession, folder: str, keep_empty: bool = True) -> DataFrame:
@@ -43,21 +43,17 @@ def scan_whole_files(spark: SparkSession, folder: str, keep_empty: bool = True)
     Names starting with ``_`` or ``.`` are skipped, as every Hadoop-style reader
     does.  Empty files are kept unless ``keep_empty`` is false.
     """
-    root = fs.qualified(spark, folder).rstrip("/") + "/"
     data = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(F.col("path").alias("full_path"), "content")
+        .select(after_prefix(F.col("path"), fs.folder_path(spark, folder, encoded=False)).alias("path"), "content")
     )
     if keep_empty:
-        listed = _decoded_input_files(spark, folder).withColumnRenamed("path", "full_path")
-        empty = listed.join(data.select("full_path"), "full_path", "left_anti").select(
-            "full_path", F.lit(b"").cast("binary").alias("content")
-        )
-        data = data.unionByName(empty)
-    rel = F.substring("full_path", len(root) + 1, 1 << 30)
-    return data.select(rel.alias("path"), "content")
+        # Only the names travel: the anti-join leaves the files without content.
+        empty = _listed_files(spark, folder).join(data.select("path"), "path", "left_anti")
+        data = data.unionByName(empty.select("path", F.lit(b"").cast("binary").alias("content")))
+    return data
 
 
 def file_digests(df: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:

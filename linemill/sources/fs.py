@@ -30,6 +30,18 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toUri().toString()
 
 
+def folder_path(spark: SparkSession, path: str, encoded: bool) -> str:
+    """The path part of a folder's qualified URI, with a trailing slash.
+
+    ``encoded`` gives the URL-encoded spelling used by file URIs in scan
+    metadata; otherwise the plain spelling.
+    """
+    fs, p = _path(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    raw = uri.getRawPath() if encoded else uri.getPath()
+    return raw.rstrip("/") + "/"
+
+
 def list_children(spark: SparkSession, path: str, directories: bool | None = None) -> list[str]:
     """Names of the entries of a folder, sorted; hidden (``_`` or ``.``) names skipped."""
     fs, p = _path(spark, path)

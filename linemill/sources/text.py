@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from linemill.sources import fs
 
 
-def _relative(file_uri_col, folder_uri: str):
-    """Path relative to ``folder_uri`` from a URL-encoded file URI column."""
-    prefix = folder_uri.rstrip("/") + "/"
-    rel = F.substring(file_uri_col, len(prefix) + 1, 1 << 30)
-    # url_decode turns '+' into a space; a literal '+' in a name stays '+'.
-    return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
+def after_prefix(col, prefix: str):
+    """The part of a string column after the first occurrence of ``prefix``."""
+    return F.substr(col, F.locate(prefix, col) + F.lit(len(prefix)))
+
+
+def decode_uri_path(col):
+    """Undo URL encoding of a path; a literal '+' stays '+'."""
+    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
+
+
+def _relative(file_uri_col, folder_raw_path: str):
+    """Path relative to the folder from a URL-encoded file URI column."""
+    return decode_uri_path(after_prefix(file_uri_col, folder_raw_path))
 
 
 def scan_text_files(spark: SparkSession, folder: str, with_offset: bool = True) -> DataFrame:
@@ -31,7 +38,7 @@ def scan_text_files(spark: SparkSession, folder: str, with_offset: bool = True)
     line's first byte in its file, when ``with_offset``) and ``line``.
     Empty lines are rows; an empty file has none.
     """
-    folder_uri = fs.qualified_uri(spark, folder)
+    folder_raw = fs.folder_path(spark, folder, encoded=True)
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -43,7 +50,7 @@ def scan_text_files(spark: SparkSession, folder: str, with_offset: bool = True)
             F.monotonically_increasing_id().alias("read_seq"),
         )
     )
-    rel = _relative(F.col("file_uri"), folder_uri).alias("path")
+    rel = _relative(F.col("file_uri"), folder_raw).alias("path")
     if not with_offset:
         return raw.select(rel, "line")
     # Bytes each line occupies in its file, its LF included.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,8 +28,10 @@ def _norm(v):
         return ("f", round(v, 6) if math.isfinite(v) else str(v))
     if isinstance(v, (bytes, bytearray)):
         return ("b", bytes(v))
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return ("t", v.replace(tzinfo=None))
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return ("t", v)
     if isinstance(v, int) and not isinstance(v, bool):
         return ("f", round(float(v), 6))
     return ("v", v)
