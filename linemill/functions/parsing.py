@@ -2,9 +2,11 @@
 and order lines.
 
 Each parser turns a raw ``line`` column into a struct of typed fields plus a
-``valid`` flag.  Validation is explicit (regular expressions over the split
-fields), so the result never depends on the session's ANSI setting and a bad
-line is set aside instead of failing the job.
+``valid`` flag.  Validation is explicit (one anchored regular expression over
+the whole line), so the result never depends on the session's ANSI setting and
+a bad line is set aside instead of failing the job.  Fields are read with
+``try_`` functions and no per-field guards, so Spark evaluates the split of a
+line once for all of its fields.
 """
 
 from __future__ import annotations
@@ -16,15 +18,29 @@ from linemill.functions.columns import as_column
 from linemill.functions.text import drop_final_cr, split_fields
 
 # A count of bytes: 1 to 18 ASCII digits, optionally padded with spaces.
-PADDED_DIGITS = r"\A *[0-9]{1,18} *\z"
+PADDED_DIGITS = r" *[0-9]{1,18} *"
 # An unpadded decimal id of 1 to 18 ASCII digits.
-PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
+PLAIN_DIGITS = r"[0-9]{1,18}"
 # A decimal number with optional sign, fraction and exponent.
-DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-
-# Number of tab-separated fields of a traffic log line: 7 with a host, 8 when the
-# host is absent and two empty fields stand in its place.
-TRAFFIC_LOG_FIELD_COUNTS = (7, 8)
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_FIELD = r"[^\t]*"
+
+# Whole-line patterns over a line whose trailing tabs are removed.  Each one
+# accepts exactly the lines whose tab-separated fields pass the field rules
+# below, so validity costs one regular expression and the fields are split
+# only for the lines that are kept.
+#
+# Traffic log: 7 fields (host present) or 8 (two empty fields in its place);
+# the third- and second-to-last fields are byte counts.
+TRAFFIC_LOG_LINE = (
+    rf"\A{_FIELD}\t{_FIELD}\t{_FIELD}\t{_FIELD}\t(?:{_FIELD}\t)?"
+    rf"{PADDED_DIGITS}\t{PADDED_DIGITS}\t{_FIELD}\z"
+)
+# Traffic summary: at least 3 fields, the second and third byte counts.
+TRAFFIC_SUMMARY_LINE = rf"\A{_FIELD}\t{PADDED_DIGITS}\t{PADDED_DIGITS}(?:\t{_FIELD})*\z"
+# Order line: at least 3 fields, an id, any product, a price padded with spaces.
+ORDER_LINE = rf"\A{PLAIN_DIGITS}\t{_FIELD}\t *{DECIMAL_NUMBER} *(?:\t{_FIELD})*\z"
+STORED_TOTAL = rf"\A{PLAIN_DIGITS}\z"
 
 
 def _matches(col: Column, pattern: str) -> Column:
@@ -35,30 +51,29 @@ def _as_long(col: Column) -> Column:
     return F.trim(col).try_cast("long")
 
 
+def _without_trailing_tabs(col: Column) -> Column:
+    return F.rtrim(col, F.lit("\t"))
+
+
 def traffic_log_record(line: Column | str) -> Column:
     """Parse one raw traffic log line.
 
     One final CR is dropped, the line is split on tabs and trailing empty fields
     are dropped.  The line is valid when it has 7 or 8 fields and the third- and
-    second-to-last are byte counts.  The phone is the second field verbatim;
-    upload and download are read from the end because the host may be missing.
+    second-to-last are byte counts (1 to 18 digits, optionally space padded).
+    The phone is the second field verbatim; upload and download are read from
+    the end because the host may be missing.  Field values of invalid lines are
+    unspecified (null or partial).
 
     Returns ``struct<valid boolean, phone string, up_flow long, down_flow long>``.
     """
-    fields = split_fields(drop_final_cr(as_column(line)), "\t")
-    n = F.size(fields)
-    up_raw = F.try_element_at(fields, F.lit(-3))
-    down_raw = F.try_element_at(fields, F.lit(-2))
-    valid = (
-        F.coalesce(n.isin(*TRAFFIC_LOG_FIELD_COUNTS), F.lit(False))
-        & _matches(up_raw, PADDED_DIGITS)
-        & _matches(down_raw, PADDED_DIGITS)
-    )
+    cleaned = drop_final_cr(as_column(line))
+    fields = split_fields(cleaned, "\t")
     return F.struct(
-        valid.alias("valid"),
-        F.when(valid, F.try_element_at(fields, F.lit(2))).alias("phone"),
-        F.when(valid, _as_long(up_raw)).alias("up_flow"),
-        F.when(valid, _as_long(down_raw)).alias("down_flow"),
+        _matches(_without_trailing_tabs(cleaned), TRAFFIC_LOG_LINE).alias("valid"),
+        F.try_element_at(fields, F.lit(2)).alias("phone"),
+        _as_long(F.try_element_at(fields, F.lit(-3))).alias("up_flow"),
+        _as_long(F.try_element_at(fields, F.lit(-2))).alias("down_flow"),
     )
 
 
@@ -72,21 +87,18 @@ def traffic_summary_record(line: Column | str) -> Column:
 
     Returns ``struct<valid, phone, up_flow, down_flow, total_flow, stored_total>``.
     """
-    fields = split_fields(drop_final_cr(as_column(line)), "\t")
-    n = F.size(fields)
-    up_raw = F.try_element_at(fields, F.lit(2))
-    down_raw = F.try_element_at(fields, F.lit(3))
+    cleaned = drop_final_cr(as_column(line))
+    fields = split_fields(cleaned, "\t")
+    up = _as_long(F.try_element_at(fields, F.lit(2)))
+    down = _as_long(F.try_element_at(fields, F.lit(3)))
     stored_raw = F.trim(F.try_element_at(fields, F.lit(4)))
-    valid = F.coalesce(n >= 3, F.lit(False)) & _matches(up_raw, PADDED_DIGITS) & _matches(down_raw, PADDED_DIGITS)
-    up = _as_long(up_raw)
-    down = _as_long(down_raw)
     return F.struct(
-        valid.alias("valid"),
-        F.when(valid, F.try_element_at(fields, F.lit(1))).alias("phone"),
-        F.when(valid, up).alias("up_flow"),
-        F.when(valid, down).alias("down_flow"),
-        F.when(valid, up + down).alias("total_flow"),
-        F.when(valid & _matches(stored_raw, PLAIN_DIGITS), stored_raw.try_cast("long")).alias("stored_total"),
+        _matches(_without_trailing_tabs(cleaned), TRAFFIC_SUMMARY_LINE).alias("valid"),
+        F.try_element_at(fields, F.lit(1)).alias("phone"),
+        up.alias("up_flow"),
+        down.alias("down_flow"),
+        (up + down).alias("total_flow"),
+        F.when(_matches(stored_raw, STORED_TOTAL), stored_raw.try_cast("long")).alias("stored_total"),
     )
 
 
@@ -99,16 +111,13 @@ def order_line_record(line: Column | str) -> Column:
 
     Returns ``struct<valid, order_id long, product_id string, price double>``.
     """
-    fields = split_fields(as_column(line), "\t")
-    n = F.size(fields)
-    id_raw = F.try_element_at(fields, F.lit(1))
-    price_raw = F.trim(F.try_element_at(fields, F.lit(3)))
-    valid = F.coalesce(n >= 3, F.lit(False)) & _matches(id_raw, PLAIN_DIGITS) & _matches(price_raw, DECIMAL_NUMBER)
+    c = as_column(line)
+    fields = split_fields(c, "\t")
     return F.struct(
-        valid.alias("valid"),
-        F.when(valid, id_raw.try_cast("long")).alias("order_id"),
-        F.when(valid, F.try_element_at(fields, F.lit(2))).alias("product_id"),
-        F.when(valid, price_raw.try_cast("double")).alias("price"),
+        _matches(_without_trailing_tabs(c), ORDER_LINE).alias("valid"),
+        F.try_element_at(fields, F.lit(1)).try_cast("long").alias("order_id"),
+        F.try_element_at(fields, F.lit(2)).alias("product_id"),
+        F.trim(F.try_element_at(fields, F.lit(3))).try_cast("double").alias("price"),
     )
 
 

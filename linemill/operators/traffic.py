@@ -3,7 +3,9 @@
 A landed line is identified by ``(path, offset)``; a row loaded twice is the
 same line and counts once.  Lines are parsed before de-duplication so that only
 the narrow typed record (not the raw line with its long host names) is
-shuffled.  Per-phone sums are ordinary aggregates that Spark pre-aggregates in
+shuffled.  Copies of a line are identical rows, so de-duplication is a
+``distinct`` over the typed record: a hash aggregate with no aggregate buffers,
+pre-aggregated in every task.  Per-phone sums are ordinary aggregates that Spark pre-aggregates in
 every task, so a phone carrying a tenth of all lines costs one partial row per
 task in the shuffle.
 """
@@ -47,14 +49,14 @@ def traffic_records(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = parse_traffic_log(log, keep).filter("valid")
     return (
         parsed.select(*LINE_KEY, "phone", "up_flow", "down_flow", *keep)
-        .dropDuplicates(LINE_KEY)
+        .distinct()
         .withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
     )
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """Lines that failed validation, each once: ``path, offset, line``."""
-    return parsed.filter(~F.col("valid")).select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
+    return parsed.filter(~F.col("valid")).select(*LINE_KEY, "line").distinct()
 
 
 def invalid_log_lines(log: DataFrame) -> DataFrame:
