@@ -43,15 +43,21 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: list[float], accuracy:
 def _misra_gries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="float64")
+        total = 0.0
         for pdf in batches:
             if pdf.empty:
                 continue
+            total += float(pdf["weight"].sum())
             batch = pdf.groupby("item", sort=False, dropna=False)["weight"].sum()
             counters = counters.add(batch, fill_value=0.0)
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"item": counters.index.astype(object), "weight": counters.to_numpy(dtype="float64")})
+        kept = pd.DataFrame(
+            {"item": counters.index.astype(object), "weight": counters.to_numpy(dtype="float64"), "task_total": False}
+        )
+        # One extra row carries the task's whole weight.
+        yield pd.concat([kept, pd.DataFrame({"item": [None], "weight": [total], "task_total": [True]})], ignore_index=True)
 
     return summarise
 
@@ -69,15 +75,19 @@ def heavy_hitters(
     Every item with weight >= ``share * W`` is returned, none with weight below
     ``(share - margin) * W``, and each estimate lies within ``margin / 2 * W``
     below the true weight.  ``weight_col=None`` counts rows.  Each task keeps
-    ``2 / margin`` counters at most.
+    ``2 / margin`` counters at most; the summaries (at most that many rows per
+    task) are checkpointed, so the input is read once.
     """
     if not 0 < margin < share:
         raise ValueError("margin must be positive and below share")
     k = int(2.0 / margin)
     weight = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
     items = df.select(F.col(item_col).alias("item"), weight.alias("weight")).filter(F.col("item").isNotNull())
-    total = items.agg(F.sum("weight")).first()[0] or 0.0
-    summaries = items.mapInPandas(_misra_gries(k), schema=f"item {df.schema[item_col].dataType.simpleString()}, weight double")
-    merged = summaries.groupBy("item").agg(F.sum("weight").alias(name))
+    item_type = df.schema[item_col].dataType.simpleString()
+    summaries = items.mapInPandas(
+        _misra_gries(k), schema=f"item {item_type}, weight double, task_total boolean"
+    ).checkpoint()
+    total = summaries.filter("task_total").agg(F.sum("weight")).first()[0] or 0.0
+    merged = summaries.filter(~F.col("task_total")).groupBy("item").agg(F.sum("weight").alias(name))
     threshold = (share - margin / 2.0) * total
     return merged.filter(F.col(name) >= F.lit(threshold)).select(F.col("item").alias(item_col), name)

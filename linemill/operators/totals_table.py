@@ -61,7 +61,8 @@ def merge_load(spark: SparkSession, table: str, load: DataFrame) -> bool:
     table = table.rstrip("/")
     versions = _versions(spark, table)
     parsed = traffic.parse_traffic_log(load).withColumn("day", _log_day())
-    lines = parsed.dropDuplicates(traffic.LINE_KEY)
+    # Copies of a line are identical rows.
+    lines = parsed.distinct()
     if versions:
         applied = (
             spark.read.parquet(f"{table}/_lines")

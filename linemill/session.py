@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# State store that keeps streaming state on local disk instead of the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "linemill", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time and splits skewed join partitions; timestamps are read and printed in
-    UTC.
+    UTC; streaming state lives in RocksDB so it may outgrow the heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +34,7 @@ def build_session(app_name: str = "linemill", master: str | None = None, shuffle
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
