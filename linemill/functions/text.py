@@ -48,17 +48,26 @@ def space_tokens(col: Column | str) -> Column:
     return split_fields(col, " ")
 
 
+def key_before(col: Column | str, sep: str) -> Column:
+    """Text before the first ``sep``; the whole line when it has none."""
+    return F.split(as_column(col), re.escape(sep), 2).getItem(0)
+
+
+def value_after(col: Column | str, sep: str) -> Column:
+    """Text after the first ``sep``; the empty string when the line has none."""
+    c = as_column(col)
+    parts = F.split(c, re.escape(sep), 2)
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("")))
+
+
 def key_before_space(col: Column | str) -> Column:
     """Text before the first space; the whole line when it has none."""
-    c = as_column(col)
-    return F.split(c, " ", 2).getItem(0)
+    return key_before(col, " ")
 
 
 def value_after_space(col: Column | str) -> Column:
     """Text after the first space; the empty string when the line has none."""
-    c = as_column(col)
-    parts = F.split(c, " ", 2)
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit("")))
+    return value_after(col, " ")
 
 
 def utf8_text(col: Column | str) -> Column:

@@ -112,3 +112,16 @@ def line_batches(lines: DataFrame, n: int = 3, doc_col: str = "path", order_col:
     if n < 1:
         raise ValueError("n must be at least 1")
     return line_numbers(lines, doc_col, order_col).withColumn("batch_id", F.floor(F.col("line_no") / n).cast("long"))
+
+
+def concat_per_key(df: DataFrame, key: Sequence[str] | str, value: str, sep: str = " ", trailing: bool = False) -> DataFrame:
+    """``key columns, values``: a group's values sorted and joined by ``sep``.
+
+    Duplicates are kept; nulls are skipped.  With ``trailing`` every value is
+    followed by the separator, the last one included.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    joined = F.array_join(F.sort_array(F.collect_list(value)), sep)
+    if trailing:
+        joined = F.when(F.size(F.collect_list(value)) > 0, F.concat(joined, F.lit(sep))).otherwise(F.lit(""))
+    return df.groupBy(*keys).agg(joined.alias("values"))

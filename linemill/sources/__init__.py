@@ -10,7 +10,7 @@ from linemill.sources.files import (
     write_sequence_file,
 )
 from linemill.sources.tables import read_table, table_path
-from linemill.sources.text import read_written_lines, scan_text_files
+from linemill.sources.text import read_written_lines, scan_key_value_text, scan_text_files
 
 __all__ = [
     "delimited_line",
@@ -19,10 +19,11 @@ __all__ = [
     "read_sequence_files",
     "read_table",
     "read_written_lines",
+    "scan_key_value_text",
     "scan_text_files",
     "scan_whole_files",
     "table_path",
     "write_delimited_text",
     "write_routed_text",
     "write_sequence_file",
-]
+]
\ No newline at end of file

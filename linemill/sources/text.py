@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.text import key_before, value_after
 from linemill.sources import fs
 
 
@@ -79,3 +80,12 @@ def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
     order), then ascending ``offset``.
     """
     return scan_text_files(spark, folder, with_offset=True)
+
+
+def scan_key_value_text(spark: SparkSession, folder: str, sep: str = " ") -> DataFrame:
+    """Lines of the files under ``folder`` cut at the first ``sep``: ``path, offset, key, value``.
+
+    A line without the separator is all key with an empty value.
+    """
+    lines = scan_text_files(spark, folder)
+    return lines.select("path", "offset", key_before("line", sep).alias("key"), value_after("line", sep).alias("value"))
