@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Largest number of hot-friend rows shipped to every task as a broadcast table;
 # beyond it the degree table is joined with a shuffle instead.
-HOT_KEYS_BROADCAST_LIMIT = 1_000_000
+HOT_KEYS_BROADCAST_LIMIT = 200_000
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -34,8 +34,12 @@ def shared_friend_rows(edges: DataFrame, block_size: int = 2048) -> DataFrame:
     ``edges`` must be clean (see ``clean_edges``).
     """
     degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d"))
-    hot = degree.filter(F.col("d") > block_size).select(
-        "friend", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("blocks")
+    # At most |edges| / block_size rows; materialised once for the size check
+    # and the join.
+    hot = (
+        degree.filter(F.col("d") > block_size)
+        .select("friend", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("blocks"))
+        .checkpoint()
     )
     hot_count = hot.count()
     hot_side = F.broadcast(hot) if hot_count <= HOT_KEYS_BROADCAST_LIMIT else hot
@@ -72,9 +76,9 @@ def friend_lists(edges: DataFrame, sep: str = " ") -> DataFrame:
 
     A person whose rows all have a null friend gets an empty list.
     """
+    friends = F.sort_array(F.collect_set("friend"))
     return edges.groupBy("person").agg(
-        F.array_join(F.sort_array(F.collect_set("friend")), sep).alias("friends"),
-        F.count_distinct("friend").alias("n_friends"),
+        F.array_join(friends, sep).alias("friends"), F.size(friends).cast("long").alias("n_friends")
     )
 
 
@@ -82,12 +86,20 @@ def recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
     """``person, rank, candidate, shared``: up to k people a person does not list,
     ranked by the number of friends both list, then by id."""
     clean = clean_edges(edges)
-    shared = shared_friend_rows(clean).groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("shared"))
-    both_ways = shared.select(
-        F.col("person_a").alias("person"), F.col("person_b").alias("candidate"), "shared"
-    ).unionByName(shared.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"), "shared"))
+    # Each (pair, friend) row counts for both people of the pair.
+    directed = shared_friend_rows(clean).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")),
+                F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate")),
+            )
+        ).alias("d")
+    )
+    shared = directed.groupBy(F.col("d.person").alias("person"), F.col("d.candidate").alias("candidate")).agg(
+        F.count(F.lit(1)).alias("shared")
+    )
     listed = clean.select("person", F.col("friend").alias("candidate"))
-    fresh = both_ways.join(listed, ["person", "candidate"], "left_anti")
+    fresh = shared.join(listed, ["person", "candidate"], "left_anti")
     w = Window.partitionBy("person").orderBy(F.col("shared").desc(), F.col("candidate").asc())
     return (
         fresh.withColumn("rank", F.row_number().over(w))
@@ -183,23 +195,26 @@ def distances_from(edges: DataFrame, source: str | None = None, max_rounds: int
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``person, out_degree, in_degree`` over clean edges, for every id in either column."""
-    clean = clean_edges(edges)
-    out_deg = clean.groupBy("person").agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = clean.groupBy(F.col("friend").alias("person")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return out_deg.join(in_deg, "person", "full").select(
-        "person",
-        F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
-        F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
+    # Each edge counts once for its person (out) and once for its friend (in).
+    roles = clean_edges(edges).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("person").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                F.struct(F.col("friend").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+            )
+        ).alias("r")
+    )
+    return roles.groupBy(F.col("r.id").alias("person")).agg(
+        F.sum("r.o").cast("long").alias("out_degree"), F.sum("r.i").cast("long").alias("in_degree")
     )
 
 
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """``person_a, person_b``: pairs of different people who list each other."""
-    clean = clean_edges(edges).filter(F.col("person") != F.col("friend"))
-    forward = clean.filter(F.col("person") < F.col("friend")).select(
-        F.col("person").alias("person_a"), F.col("friend").alias("person_b")
-    )
-    backward = clean.filter(F.col("person") > F.col("friend")).select(
-        F.col("friend").alias("person_a"), F.col("person").alias("person_b")
+    # Distinct edges give an unordered pair at most two rows, one per direction.
+    pairs = (
+        clean_edges(edges)
+        .filter(F.col("person") != F.col("friend"))
+        .select(F.least("person", "friend").alias("person_a"), F.greatest("person", "friend").alias("person_b"))
     )
-    return forward.join(backward, ["person_a", "person_b"], "left_semi")
+    return pairs.groupBy("person_a", "person_b").count().filter(F.col("count") == 2).select("person_a", "person_b")
