@@ -23,10 +23,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, group_by: tuple[str, ...] = (), rsd: float = 0.01, name: str = "estimate") -> DataFrame:
-    """Estimated number of distinct ``col`` values (per group), as a double."""
-    agg = F.approx_count_distinct(col, rsd).cast("double").alias(name)
-    return df.groupBy(*group_by).agg(agg) if group_by else df.agg(agg)
+def approx_distinct(
+    df: DataFrame,
+    col: str,
+    group_by: tuple[str, ...] = (),
+    rsd: float = 0.02,
+    buckets: int = 64,
+    name: str = "estimate",
+) -> DataFrame:
+    """Estimated number of distinct ``col`` values (per group), as a double.
+
+    Values are hashed into ``buckets`` disjoint buckets (with a hash unrelated
+    to the one HyperLogLog uses inside), each bucket gets its own sketch with
+    relative standard error ``rsd``, and the estimates are added.  The errors
+    of the buckets are independent, so the sum's relative standard error is
+    about ``rsd / sqrt(buckets)``, while every sketch stays small and the
+    buckets are merged in parallel.
+    """
+    bucket = F.pmod(F.hash(col), F.lit(buckets)).alias("_bucket")
+    per_bucket = (
+        df.filter(F.col(col).isNotNull())
+        .groupBy(*group_by, bucket)
+        .agg(F.approx_count_distinct(col, rsd).alias("_e"))
+    )
+    total = F.sum("_e").cast("double").alias(name)
+    return per_bucket.groupBy(*group_by).agg(total) if group_by else per_bucket.agg(total)
 
 
 def approx_quantiles(df: DataFrame, col: str, quantiles: list[float], accuracy: int = 20000) -> DataFrame:

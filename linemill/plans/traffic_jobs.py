@@ -183,9 +183,9 @@ def delimited_text_sink(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def approx_distinct_phones_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct phones per route (HyperLogLog++, about 1% standard error)."""
+    """Estimated distinct phones per route (64 HyperLogLog++ sketches per route, about 0.25% standard error)."""
     records = traffic.with_route(traffic.traffic_records(_log(spark, tables_dir)))
-    return sketches.approx_distinct(records, "phone", ("route",), rsd=0.01, name="phones_estimate")
+    return sketches.approx_distinct(records, "phone", ("route",), name="phones_estimate")
 
 
 # Quantiles of per-phone total traffic reported by the quantile job.

@@ -108,9 +108,9 @@ def file_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct tokens (HyperLogLog++, 0.5% standard error)."""
+    """Estimated number of distinct tokens (64 HyperLogLog++ sketches, about 0.25% standard error)."""
     toks = words.words(_lines(spark, tables_dir))
-    return sketches.approx_distinct(toks, "word", rsd=0.005, name="distinct_words_estimate")
+    return sketches.approx_distinct(toks, "word", name="distinct_words_estimate")
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
