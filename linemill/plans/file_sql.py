@@ -1,4 +1,4 @@
-"""Reference SQL for the small-file jobs, written for DuckDB over the input tables."""
+"""SQL stating the expected results of the small-file jobs, written for DuckDB over the input tables."""
 
 PACKED_FILES_IN_PATH_ORDER_SQL = """
 SELECT row_number() OVER (ORDER BY path) AS position, path, octet_length(content) AS length, sha256(content) AS sha256

@@ -1,4 +1,4 @@
-"""Reference SQL for the friendship graph jobs, written for DuckDB.
+"""SQL stating the expected results of the friendship graph jobs, written for DuckDB.
 
 The graph walks use plain recursive reachability, which is quadratic in the
 size of a connected group; they are meant for small test tables only.

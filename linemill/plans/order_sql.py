@@ -1,4 +1,4 @@
-"""Reference SQL for the order jobs, written for DuckDB over the input tables."""
+"""SQL stating the expected results of the order jobs, written for DuckDB over the input tables."""
 
 VALID_ORDER_LINES_CTE = r"""
 ord_split AS (

@@ -1,4 +1,4 @@
-"""Reference SQL for the traffic jobs, written for DuckDB over the input tables
+"""SQL stating the expected results of the traffic jobs, written for DuckDB over the input tables
 registered as views under their own names.
 
 Each statement restates a job's result declaratively, so tests can compare the

@@ -1,4 +1,4 @@
-"""Reference SQL for the text jobs, written for DuckDB over the input tables."""
+"""SQL stating the expected results of the text jobs, written for DuckDB over the input tables."""
 
 # Tokens of a line, in SQL: split on the space character, keeping leading and
 # inner empty tokens and dropping trailing ones.

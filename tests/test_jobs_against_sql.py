@@ -1,4 +1,4 @@
-"""Every library job compared with its reference SQL, run by DuckDB over the same tables."""
+"""Every library job compared with the SQL stating its expected result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_tables, job, sql):
+def test_job_matches_expected_sql(spark, small_tables, job, sql):
     assert_same_rows(job(spark, small_tables), small_tables, sql)
 
 

@@ -27,7 +27,7 @@ def test_heavy_hitters_bounds_on_skewed_items(spark):
         assert abs(est - exact[item]) <= margin * n
 
 
-def test_approx_top_words_contract(spark, tables):
+def test_approx_top_words_bounds(spark, tables):
     got = {r["word"]: r["count_estimate"] for r in word_jobs.approx_top_words(spark, tables).collect()}
     from linemill.operators.words import word_count
 
@@ -39,7 +39,7 @@ def test_approx_top_words_contract(spark, tables):
     assert all(abs(est - exact[w]) <= 0.0001 * n for w, est in got.items())
 
 
-def test_approx_top_phones_contract(spark, tables):
+def test_approx_top_phones_bounds(spark, tables):
     got = {r["phone"]: r["flow_estimate"] for r in traffic_jobs.approx_top_phones(spark, tables).collect()}
     exact = {r["phone"]: r["total_flow"] for r in traffic_jobs.flow_sum_job(spark, tables).collect()}
     t = sum(exact.values())
