@@ -1,4 +1,5 @@
 """Record parsers on invented lines, including ragged and bad ones.
+
 The log lines, phones and order lines below are made up for the tests.
 """
 
