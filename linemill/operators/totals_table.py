@@ -10,8 +10,8 @@ Layout of a table folder:
 
 A merge skips every line whose ``(path, offset)`` an earlier merge applied, so
 repeating a load, or a load overlapping an earlier one, changes nothing.  The
-lookup is a join on the line key restricted to the log days of the load, which
-Spark prunes to the matching ``day`` folders.  Earlier versions are never
+lookup is an anti-join on the line key that reads only the ledger's folders of
+the log days present in the load.  Earlier versions are never
 modified, so a failed merge leaves the table as it was.
 """
 
@@ -64,9 +64,12 @@ def merge_load(spark: SparkSession, table: str, load: DataFrame) -> bool:
     # Copies of a line are identical rows.
     lines = parsed.distinct()
     if versions:
+        # The log days a load touches are few (hours of logs, not lines), so
+        # the ledger scan is pruned to those day folders.
+        days = [r[0] for r in load.select(_log_day().alias("day")).distinct().collect()]
         applied = (
             spark.read.parquet(f"{table}/_lines")
-            .filter(F.col("v").isin(versions))
+            .filter(F.col("v").isin(versions) & F.col("day").isin(days))
             .select("day", *traffic.LINE_KEY)
         )
         lines = lines.join(applied, ["day", *traffic.LINE_KEY], "left_anti")
