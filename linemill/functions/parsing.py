@@ -65,7 +65,8 @@ def traffic_log_record(line: Column | str) -> Column:
     the end because the host may be missing.  Field values of invalid lines are
     unspecified (null or partial).
 
-    Returns ``struct<valid boolean, phone string, up_flow long, down_flow long>``.
+    Returns ``struct<valid boolean, phone string, up_flow long, down_flow long,
+    status string>``; the status is the last field, as written.
     """
     cleaned = drop_final_cr(as_column(line))
     fields = split_fields(cleaned, "\t")
@@ -74,6 +75,7 @@ def traffic_log_record(line: Column | str) -> Column:
         F.try_element_at(fields, F.lit(2)).alias("phone"),
         _as_long(F.try_element_at(fields, F.lit(-3))).alias("up_flow"),
         _as_long(F.try_element_at(fields, F.lit(-2))).alias("down_flow"),
+        F.try_element_at(fields, F.lit(-1)).alias("status"),
     )
 
 

@@ -89,3 +89,20 @@ def add_to_pack(spark: SparkSession, files: DataFrame, pack: str, num_files: int
     # incomplete and its paths are packed again by the next call.
     index.write.mode("errorifexists").parquet(f"{index_root}/{run}")
     return added
+
+
+def duplicate_groups(files: DataFrame) -> DataFrame:
+    """Groups of files with identical bytes: ``sha256, length, files, saved_bytes, first_path``.
+
+    ``saved_bytes`` is what a pack storing each content once would save;
+    ``first_path`` is the smallest path of the group.  Only aggregates are
+    kept per group, so a content shared by millions of files is still one
+    small row built by partial aggregation.
+    """
+    digests = files.select("path", byte_length("content").alias("length"), sha256_hex("content").alias("sha256"))
+    groups = digests.groupBy("sha256", "length").agg(
+        F.count(F.lit(1)).alias("files"), F.min("path").alias("first_path")
+    )
+    return groups.filter(F.col("files") > 1).select(
+        "sha256", "length", "files", ((F.col("files") - 1) * F.col("length")).alias("saved_bytes"), "first_path"
+    )

@@ -94,6 +94,29 @@ def hourly_route_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def status_route_totals(log: DataFrame) -> DataFrame:
+    """Lines and traffic per status field and route over distinct valid lines."""
+    rec = traffic_log_record("line")
+    parsed = log.select(
+        *LINE_KEY,
+        rec["valid"].alias("valid"),
+        rec["phone"].alias("phone"),
+        rec["up_flow"].alias("up_flow"),
+        rec["down_flow"].alias("down_flow"),
+        rec["status"].alias("status"),
+    )
+    lines = parsed.filter("valid").drop("valid").distinct()
+    return (
+        lines.groupBy("status", phone_route("phone").alias("route"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("up_flow").alias("up_flow"),
+            F.sum("down_flow").alias("down_flow"),
+        )
+        .withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
+    )
+
+
 def route_totals(records: DataFrame) -> DataFrame:
     """Distinct phones, lines and traffic per route.
 

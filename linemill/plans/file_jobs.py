@@ -45,3 +45,8 @@ def small_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def small_file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count over the text lines of all small files."""
     return words.word_count(smallfiles.file_lines(_files(spark, tables_dir)))
+
+
+def small_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small files sharing exact bytes, grouped by SHA-256, with the bytes a pack could save."""
+    return smallfiles.duplicate_groups(_files(spark, tables_dir))

@@ -8,3 +8,9 @@ FROM small_files
 FILE_DIGESTS_SQL = """
 SELECT path, octet_length(content) AS length, sha256(content) AS sha256 FROM small_files
 """
+
+DUPLICATE_FILE_GROUPS_SQL = """
+SELECT sha256(content) AS sha256, octet_length(content) AS length, count(*) AS files,
+       (count(*) - 1) * octet_length(content) AS saved_bytes, min(path) AS first_path
+FROM small_files GROUP BY 1, 2 HAVING count(*) > 1
+"""

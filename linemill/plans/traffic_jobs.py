@@ -208,3 +208,8 @@ def phone_usage_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> Da
     """Phones grouped into k usage profiles by their upload and download volumes."""
     totals = traffic.traffic_totals(traffic.traffic_records(_log(spark, tables_dir)))
     return clustering.usage_clusters(totals, k=k)
+
+
+def flow_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and traffic per status code and route, to see how much traffic failed requests carry."""
+    return traffic.status_route_totals(_log(spark, tables_dir))

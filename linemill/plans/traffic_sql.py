@@ -146,3 +146,24 @@ SELECT phone || chr(9) || CAST(up_flow AS VARCHAR) || chr(9) || CAST(down_flow A
        || CAST(total_flow AS VARCHAR) AS line
 FROM sum_valid
 """
+
+STATUS_ROUTE_TOTALS_SQL = f"""
+WITH log_lines AS (
+  SELECT DISTINCT path, "offset", line FROM flow_log
+),
+log_split AS (
+  SELECT path, "offset", {_SPLIT_TAB.format(s="ln")} AS f
+  FROM (SELECT path, "offset", regexp_replace(line, chr(13) || '$', '') AS ln FROM log_lines)
+),
+log_valid AS (
+  SELECT f[2] AS phone, f[-1] AS status,
+         CAST(trim(f[-3]) AS BIGINT) AS up_flow, CAST(trim(f[-2]) AS BIGINT) AS down_flow
+  FROM log_split
+  WHERE len(f) IN (7, 8) AND regexp_full_match(f[-3], {_PADDED}) AND regexp_full_match(f[-2], {_PADDED})
+)
+SELECT status, {_ROUTE} AS route, count(*) AS lines,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow,
+       CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS total_flow
+FROM log_valid GROUP BY 1, 2
+"""

@@ -50,6 +50,8 @@ CASES = [
     (friend_jobs.friend_degrees, friend_sql.DEGREES_SQL),
     (friend_jobs.mutual_friend_pairs, friend_sql.MUTUAL_PAIRS_SQL),
     (file_jobs.small_file_pack_job, file_sql.PACKED_FILES_IN_PATH_ORDER_SQL),
+    (file_jobs.small_file_duplicates, file_sql.DUPLICATE_FILE_GROUPS_SQL),
+    (traffic_jobs.flow_status_totals, traffic_sql.STATUS_ROUTE_TOTALS_SQL),
 ]
 
 
