@@ -117,6 +117,28 @@ def status_route_totals(log: DataFrame) -> DataFrame:
     )
 
 
+def late_files(log: DataFrame, grace_seconds: int = 3600) -> DataFrame:
+    """Landed files that arrived more than ``grace_seconds`` after their log hour closed.
+
+    One row per file path with a known arrival: ``path, hour, received_at,
+    delay_seconds`` (whole seconds from the end of the log hour to the arrival)
+    and ``lines`` (its
+    distinct line offsets, valid or not).  Files without an arrival time are
+    left out.
+    """
+    per_file = (
+        log.filter(F.col("received_at").isNotNull())
+        .groupBy("path")
+        .agg(F.min("received_at").alias("received_at"), F.count_distinct("offset").alias("lines"))
+    )
+    hour = log_hour_from_path("path")
+    delay = F.unix_timestamp("received_at") - (F.unix_timestamp(hour) + F.lit(3600))
+    return (
+        per_file.select("path", hour.alias("hour"), "received_at", delay.cast("long").alias("delay_seconds"), "lines")
+        .filter(F.col("delay_seconds") > grace_seconds)
+    )
+
+
 def route_totals(records: DataFrame) -> DataFrame:
     """Distinct phones, lines and traffic per route.
 

@@ -213,3 +213,8 @@ def phone_usage_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> Da
 def flow_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and traffic per status code and route, to see how much traffic failed requests carry."""
     return traffic.status_route_totals(_log(spark, tables_dir))
+
+
+def flow_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed log files that arrived more than an hour after their log hour closed, with their delay."""
+    return traffic.late_files(_log(spark, tables_dir))

@@ -167,3 +167,20 @@ SELECT status, {_ROUTE} AS route, count(*) AS lines,
        CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS total_flow
 FROM log_valid GROUP BY 1, 2
 """
+
+LATE_FILES_SQL = """
+WITH per_file AS (
+  SELECT path, min(received_at) AS received_at, count(DISTINCT "offset") AS lines
+  FROM flow_log WHERE received_at IS NOT NULL GROUP BY path
+),
+timed AS (
+  SELECT path, received_at, lines,
+         strptime(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hr=([0-9]{2})', 1) || ' ' ||
+                  regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hr=([0-9]{2})', 2), '%Y-%m-%d %H') AS hour
+  FROM per_file
+)
+SELECT path, hour, received_at,
+       CAST(floor(epoch(received_at)) AS BIGINT) - (CAST(epoch(hour) AS BIGINT) + 3600) AS delay_seconds, lines
+FROM timed
+WHERE CAST(floor(epoch(received_at)) AS BIGINT) - (CAST(epoch(hour) AS BIGINT) + 3600) > 3600
+"""

@@ -52,6 +52,7 @@ CASES = [
     (file_jobs.small_file_pack_job, file_sql.PACKED_FILES_IN_PATH_ORDER_SQL),
     (file_jobs.small_file_duplicates, file_sql.DUPLICATE_FILE_GROUPS_SQL),
     (traffic_jobs.flow_status_totals, traffic_sql.STATUS_ROUTE_TOTALS_SQL),
+    (traffic_jobs.flow_late_files, traffic_sql.LATE_FILES_SQL),
 ]
 
 
