@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linemill.functions.parsing import log_hour_from_path
 from linemill.functions.routing import phone_route
 from linemill.operators import traffic
+from linemill.operators.ordering import top_n
 from linemill.streaming import tables
 
 FLOW_LOG_SCHEMA = T.StructType(
@@ -199,18 +200,29 @@ def start_hourly_totals(spark: SparkSession, opts: StreamOptions, hourly_table:
 def start_top_phones(spark: SparkSession, opts: StreamOptions, top_table: str, n: int = 10) -> StreamingQuery:
     """Keep the n phones with the most traffic in ``top_table``.
 
-    The per-phone totals live in the state store; each micro-batch emits the
-    sorted first n rows of the whole result ("complete" mode), which replace
-    the previous list.
+    Per-phone totals live in the state store and each micro-batch emits only
+    the phones it changed ("update" mode).  Totals never decrease, so the new
+    first n are among the previous first n and the first n of the changed
+    phones: each batch ranks at most 2n rows and writes the list, never
+    rescanning all phones.
     """
-    top = _phone_totals(_valid_records(spark, opts)).orderBy(*traffic.totals_order()).limit(n)
+    totals = _phone_totals(_valid_records(spark, opts))
 
-    def number(df: DataFrame) -> DataFrame:
-        return df.withColumn("position", F.row_number().over(Window.orderBy(*traffic.totals_order())).cast("long")).select(
-            *TOP_PHONES_SCHEMA.fieldNames()
+    def merge_top(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        previous = tables.read_batch_before(session, top_table, batch_id, TOP_PHONES_SCHEMA).drop("position")
+        # A phone of the previous list that changed appears twice; its new
+        # total is the larger (or equal, with equal parts), so keep that one.
+        candidates = previous.unionByName(
+            top_n(changed.select(*TOTALS_SCHEMA.fieldNames()), traffic.totals_order(), n).drop("position")
         )
+        latest = candidates.groupBy("phone").agg(
+            F.max(F.struct("total_flow", "up_flow", "down_flow")).alias("v")
+        ).select("phone", "v.up_flow", "v.down_flow", "v.total_flow")
+        best = top_n(latest, traffic.totals_order(), n).select(*TOP_PHONES_SCHEMA.fieldNames())
+        tables.write_batch(best, top_table, batch_id)
 
-    return _start(top.writeStream.outputMode("complete").foreachBatch(tables.batch_writer(top_table, number)), opts, "top")
+    return _start(totals.writeStream.outputMode("update").foreachBatch(merge_top), opts, "top")
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

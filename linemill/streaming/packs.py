@@ -10,6 +10,7 @@ that Spark replays after a failure neither loses nor repeats a file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,12 @@ def start_packing(
     arriving = spark.readStream.schema(SMALL_FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def pack_batch(batch: DataFrame, batch_id: int) -> None:
-        add_to_pack(batch.sparkSession, batch.select("path", "content"), pack)
+        # Packing reads the batch several times (index, records, count).
+        files = batch.select("path", "content").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            add_to_pack(batch.sparkSession, files, pack)
+        finally:
+            files.unpersist()
 
     writer = arriving.writeStream.foreachBatch(pack_batch).option("checkpointLocation", f"{checkpoint.rstrip('/')}/packing")
     if available_now:

@@ -56,6 +56,27 @@ def read_latest(spark: SparkSession, table: str, key: Sequence[str], schema: Str
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def read_batch_before(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows of the latest batch before ``batch_id`` (empty when there is none).
+
+    A replayed batch reads the same earlier output as its first attempt did,
+    whatever that attempt left behind.
+    """
+    earlier = [b for b in _batch_ids(spark, table) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(batch_folder(table, max(earlier))).select(*schema.fieldNames())
+
+
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    prefix = f"{BATCH_COLUMN}="
+    return sorted(
+        int(n[len(prefix) :])
+        for n in fs.list_children(spark, table, directories=True)
+        if n.startswith(prefix) and n[len(prefix) :].isdigit()
+    )
+
+
 def read_last_batch(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Rows written by the latest batch (for results a batch replaces whole)."""
     if not fs.exists(spark, table):
