@@ -55,6 +55,12 @@ def tables() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(_data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

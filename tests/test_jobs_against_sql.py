@@ -61,6 +61,11 @@ def test_job_matches_expected_sql(spark, small_tables, job, sql):
     assert_same_rows(job(spark, small_tables), small_tables, sql)
 
 
+@pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same_rows(job(spark, odd_tables), odd_tables, sql)
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [

@@ -97,3 +97,19 @@ def test_file_lines_on_table_match_python(spark, small_tables):
         (r["path"], i, line) for r in files.collect() for i, line in enumerate(_python_lines(bytes(r["content"])))
     )
     assert got == want
+
+
+def test_small_file_word_count_matches_python(spark, small_tables):
+    from collections import Counter
+
+    from linemill.plans import file_jobs
+
+    files = spark.read.parquet(f"{small_tables}/small_files.parquet").collect()
+    want = Counter()
+    for r in files:
+        for line in _python_lines(bytes(r["content"])):
+            stripped = line.rstrip(" ")
+            tokens = [""] if line == "" else ([] if stripped == "" else stripped.split(" "))
+            want.update(tokens)
+    got = {r["word"]: r["count"] for r in file_jobs.small_file_word_count(spark, small_tables).collect()}
+    assert got == dict(want)
