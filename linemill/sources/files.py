@@ -23,11 +23,6 @@ from linemill.sources.text import after_prefix, decode_uri_path
 TEXT_WRITABLE = "org.apache.hadoop.io.Text"
 BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
 
-WHOLE_FILE_SCHEMA = T.StructType(
-    [T.StructField("path", T.StringType(), False), T.StructField("content", T.BinaryType(), False)]
-)
-
-
 def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Paths (relative to ``folder``) of all files Spark lists for a scan of it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()

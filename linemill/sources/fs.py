@@ -18,18 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified form of a path (scheme and authority included)."""
-    fs, p = _path(spark, path)
-    return fs.makeQualified(p).toString()
-
-
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The qualified path as a URI string, with special characters escaped."""
-    fs, p = _path(spark, path)
-    return fs.makeQualified(p).toUri().toString()
-
-
 def folder_path(spark: SparkSession, path: str, encoded: bool) -> str:
     """The path part of a folder's qualified URI, with a trailing slash.
 

@@ -225,17 +225,6 @@ def start_top_phones(spark: SparkSession, opts: StreamOptions, top_table: str, n
     return _start(totals.writeStream.outputMode("update").foreachBatch(merge_top), opts, "top")
 
 
-def run_to_end(queries: list[StreamingQuery]) -> None:
-    """Process everything available, then stop the queries."""
-    for q in queries:
-        if q.isActive:
-            q.processAllAvailable()
-    for q in queries:
-        q.stop()
-    for q in queries:
-        q.awaitTermination()
-
-
 def read_phone_totals(spark: SparkSession, totals_table: str) -> DataFrame:
     return tables.read_latest(spark, totals_table, ["phone"], TOTALS_SCHEMA)
 

@@ -79,8 +79,7 @@ def _batch_ids(spark: SparkSession, table: str) -> list[int]:
 
 def read_last_batch(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """Rows written by the latest batch (for results a batch replaces whole)."""
-    if not fs.exists(spark, table):
+    ids = _batch_ids(spark, table)
+    if not ids:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(table)
-    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-    return rows.filter(F.col(BATCH_COLUMN) == F.lit(last)).select(*schema.fieldNames())
+    return spark.read.parquet(batch_folder(table, ids[-1])).select(*schema.fieldNames())

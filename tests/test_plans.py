@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from linemill.plans import order_jobs, traffic_jobs, word_jobs
+from linemill.plans import order_jobs, word_jobs
 from linemill.operators import traffic, words
 from linemill.sources.tables import read_table
 
