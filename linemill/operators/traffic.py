@@ -54,6 +54,36 @@ def traffic_records(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def tagged_lines(log: DataFrame) -> DataFrame:
+    """Every distinct landed line, parsed once: ``path, offset, valid, phone,
+    up_flow, down_flow, line``, where ``line`` is kept only for invalid lines.
+
+    Jobs that need both the records and the rejected lines read this once
+    instead of scanning and parsing the raw log twice.
+    """
+    parsed = parse_traffic_log(log)
+    return parsed.select(
+        *LINE_KEY,
+        "valid",
+        "phone",
+        "up_flow",
+        "down_flow",
+        F.when(~F.col("valid"), F.col("line")).alias("line"),
+    ).distinct()
+
+
+def records_of(tagged: DataFrame) -> DataFrame:
+    """Valid records from ``tagged_lines``."""
+    return tagged.filter("valid").select(*LINE_KEY, "phone", "up_flow", "down_flow").withColumn(
+        "total_flow", F.col("up_flow") + F.col("down_flow")
+    )
+
+
+def rejected_of(tagged: DataFrame) -> DataFrame:
+    """Invalid lines (``path, offset, line``) from ``tagged_lines``."""
+    return tagged.filter(~F.col("valid")).select(*LINE_KEY, "line")
+
+
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """Lines that failed validation, each once: ``path, offset, line``."""
     return parsed.filter(~F.col("valid")).select(*LINE_KEY, "line").distinct()

@@ -9,6 +9,9 @@ caller sees the delivered result rather than a recomputation.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,17 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flow_summary")
 
 
+@contextmanager
+def _parsed_once(log: DataFrame):
+    """The log's distinct lines parsed once and kept (on executor disk) while a
+    job writes several outputs from them; lost blocks are recomputed."""
+    tagged = traffic.tagged_lines(log).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield tagged
+    finally:
+        tagged.unpersist()
+
+
 def read_summary_text(spark: SparkSession, folder: str, with_offset: bool = False) -> DataFrame:
     """Read tab-separated ``phone, up, down, total`` lines back into typed rows.
 
@@ -65,10 +79,10 @@ def flow_sum_job(spark: SparkSession, tables_dir: str, output: str | None = None
     """
     output = output_location(spark, output, "flow-sum")
     quarantine = quarantine or output.rstrip("/") + "_quarantine"
-    log = _log(spark, tables_dir)
-    totals = traffic.traffic_totals(traffic.traffic_records(log))
-    write_delimited_text(totals, output, SUMMARY_FIELDS, order_by=[F.col("phone").asc()])
-    write_quarantine(traffic.invalid_log_lines(log), quarantine)
+    with _parsed_once(_log(spark, tables_dir)) as tagged:
+        totals = traffic.traffic_totals(traffic.records_of(tagged))
+        write_delimited_text(totals, output, SUMMARY_FIELDS, order_by=[F.col("phone").asc()])
+        write_quarantine(traffic.rejected_of(tagged), quarantine)
     return read_summary_text(spark, output).select(*SUMMARY_FIELDS)
 
 
@@ -83,10 +97,10 @@ def flow_sum_routed_job(
     """
     output = output_location(spark, output, "flow-sum-routed")
     quarantine = quarantine or output.rstrip("/") + "_quarantine"
-    log = _log(spark, tables_dir)
-    totals = traffic.with_route(traffic.traffic_totals(traffic.traffic_records(log)))
-    write_routed_text(totals, output, "route", SUMMARY_FIELDS, order_by=[F.col("phone").asc()])
-    write_quarantine(traffic.invalid_log_lines(log), quarantine)
+    with _parsed_once(_log(spark, tables_dir)) as tagged:
+        totals = traffic.with_route(traffic.traffic_totals(traffic.records_of(tagged)))
+        write_routed_text(totals, output, "route", SUMMARY_FIELDS, order_by=[F.col("phone").asc()])
+        write_quarantine(traffic.rejected_of(tagged), quarantine)
     return read_summary_text(spark, output).select(*SUMMARY_FIELDS, "route")
 
 
