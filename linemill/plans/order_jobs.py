@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,16 @@ def order_max_price_job(spark: SparkSession, tables_dir: str, output: str | None
     """
     output = output_location(spark, output, "order-max-price")
     quarantine = quarantine or output.rstrip("/") + "_quarantine"
-    lines = _lines(spark, tables_dir)
-    best = orders.max_price_per_order(orders.order_records(lines))
-    write_delimited_text(best, output, ["order_id", "price"], order_by=[F.col("order_id").asc()])
-    write_quarantine(orders.invalid_order_lines(lines), quarantine)
+    # Parsed once and kept on executor disk while both outputs are written.
+    parsed = orders.parse_order_lines(_lines(spark, tables_dir)).select(
+        "path", "offset", "valid", "order_id", "product_id", "price", F.when(~F.col("valid"), F.col("line")).alias("line")
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        best = orders.max_price_per_order(parsed.filter("valid"))
+        write_delimited_text(best, output, ["order_id", "price"], order_by=[F.col("order_id").asc()])
+        write_quarantine(parsed.filter(~F.col("valid")).select("path", "offset", "line"), quarantine)
+    finally:
+        parsed.unpersist()
     f = split_fields(F.col("line"), "\t")
     written = scan_text_files(spark, output, with_offset=False)
     return written.select(
