@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.session import checkpointed
+
 # Largest number of hot-friend rows shipped to every task as a broadcast table;
 # beyond it the degree table is joined with a shuffle instead.
 HOT_KEYS_BROADCAST_LIMIT = 200_000
@@ -36,10 +38,10 @@ def shared_friend_rows(edges: DataFrame, block_size: int = 2048) -> DataFrame:
     degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("d"))
     # At most |edges| / block_size rows; materialised once for the size check
     # and the join.
-    hot = (
-        degree.filter(F.col("d") > block_size)
-        .select("friend", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("blocks"))
-        .checkpoint()
+    hot = checkpointed(
+        degree.filter(F.col("d") > block_size).select(
+            "friend", F.ceil(F.col("d") / F.lit(block_size)).cast("int").alias("blocks")
+        )
     )
     hot_count = hot.count()
     hot_side = F.broadcast(hot) if hot_count <= HOT_KEYS_BROADCAST_LIMIT else hot
@@ -134,8 +136,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     in the previous round, so late rounds touch only the still-moving part of
     the graph.
     """
-    links = undirected_links(edges).checkpoint()
-    labels = all_ids(edges).select("id", F.col("id").alias("label")).checkpoint()
+    links = checkpointed(undirected_links(edges))
+    labels = checkpointed(all_ids(edges).select("id", F.col("id").alias("label")))
     changed = labels
     for _ in range(max_rounds):
         offers = (
@@ -144,15 +146,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .agg(F.min("label").alias("offer"))
             .withColumnRenamed("dst", "id")
         )
-        improved = (
+        improved = checkpointed(
             offers.join(labels, "id").filter(F.col("offer") < F.col("label")).select("id", F.col("offer").alias("label"))
-        ).checkpoint()
+        )
         if improved.isEmpty():
             break
-        labels = (
-            labels.join(improved.withColumnRenamed("label", "new_label"), "id", "left")
-            .select("id", F.coalesce("new_label", "label").alias("label"))
-            .checkpoint()
+        labels = checkpointed(
+            labels.join(improved.withColumnRenamed("label", "new_label"), "id", "left").select(
+                "id", F.coalesce("new_label", "label").alias("label")
+            )
         )
         changed = improved
     else:
@@ -163,25 +165,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def distances_from(edges: DataFrame, source: str | None = None, max_rounds: int = 100000) -> DataFrame:
     """``person, hops``: fewest links from ``source`` (default: the smallest id) to
     every id reachable from it, breadth first."""
-    links = undirected_links(edges).checkpoint()
+    links = checkpointed(undirected_links(edges))
     spark = edges.sparkSession
     if source is None:
         src_df = all_ids(edges).agg(F.min("id").alias("id"))
     else:
         src_df = spark.createDataFrame([(source,)], "id string")
-    frontier = src_df.filter(F.col("id").isNotNull()).select("id", F.lit(0).cast("long").alias("hops")).checkpoint()
+    frontier = checkpointed(src_df.filter(F.col("id").isNotNull()).select("id", F.lit(0).cast("long").alias("hops")))
     levels = [frontier]
     for hop in range(1, max_rounds + 1):
         visited = levels[0]
         for lvl in levels[1:]:
             visited = visited.unionByName(lvl)
-        nxt = (
+        nxt = checkpointed(
             links.join(frontier.select(F.col("id").alias("src")), "src")
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(visited.select("id"), "id", "left_anti")
             .select("id", F.lit(hop).cast("long").alias("hops"))
-            .checkpoint()
         )
         if nxt.isEmpty():
             break

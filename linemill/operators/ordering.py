@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.columns import as_column
+from linemill.session import checkpointed
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -52,7 +53,7 @@ def number_rows(
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS))
     )
     if checkpoint:
-        sorted_rows = sorted_rows.checkpoint(eager=True)
+        sorted_rows = checkpointed(sorted_rows)
     gcols = list(group_by)
     counts = sorted_rows.groupBy("_part", *gcols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")

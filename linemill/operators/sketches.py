@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.session import checkpointed
+
 
 def approx_distinct(
     df: DataFrame,
@@ -105,9 +107,9 @@ def heavy_hitters(
     weight = F.lit(1.0) if weight_col is None else F.col(weight_col).cast("double")
     items = df.select(F.col(item_col).alias("item"), weight.alias("weight")).filter(F.col("item").isNotNull())
     item_type = df.schema[item_col].dataType.simpleString()
-    summaries = items.mapInPandas(
-        _misra_gries(k), schema=f"item {item_type}, weight double, task_total boolean"
-    ).checkpoint()
+    summaries = checkpointed(
+        items.mapInPandas(_misra_gries(k), schema=f"item {item_type}, weight double, task_total boolean")
+    )
     total = summaries.filter("task_total").agg(F.sum("weight")).first()[0] or 0.0
     merged = summaries.filter(~F.col("task_total")).groupBy("item").agg(F.sum("weight").alias(name))
     threshold = (share - margin / 2.0) * total

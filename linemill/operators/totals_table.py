@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from linemill.operators import traffic
 from linemill.sources import fs
+from linemill.session import checkpointed
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -73,7 +74,7 @@ def merge_load(spark: SparkSession, table: str, load: DataFrame) -> bool:
             .select("day", *traffic.LINE_KEY)
         )
         lines = lines.join(applied, ["day", *traffic.LINE_KEY], "left_anti")
-    new_lines = lines.checkpoint()
+    new_lines = checkpointed(lines)
     if new_lines.isEmpty():
         return False
     # A merge that failed part-way leaves folders of its version behind; the

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # State store that keeps streaming state on local disk instead of the JVM heap.
@@ -68,6 +68,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the checkpoint directory, cutting its lineage.
+
+    The directory comes from the session (see ``ensure_checkpoint_dir``), so
+    the checkpoint lives on storage every executor can read and survives the
+    loss of any of them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the checkpoint directory."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

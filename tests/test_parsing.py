@@ -17,18 +17,18 @@ def _rec(spark, fn, line):
 
 
 @pytest.mark.parametrize(
-    "line, phone, up, down",
+    "line, phone, up, down, status",
     [
-        ("1\t13600000001\t192.0.2.1\texample.com\t10\t30\t200", "13600000001", 10, 30),
-        ("2 \t13600000001\t192.0.2.2\t\t\t5\t0\t404", "13600000001", 5, 0),
-        ("3\t13600000001\t192.0.2.2\t\t\t5\t 12\t404\t", "13600000001", 5, 12),
-        ("4\t+8613600000001\t192.0.2.2\th\t 7 \t8\t500\r", "+8613600000001", 7, 8),
-        ("5\t 1360\t192.0.2.2\th\t999999999999999999\t0\t200", " 1360", 999999999999999999, 0),
+        ("1\t13600000001\t192.0.2.1\texample.com\t10\t30\t200", "13600000001", 10, 30, "200"),
+        ("2 \t13600000001\t192.0.2.2\t\t\t5\t0\t404", "13600000001", 5, 0, "404"),
+        ("3\t13600000001\t192.0.2.2\t\t\t5\t 12\t404\t", "13600000001", 5, 12, "404"),
+        ("4\t+8613600000001\t192.0.2.2\th\t 7 \t8\t500\r", "+8613600000001", 7, 8, "500"),
+        ("5\t 1360\t192.0.2.2\th\t999999999999999999\t0\t200", " 1360", 999999999999999999, 0, "200"),
     ],
 )
-def test_valid_traffic_lines(spark, line, phone, up, down):
+def test_valid_traffic_lines(spark, line, phone, up, down, status):
     r = _rec(spark, traffic_log_record, line)
-    assert r == {"valid": True, "phone": phone, "up_flow": up, "down_flow": down}
+    assert r == {"valid": True, "phone": phone, "up_flow": up, "down_flow": down, "status": status}
 
 
 @pytest.mark.parametrize(
