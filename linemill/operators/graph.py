@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.operators.ordering import number_rows
 from linemill.session import checkpointed
 
 # Largest number of hot-friend rows shipped to every task as a broadcast table;
@@ -84,12 +85,90 @@ def friend_lists(edges: DataFrame, sep: str = " ") -> DataFrame:
     )
 
 
-def recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
+def recommendations(edges: DataFrame, k: int = 5, hot_threshold: int = 2048) -> DataFrame:
     """``person, rank, candidate, shared``: up to k people a person does not list,
-    ranked by the number of friends both list, then by id."""
-    clean = clean_edges(edges)
-    # Each (pair, friend) row counts for both people of the pair.
-    directed = shared_friend_rows(clean).select(
+    ranked by the number of friends both list, then by id.
+
+    Pairs are enumerated only through friends listed by at most
+    ``hot_threshold`` people.  Friends listed by more ("hot" friends) would make
+    that enumeration quadratic, so they are handled without pairing: people
+    are grouped by the exact set of hot friends they list (their signature),
+    every member of a group shares the same number of hot friends with a given
+    person, and so only the k smallest ids of a group that are still free for
+    that person can rank.  The result is exact.
+    """
+    clean = checkpointed(clean_edges(edges))
+    degree = clean.groupBy("friend").agg(F.count(F.lit(1)).alias("d"))
+    hot_friends = checkpointed(degree.filter(F.col("d") > hot_threshold).select("friend", F.lit(True).alias("hot")))
+    hot_count = hot_friends.count()
+    listed = clean.select("person", F.col("friend").alias("candidate"))
+    if hot_count == 0:
+        return _rank_candidates(_shared_counts(clean, hot_threshold).join(listed, ["person", "candidate"], "left_anti"), k)
+    hot_side = F.broadcast(hot_friends) if hot_count <= HOT_KEYS_BROADCAST_LIMIT else hot_friends
+    tagged = clean.join(hot_side, "friend", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
+    normal_edges = tagged.filter(~F.col("hot")).select("person", "friend")
+    hot_edges = tagged.filter("hot").select("person", "friend")
+
+    # Pairs sharing at least one ordinary friend, in both directions.
+    paired = checkpointed(_shared_counts(normal_edges, hot_threshold).withColumnRenamed("shared", "normal_shared"))
+
+    # Signatures: the sorted hot friends of every person who lists any.
+    sigs = hot_edges.groupBy("person").agg(F.sort_array(F.collect_list("friend")).alias("sig"))
+    sigs = checkpointed(sigs.withColumn("sig_key", F.to_json("sig")))
+    empty = F.array().cast("array<string>")
+    scored = (
+        paired.join(sigs.select("person", F.col("sig").alias("sig_p")), "person", "left")
+        .join(sigs.select(F.col("person").alias("candidate"), F.col("sig").alias("sig_c")), "candidate", "left")
+        .select(
+            "person",
+            "candidate",
+            (
+                F.col("normal_shared")
+                + F.size(F.array_intersect(F.coalesce("sig_p", empty), F.coalesce("sig_c", empty)))
+            ).alias("shared"),
+        )
+    )
+
+    # Members of each signature group numbered by id, without one task per group.
+    ranked = number_rows(sigs.select("person", "sig_key"), [F.col("person").asc()], group_by=["sig_key"], name="r")
+    group_friends = sigs.select("sig_key", "sig").distinct().select(F.explode("sig").alias("friend"), "sig_key")
+    # For each person, the groups sharing hot friends with them and how many.
+    groups_of = checkpointed(
+        hot_edges.join(group_friends, "friend").groupBy("person", "sig_key").agg(F.count(F.lit(1)).alias("hot_shared"))
+    )
+    # Members a person may not get from a group: itself, people it lists, and
+    # people already scored through ordinary friends.
+    taken = (
+        clean.select("person", F.col("friend").alias("candidate"))
+        .unionByName(paired.select("person", "candidate"))
+        .unionByName(ranked.select("person", F.col("person").alias("candidate")))
+        .distinct()
+    )
+    taken_ranks = (
+        taken.join(ranked.select(F.col("person").alias("candidate"), "sig_key", "r"), "candidate")
+        .join(groups_of.select("person", "sig_key"), ["person", "sig_key"], "left_semi")
+        .select("person", "sig_key", "r")
+    )
+    taken_counts = taken_ranks.groupBy("person", "sig_key").agg(F.count(F.lit(1)).alias("n_taken"))
+    wanted = groups_of.join(taken_counts, ["person", "sig_key"], "left").select(
+        "person",
+        "sig_key",
+        "hot_shared",
+        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k) + F.coalesce("n_taken", F.lit(0)))).alias("r"),
+    )
+    free = wanted.join(taken_ranks, ["person", "sig_key", "r"], "left_anti")
+    first_free = top_k_ranks(free, ["person", "sig_key"], "r", k)
+    from_groups = first_free.join(ranked.select("sig_key", "r", F.col("person").alias("candidate")), ["sig_key", "r"]).select(
+        "person", "candidate", F.col("hot_shared").alias("shared")
+    )
+
+    fresh = scored.join(listed, ["person", "candidate"], "left_anti").unionByName(from_groups)
+    return _rank_candidates(fresh, k)
+
+
+def _shared_counts(edges: DataFrame, block_size: int) -> DataFrame:
+    """``person, candidate, shared`` for ordered pairs sharing at least one friend."""
+    directed = shared_friend_rows(edges, block_size=block_size).select(
         F.explode(
             F.array(
                 F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate")),
@@ -97,19 +176,26 @@ def recommendations(edges: DataFrame, k: int = 5) -> DataFrame:
             )
         ).alias("d")
     )
-    shared = directed.groupBy(F.col("d.person").alias("person"), F.col("d.candidate").alias("candidate")).agg(
+    return directed.groupBy(F.col("d.person").alias("person"), F.col("d.candidate").alias("candidate")).agg(
         F.count(F.lit(1)).alias("shared")
     )
-    listed = clean.select("person", F.col("friend").alias("candidate"))
-    fresh = shared.join(listed, ["person", "candidate"], "left_anti")
+
+
+def _rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("person").orderBy(F.col("shared").desc(), F.col("candidate").asc())
     return (
-        fresh.withColumn("rank", F.row_number().over(w))
+        candidates.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("person", F.col("rank").cast("int").alias("rank"), "candidate", F.col("shared").cast("long"))
     )
 
 
+def top_k_ranks(df: DataFrame, group_by: list[str], rank_col: str, k: int) -> DataFrame:
+    """Rows with the k smallest ``rank_col`` values of each group."""
+    w = Window.partitionBy(*group_by).orderBy(F.col(rank_col).asc())
+    return df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k).drop("_n")
+
+
 def undirected_links(edges: DataFrame) -> DataFrame:
     """Both directions of every link between two different ids: ``src, dst``."""
     e = edges.filter(F.col("friend").isNotNull() & (F.col("person") != F.col("friend")))

@@ -66,3 +66,39 @@ def test_recommendations_degrees_and_mutual_pairs(spark):
     assert [tuple(r) for r in graph.mutual_pairs(edges).collect()] == [("p", "r")]
     lists = {r["person"]: (r["friends"], r["n_friends"]) for r in graph.friend_lists(edges).collect()}
     assert lists["p"] == ("r x y", 3) and lists["r"] == ("p x", 2)
+
+
+def _brute_recommendations(edges, k=5):
+    clean = {(p, f) for p, f in edges if f is not None}
+    friends = defaultdict(set)
+    for p, f in clean:
+        friends[p].add(f)
+    out = {}
+    for p in friends:
+        scores = []
+        for c in friends:
+            if c == p or (p, c) in clean:
+                continue
+            shared = len(friends[p] & friends[c])
+            if shared:
+                scores.append((-shared, c))
+        out[p] = [(i + 1, c, -s) for i, (s, c) in enumerate(sorted(scores)[:k])]
+    return {p: v for p, v in out.items() if v}
+
+
+def test_recommendations_with_hot_friends_match_brute_force(spark):
+    rnd = random.Random(9)
+    people = [f"p{i:03d}" for i in range(60)]
+    hubs = ["hub_a", "hub_b", "hub_c"]
+    edges = []
+    for p in people:
+        edges += [(p, h) for h in hubs if rnd.random() < 0.7]
+        edges += [(p, rnd.choice(people)) for _ in range(rnd.randint(0, 4))]
+    edges += [("p001", "p001"), ("p002", None), ("p003", "hub_a")]
+    df = spark.createDataFrame(edges, "person string, friend string")
+    want = _brute_recommendations(edges)
+    for threshold in (2, 5, 1000):
+        got = defaultdict(list)
+        for r in graph.recommendations(df, hot_threshold=threshold).collect():
+            got[r["person"]].append((r["rank"], r["candidate"], r["shared"]))
+        assert {p: sorted(v) for p, v in got.items()} == want, threshold

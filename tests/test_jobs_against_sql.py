@@ -78,3 +78,12 @@ def test_job_matches_expected_sql_on_odd_rows(spark, odd_tables, job, sql):
 )
 def test_larger_tables(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("threshold", [2, 4])
+def test_recommendations_with_a_low_hot_threshold(spark, small_tables, odd_tables, threshold):
+    from linemill.operators import graph
+
+    for tables in (small_tables, odd_tables):
+        edges = spark.read.parquet(f"{tables}/friend_edges.parquet")
+        assert_same_rows(graph.recommendations(edges, hot_threshold=threshold), tables, friend_sql.RECOMMENDATIONS_SQL)
