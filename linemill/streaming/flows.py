@@ -7,9 +7,12 @@ checkpoint which files it has read, so a restarted query neither skips nor
 rereads a file.
 
 A line that lands twice is dropped by streaming de-duplication on
-``(path, offset)``.  Its watermark runs on processing time, not on the log's
-own clock: every row is admitted when it arrives, however late its log hour,
-and the de-duplication state only keeps keys seen within ``dedup_horizon``.
+``(path, offset)``.  By default the de-duplication state keeps every line key
+it has seen (in the RocksDB state store), so a copy counts once however late
+it arrives.  A ``dedup_horizon`` bounds that state instead: a watermark on
+processing time (never on the log's own clock, so no late line is ever
+dropped) lets keys older than the horizon expire, and a copy arriving later
+than that would count again.
 
 Aggregations keep their running state in Spark's state store and emit the
 changed keys of each micro-batch ("update" mode) into a keyed table (see
@@ -80,9 +83,6 @@ TOP_PHONES_SCHEMA = T.StructType(
     [T.StructField("position", T.LongType()), *TOTALS_SCHEMA.fields]
 )
 
-DEFAULT_DEDUP_HORIZON = "7 days"
-
-
 @dataclass
 class StreamOptions:
     """Where a streaming job reads, writes and keeps its progress.
@@ -90,13 +90,15 @@ class StreamOptions:
     ``files_per_batch`` bounds how many landed files one micro-batch takes;
     ``available_now`` processes everything landed so far and then stops (for
     scheduled runs); otherwise the query runs until stopped.
+    ``dedup_horizon`` (for example ``"7 days"``) bounds the de-duplication
+    state to keys seen within that much processing time; ``None`` keeps all.
     """
 
     landing: str
     checkpoint: str
     files_per_batch: int = 1000
     available_now: bool = False
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON
+    dedup_horizon: str | None = None
 
 
 def read_landed_log(spark: SparkSession, opts: StreamOptions) -> DataFrame:
@@ -108,7 +110,9 @@ def read_landed_log(spark: SparkSession, opts: StreamOptions) -> DataFrame:
     )
 
 
-def _distinct_lines(stream: DataFrame, horizon: str) -> DataFrame:
+def _distinct_lines(stream: DataFrame, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return stream.dropDuplicates(traffic.LINE_KEY)
     return (
         stream.withColumn("_seen_at", F.current_timestamp())
         .withWatermark("_seen_at", horizon)

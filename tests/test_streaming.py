@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from linemill.streaming import flows, packs, texts
@@ -40,9 +41,16 @@ def _run(queries):
         q.awaitTermination()
 
 
-def test_flow_streams_count_each_line_once_across_restarts(spark, scratch):
+@pytest.mark.parametrize("horizon", [None, "7 days"])
+def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horizon):
     landing = os.path.join(scratch, "landing")
-    opts = flows.StreamOptions(landing=landing, checkpoint=os.path.join(scratch, "ckpt"), files_per_batch=1, available_now=True)
+    opts = flows.StreamOptions(
+        landing=landing,
+        checkpoint=os.path.join(scratch, "ckpt"),
+        files_per_batch=1,
+        available_now=True,
+        dedup_horizon=horizon,
+    )
     totals, quarantine, hourly, top, typed = (os.path.join(scratch, n) for n in ("totals", "q", "hourly", "top", "typed"))
     schema = flows.FLOW_LOG_SCHEMA
 
