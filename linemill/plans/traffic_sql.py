@@ -170,7 +170,7 @@ FROM log_valid GROUP BY 1, 2
 
 LATE_FILES_SQL = """
 WITH per_file AS (
-  SELECT path, min(received_at) AS received_at, count(DISTINCT "offset") AS lines
+  SELECT path, timezone('UTC', min(received_at)) AS received_at, count(DISTINCT "offset") AS lines
   FROM flow_log WHERE received_at IS NOT NULL GROUP BY path
 ),
 timed AS (
