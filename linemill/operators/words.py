@@ -125,3 +125,36 @@ def concat_per_key(df: DataFrame, key: Sequence[str] | str, value: str, sep: str
     if trailing:
         joined = F.when(F.size(F.collect_list(value)) > 0, F.concat(joined, F.lit(sep))).otherwise(F.lit(""))
     return df.groupBy(*keys).agg(joined.alias("values"))
+
+
+def duplicate_files(lines: DataFrame, doc_col: str = "path") -> DataFrame:
+    """Files whose lines exactly equal those of a file with a smaller path.
+
+    ``path, original, lines, bytes``: one row per copy, ``original`` being the
+    smallest path with the same content.  A fingerprint (line count, bytes and
+    the XOR of hashes of each ``(offset, line)``) proposes candidates without
+    gathering any file's lines; every candidate is then checked line by line
+    against its original with a join, so the answer is exact and the work is
+    linear in the lines of the candidates.
+    """
+    keyed = lines.select(doc_col, "offset", "line")
+    prints = keyed.groupBy(doc_col).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.octet_length("line") + 1).cast("long").alias("bytes"),
+        F.bit_xor(F.xxhash64("offset", "line")).alias("digest"),
+    )
+    fingerprint = ["lines", "bytes", "digest"]
+    originals = prints.groupBy(*fingerprint).agg(
+        F.min(doc_col).alias("original"), F.count(F.lit(1)).alias("_n")
+    ).filter(F.col("_n") > 1)
+    candidates = prints.join(originals, fingerprint).filter(F.col(doc_col) != F.col("original"))
+    member_lines = keyed.join(candidates.select(doc_col, "original"), doc_col)
+    original_lines = keyed.withColumnRenamed(doc_col, "original")
+    matched = member_lines.join(original_lines, ["original", "offset", "line"]).groupBy(doc_col).agg(
+        F.count(F.lit(1)).alias("_matched")
+    )
+    return (
+        candidates.join(matched, doc_col)
+        .filter(F.col("_matched") == F.col("lines"))
+        .select(doc_col, "original", "lines", "bytes")
+    )

@@ -117,3 +117,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001)
     """Words making up at least ``share`` of all tokens, from per-task Misra-Gries summaries."""
     toks = words.words(_lines(spark, tables_dir))
     return sketches.heavy_hitters(toks, "word", None, share, share / 10, name="count_estimate")
+
+
+def corpus_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text files that are exact copies of another file, each with the smallest path sharing its content."""
+    return words.duplicate_files(_lines(spark, tables_dir))

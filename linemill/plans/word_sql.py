@@ -78,3 +78,15 @@ SELECT path, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes F
 TEXT_LINES_SQL = """
 SELECT path, "offset", line FROM corpus_lines
 """
+
+DUPLICATE_TEXT_FILES_SQL = """
+WITH files AS (
+  SELECT path, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes,
+         list(struct_pack(o := "offset", l := line) ORDER BY "offset") AS content
+  FROM corpus_lines GROUP BY path
+),
+grouped AS (
+  SELECT *, min(path) OVER (PARTITION BY content) AS original FROM files
+)
+SELECT path, original, lines, bytes FROM grouped WHERE path <> original
+"""

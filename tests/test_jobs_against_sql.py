@@ -53,6 +53,7 @@ CASES = [
     (file_jobs.small_file_duplicates, file_sql.DUPLICATE_FILE_GROUPS_SQL),
     (traffic_jobs.flow_status_totals, traffic_sql.STATUS_ROUTE_TOTALS_SQL),
     (traffic_jobs.flow_late_files, traffic_sql.LATE_FILES_SQL),
+    (word_jobs.corpus_duplicate_files, word_sql.DUPLICATE_TEXT_FILES_SQL),
 ]
 
 

@@ -108,3 +108,14 @@ def test_line_numbers_restart_per_file_and_span_buckets(spark):
     assert got == want
     batches = [r["batch_id"] for r in words.line_batches(df.filter(F.col("path") == "f1"), 3).orderBy("offset").collect()]
     assert batches == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3]
+
+
+def test_duplicate_text_files_need_identical_lines_at_identical_offsets(spark):
+    # Made-up files: b and d copy a, c has a's lines in another order, e is a prefix of a.
+    a = [(0, "x y"), (4, "z"), (6, "")]
+    rows = [("a", o, l) for o, l in a] + [("b", o, l) for o, l in a] + [("d", o, l) for o, l in a]
+    rows += [("c", 0, "z"), ("c", 2, "x y"), ("c", 6, "")]
+    rows += [("e", 0, "x y"), ("e", 4, "z")]
+    df = spark.createDataFrame(rows, "path string, offset long, line string")
+    got = sorted(tuple(r) for r in words.duplicate_files(df).collect())
+    assert got == [("b", "a", 3, 7), ("d", "a", 3, 7)]
