@@ -1,8 +1,8 @@
 """Command line: run one job over a tables folder.
 
-    spark-submit -m linemill list
-    spark-submit -m linemill run flow_sum_job /data/tables --output /data/out/flow-sum
+    python -m linemill list
     python -m linemill run friend_lists /data/tables --output /data/out/friend-lists
+    spark-submit --py-files linemill.zip linemill/__main__.py run flow_sum_job /data/tables --output /data/out/flow-sum
 
 Jobs that write files take ``--output`` as their output folder.  For the other
 jobs ``--output`` stores the result as Parquet; without it a few rows are shown.
