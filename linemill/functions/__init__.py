@@ -10,11 +10,13 @@ from linemill.functions.parsing import (
 from linemill.functions.routing import DEFAULT_ROUTE, PHONE_PREFIX_ROUTES, ROUTE_COUNT, phone_route, route_by_prefix
 from linemill.functions.text import (
     drop_final_cr,
+    key_before,
     key_before_space,
     space_tokens,
     split_fields,
     text_lines,
     utf8_text,
+    value_after,
     value_after_space,
 )
 
@@ -25,6 +27,7 @@ __all__ = [
     "as_column",
     "byte_length",
     "drop_final_cr",
+    "key_before",
     "key_before_space",
     "log_hour_from_path",
     "order_line_record",
@@ -37,5 +40,6 @@ __all__ = [
     "traffic_log_record",
     "traffic_summary_record",
     "utf8_text",
+    "value_after",
     "value_after_space",
 ]
