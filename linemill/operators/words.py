@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import key_before_space, space_tokens, value_after_space
+from linemill.session import checkpointed
 
 
 def tokenize(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -134,8 +135,8 @@ def duplicate_files(lines: DataFrame, doc_col: str = "path") -> DataFrame:
     smallest path with the same content.  A fingerprint (line count, bytes and
     the XOR of hashes of each ``(offset, line)``) proposes candidates without
     gathering any file's lines; every candidate is then checked line by line
-    against its original with a join, so the answer is exact and the work is
-    linear in the lines of the candidates.
+    against its original with a join over the lines of those files only, so
+    the answer is exact and the check costs as much as the candidates' lines.
     """
     keyed = lines.select(doc_col, "offset", "line")
     prints = keyed.groupBy(doc_col).agg(
@@ -147,9 +148,23 @@ def duplicate_files(lines: DataFrame, doc_col: str = "path") -> DataFrame:
     originals = prints.groupBy(*fingerprint).agg(
         F.min(doc_col).alias("original"), F.count(F.lit(1)).alias("_n")
     ).filter(F.col("_n") > 1)
-    candidates = prints.join(originals, fingerprint).filter(F.col(doc_col) != F.col("original"))
-    member_lines = keyed.join(candidates.select(doc_col, "original"), doc_col)
-    original_lines = keyed.withColumnRenamed(doc_col, "original")
+    # Candidate copies: one small row per file that may be a copy.
+    candidates = checkpointed(
+        prints.join(originals, fingerprint)
+        .filter(F.col(doc_col) != F.col("original"))
+        .select(doc_col, "original", "lines", "bytes")
+    )
+    if candidates.isEmpty():
+        return candidates
+    involved = (
+        candidates.select(doc_col)
+        .unionByName(candidates.select(F.col("original").alias(doc_col)))
+        .distinct()
+    )
+    # Lines of the candidates and their originals only, read once.
+    relevant = checkpointed(keyed.join(involved, doc_col))
+    member_lines = relevant.join(candidates.select(doc_col, "original"), doc_col)
+    original_lines = relevant.withColumnRenamed(doc_col, "original")
     matched = member_lines.join(original_lines, ["original", "offset", "line"]).groupBy(doc_col).agg(
         F.count(F.lit(1)).alias("_matched")
     )
