@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,22 +140,40 @@ def start_quarantine(spark: SparkSession, opts: StreamOptions, quarantine: str)
     return _start(bad.writeStream.foreachBatch(tables.batch_writer(quarantine)), opts, "quarantine")
 
 
-def start_log_ingest(spark: SparkSession, opts: StreamOptions, typed_table: str) -> StreamingQuery:
-    """Append each valid landed line once, typed, to ``typed_table``."""
-    good = (
-        _parsed_distinct(spark, opts)
-        .filter("valid")
-        .select(
-            "path",
-            "offset",
-            "phone",
-            "up_flow",
-            "down_flow",
-            (F.col("up_flow") + F.col("down_flow")).alias("total_flow"),
-            "received_at",
-        )
+def start_log_ingest(
+    spark: SparkSession, opts: StreamOptions, typed_table: str, quarantine: str | None = None
+) -> StreamingQuery:
+    """Append each valid landed line once, typed, to ``typed_table``.
+
+    With ``quarantine`` the same query also appends each invalid line once to
+    that table, so the landed files are read and parsed a single time.
+    """
+    lines = _parsed_distinct(spark, opts).select(
+        "path",
+        "offset",
+        "valid",
+        "phone",
+        "up_flow",
+        "down_flow",
+        (F.col("up_flow") + F.col("down_flow")).alias("total_flow"),
+        "received_at",
+        F.when(~F.col("valid"), F.col("line")).alias("line"),
     )
-    return _start(good.writeStream.foreachBatch(tables.batch_writer(typed_table)), opts, "ingest")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds two tables; keep it instead of running it twice.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK) if quarantine else batch
+        try:
+            tables.write_batch(batch.filter("valid").select(*TYPED_LINES_SCHEMA.fieldNames()), typed_table, batch_id)
+            if quarantine:
+                tables.write_batch(
+                    batch.filter(~F.col("valid")).select(*QUARANTINE_SCHEMA.fieldNames()), quarantine, batch_id
+                )
+        finally:
+            if quarantine:
+                batch.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(write), opts, "ingest")
 
 
 def _valid_records(spark: SparkSession, opts: StreamOptions) -> DataFrame:

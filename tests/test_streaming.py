@@ -51,7 +51,9 @@ def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horiz
         available_now=True,
         dedup_horizon=horizon,
     )
-    totals, quarantine, hourly, top, typed = (os.path.join(scratch, n) for n in ("totals", "q", "hourly", "top", "typed"))
+    totals, quarantine, hourly, top, typed, typed_q = (
+        os.path.join(scratch, n) for n in ("totals", "q", "hourly", "top", "typed", "typed_q")
+    )
     schema = flows.FLOW_LOG_SCHEMA
 
     def start():
@@ -60,7 +62,7 @@ def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horiz
             flows.start_quarantine(spark, opts, quarantine),
             flows.start_hourly_totals(spark, opts, hourly),
             flows.start_top_phones(spark, opts, top, n=2),
-            flows.start_log_ingest(spark, opts, typed),
+            flows.start_log_ingest(spark, opts, typed, typed_q),
         ]
 
     _land(spark, landing, LOG_DROPS[0], schema)
@@ -75,6 +77,9 @@ def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horiz
         ("landing/flow/dt=2026-11-02/hr=00/c-1.log", 60, "bad line")
     ]
     assert flows.read_typed_lines(spark, typed).count() == 5
+    assert [tuple(r) for r in flows.read_quarantine(spark, typed_q).collect()] == [
+        ("landing/flow/dt=2026-11-02/hr=00/c-1.log", 60, "bad line")
+    ]
     hours = {
         (r["hour"].strftime("%d %H"), r["route"]): (r["lines"], r["total_flow"])
         for r in flows.read_hourly_totals(spark, hourly).collect()
