@@ -10,7 +10,7 @@ from linemill.sources.files import (
     write_sequence_file,
 )
 from linemill.sources.tables import read_table, table_path
-from linemill.sources.text import read_written_lines, scan_key_value_text, scan_text_files
+from linemill.sources.text import scan_key_value_text, scan_text_files
 
 __all__ = [
     "delimited_line",
@@ -18,7 +18,6 @@ __all__ = [
     "read_sequence_file",
     "read_sequence_files",
     "read_table",
-    "read_written_lines",
     "scan_key_value_text",
     "scan_text_files",
     "scan_whole_files",

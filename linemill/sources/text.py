@@ -72,16 +72,6 @@ def scan_text_files(spark: SparkSession, folder: str, with_offset: bool = True)
     )
 
 
-def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of text files written by a job, with their file name and offset.
-
-    Columns ``path`` (relative to ``folder``), ``offset`` and ``line``; the
-    written order is ascending ``path`` (part files are numbered in output
-    order), then ascending ``offset``.
-    """
-    return scan_text_files(spark, folder, with_offset=True)
-
-
 def scan_key_value_text(spark: SparkSession, folder: str, sep: str = " ") -> DataFrame:
     """Lines of the files under ``folder`` cut at the first ``sep``: ``path, offset, key, value``.
 
