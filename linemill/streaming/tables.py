@@ -1,19 +1,24 @@
 """Tables that streaming jobs keep up to date, written exactly once per
 micro-batch.
 
-Each micro-batch writes into its own folder ``<table>/batch_id=<n>/``,
-overwriting it, so a batch that Spark replays after a failure replaces its own
-earlier output instead of adding to it.  A keyed table stores, per batch, the
-new values of the keys that batch changed; reading it keeps the row of the
-latest batch for each key.
+Each micro-batch writes its rows into a new folder of its own,
+``<table>/batch_id=<n>/attempt=<id>/``, and then records the attempt in a
+commit marker, ``<table>/_commits/<n>-<id>``.  A batch that Spark replays after
+a failure finds its marker and writes nothing; an attempt that failed before
+its marker is simply never read.  Nothing is ever overwritten or removed.
+
+A keyed table stores, per batch, the new values of the keys that batch
+changed; reading it keeps the row of the latest batch for each key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from linemill.sources import fs
@@ -21,13 +26,28 @@ from linemill.sources import fs
 BATCH_COLUMN = "batch_id"
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def _committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed batches of a table and the folder of each."""
+    base = table.rstrip("/")
+    out = {}
+    for name in fs.list_children(spark, f"{base}/_commits", directories=False):
+        batch, _, attempt = name.partition("-")
+        if batch.isdigit() and attempt:
+            out[int(batch)] = f"{base}/{BATCH_COLUMN}={batch}/attempt={attempt}"
+    return out
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+    """Write one micro-batch's rows once; a replay of a committed batch is a no-op."""
+    spark = df.sparkSession
+    if batch_id in _committed(spark, table):
+        return
+    attempt = uuid.uuid4().hex[:12]
+    base = table.rstrip("/")
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+        f"{base}/{BATCH_COLUMN}={batch_id}/attempt={attempt}"
+    )
+    fs.write_marker(spark, f"{base}/_commits/{batch_id}-{attempt}")
 
 
 def batch_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -39,47 +59,40 @@ def batch_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
+def _read(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    if not folders:
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(*folders)
+
+
 def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All rows appended to a table, without the batch column."""
-    if not fs.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop(BATCH_COLUMN).select(*schema.fieldNames())
+    """All rows appended to a table by committed batches."""
+    folders = [f for _, f in sorted(_committed(spark, table).items())]
+    return _read(spark, folders, schema).select(*schema.fieldNames())
 
 
 def read_latest(spark: SparkSession, table: str, key: Sequence[str], schema: StructType) -> DataFrame:
     """Current rows of a keyed table: for each key, its row from the latest batch."""
-    if not fs.exists(spark, table):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(table)
+    rows = _read(spark, [f for _, f in sorted(_committed(spark, table).items())], schema)
     values = [c for c in schema.fieldNames() if c not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def read_batch_before(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Rows of the latest batch before ``batch_id`` (empty when there is none).
+    """Rows of the latest committed batch before ``batch_id`` (empty when there is none).
 
-    A replayed batch reads the same earlier output as its first attempt did,
-    whatever that attempt left behind.
+    A replayed batch reads the same earlier output as its first attempt did.
     """
-    earlier = [b for b in _batch_ids(spark, table) if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(batch_folder(table, max(earlier))).select(*schema.fieldNames())
-
-
-def _batch_ids(spark: SparkSession, table: str) -> list[int]:
-    prefix = f"{BATCH_COLUMN}="
-    return sorted(
-        int(n[len(prefix) :])
-        for n in fs.list_children(spark, table, directories=True)
-        if n.startswith(prefix) and n[len(prefix) :].isdigit()
-    )
+    committed = _committed(spark, table)
+    earlier = [b for b in committed if b < batch_id]
+    folders = [committed[max(earlier)]] if earlier else []
+    return _read(spark, folders, schema).select(*schema.fieldNames())
 
 
 def read_last_batch(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """Rows written by the latest batch (for results a batch replaces whole)."""
-    ids = _batch_ids(spark, table)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(batch_folder(table, ids[-1])).select(*schema.fieldNames())
+    """Rows written by the latest committed batch (for results a batch replaces whole)."""
+    committed = _committed(spark, table)
+    folders = [committed[max(committed)]] if committed else []
+    return _read(spark, folders, schema).select(*schema.fieldNames())

@@ -121,3 +121,24 @@ def test_pack_stream_packs_each_file_once(spark, scratch):
     got = sorted((r["path"], r["length"]) for r in file_digests(smallfiles.read_pack(spark, pack)).collect())
     assert got == [("inbox/a.txt", 1), ("inbox/b.txt", 3), ("inbox/empty", 0)]
     assert schema.fieldNames() == ["path", "modified_at", "content"]
+
+
+def test_batch_tables_write_each_batch_once_and_ignore_unfinished_attempts(spark, scratch):
+    from pyspark.sql import types as T
+
+    from linemill.streaming import tables
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = os.path.join(scratch, "t")
+    tables.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    tables.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
+    # A replay of batch 1 with other rows is ignored: the batch is committed.
+    tables.write_batch(spark.createDataFrame([("a", 99)], schema), table, 1)
+    # An attempt that never reached its commit marker is never read.
+    spark.createDataFrame([("z", 5)], schema).withColumn("batch_id", F.lit(2).cast("long")).write.parquet(
+        os.path.join(table, "batch_id=2", "attempt=unfinished")
+    )
+    assert sorted(tuple(r) for r in tables.read_latest(spark, table, ["k"], schema).collect()) == [("a", 2), ("b", 1)]
+    assert tables.read_appended(spark, table, schema).count() == 3
+    assert [tuple(r) for r in tables.read_last_batch(spark, table, schema).collect()] == [("a", 2)]
+    assert sorted(tuple(r) for r in tables.read_batch_before(spark, table, 1, schema).collect()) == [("a", 1), ("b", 1)]
