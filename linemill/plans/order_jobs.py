@@ -10,6 +10,7 @@ from linemill.functions.text import split_fields
 from linemill.operators import orders
 from linemill.operators.ordering import number_rows, top_k_per_group, top_n
 from linemill.plans.common import output_location, write_quarantine
+from linemill.session import checkpointed
 from linemill.sources.delimited import write_delimited_text
 from linemill.sources.tables import read_table
 from linemill.sources.text import scan_text_files
@@ -47,9 +48,14 @@ def order_max_price_job(spark: SparkSession, tables_dir: str, output: str | None
 def order_lines_parse(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Valid order lines as ``path, offset, order_id, product_id, price``; invalid ones to ``quarantine``."""
     quarantine = output_location(spark, quarantine, "order-lines-quarantine")
-    lines = _lines(spark, tables_dir)
-    write_quarantine(orders.invalid_order_lines(lines), quarantine)
-    return orders.order_records(lines)
+    # Parsed once into the checkpoint directory for both the quarantine and the records.
+    parsed = checkpointed(
+        orders.parse_order_lines(_lines(spark, tables_dir)).select(
+            "path", "offset", "valid", "order_id", "product_id", "price", F.when(~F.col("valid"), F.col("line")).alias("line")
+        )
+    )
+    write_quarantine(parsed.filter(~F.col("valid")).select("path", "offset", "line"), quarantine)
+    return parsed.filter("valid").select(*orders.ORDER_LINE_COLUMNS)
 
 
 def order_lines_secondary_sort(spark: SparkSession, tables_dir: str) -> DataFrame:

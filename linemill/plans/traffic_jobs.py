@@ -20,6 +20,7 @@ from linemill.functions.text import split_fields
 from linemill.operators import clustering, sketches, traffic
 from linemill.operators.ordering import number_rows, top_k_per_group, top_n
 from linemill.plans.common import output_location, write_quarantine
+from linemill.session import checkpointed
 from linemill.sources.delimited import write_delimited_text, write_routed_text
 from linemill.sources.tables import read_table
 from linemill.sources.text import scan_text_files
@@ -108,9 +109,11 @@ def flow_log_parse(spark: SparkSession, tables_dir: str, quarantine: str | None
     """Typed records of the valid log lines, one per ``(path, offset)``; invalid
     lines go to ``quarantine`` once each."""
     quarantine = output_location(spark, quarantine, "flow-log-quarantine")
-    log = _log(spark, tables_dir)
-    write_quarantine(traffic.invalid_log_lines(log), quarantine)
-    return traffic.traffic_records(log).select("path", "offset", *SUMMARY_FIELDS)
+    # Parsed once into the checkpoint directory: the quarantine is written from
+    # it and the returned records are read from it.
+    tagged = checkpointed(traffic.tagged_lines(_log(spark, tables_dir)))
+    write_quarantine(traffic.rejected_of(tagged), quarantine)
+    return traffic.records_of(tagged).select("path", "offset", *SUMMARY_FIELDS)
 
 
 def phone_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
