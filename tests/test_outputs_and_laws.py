@@ -119,3 +119,23 @@ def test_duplicate_text_files_need_identical_lines_at_identical_offsets(spark):
     df = spark.createDataFrame(rows, "path string, offset long, line string")
     got = sorted(tuple(r) for r in words.duplicate_files(df).collect())
     assert got == [("b", "a", 3, 7), ("d", "a", 3, 7)]
+
+
+def test_sorted_summary_files_follow_positions(spark, small_tables, scratch):
+    out = os.path.join(scratch, "sorted")
+    rows = sorted(traffic_jobs.flow_sort_job(spark, small_tables, output=out).collect(), key=lambda r: r["position"])
+    written = [line for _, line in _lines_in_written_order(out)]
+    assert written == ["\t".join(str(r[c]) for c in ("phone", "up_flow", "down_flow", "total_flow")) for r in rows]
+
+
+def test_order_and_word_outputs_are_written_in_key_order(spark, small_tables, scratch):
+    from linemill.plans import order_jobs
+
+    out = os.path.join(scratch, "orders")
+    order_jobs.order_max_price_job(spark, small_tables, output=out).count()
+    ids = [int(line.split("\t")[0]) for _, line in _lines_in_written_order(out)]
+    assert ids == sorted(ids) and len(ids) == len(set(ids))
+    out = os.path.join(scratch, "words")
+    word_jobs.word_count_job(spark, small_tables, output=out).count()
+    words_written = [line.rsplit("\t", 1)[0] for _, line in _lines_in_written_order(out)]
+    assert words_written == sorted(words_written, key=lambda w: w.encode("utf-8"))
