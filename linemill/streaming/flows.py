@@ -188,12 +188,54 @@ def _phone_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def start_phone_totals(spark: SparkSession, opts: StreamOptions, totals_table: str) -> StreamingQuery:
-    """Keep per-phone totals current in the keyed table ``totals_table``."""
-    totals = _phone_totals(_valid_records(spark, opts))
-    return _start(
-        totals.writeStream.outputMode("update").foreachBatch(tables.batch_writer(totals_table)), opts, "phone_totals"
+def start_phone_totals(
+    spark: SparkSession, opts: StreamOptions, totals_table: str, quarantine: str | None = None
+) -> StreamingQuery:
+    """Keep per-phone totals current in the keyed table ``totals_table``.
+
+    With ``quarantine`` the same query also appends each invalid line once to
+    that table: invalid lines travel through the aggregation keyed by their
+    ``(path, offset)`` (they arrive de-duplicated, so each is emitted once),
+    and the landed files are read a single time.
+    """
+    if quarantine is None:
+        totals = _phone_totals(_valid_records(spark, opts))
+        return _start(
+            totals.writeStream.outputMode("update").foreachBatch(tables.batch_writer(totals_table)),
+            opts,
+            "phone_totals",
+        )
+    lines = _parsed_distinct(spark, opts)
+    valid = F.col("valid")
+    keyed = lines.select(
+        valid.alias("valid"),
+        F.when(valid, F.col("phone")).alias("phone"),
+        F.when(~valid, F.col("path")).alias("bad_path"),
+        F.when(~valid, F.col("offset")).alias("bad_offset"),
+        F.when(~valid, F.col("line")).alias("bad_line"),
+        "up_flow",
+        "down_flow",
     )
+    grouped = keyed.groupBy("valid", "phone", "bad_path", "bad_offset", "bad_line").agg(
+        F.sum(F.when(valid, F.col("up_flow"))).alias("up_flow"),
+        F.sum(F.when(valid, F.col("down_flow"))).alias("down_flow"),
+    )
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = changed.filter("valid").select(
+                "phone", "up_flow", "down_flow", (F.col("up_flow") + F.col("down_flow")).alias("total_flow")
+            )
+            tables.write_batch(good, totals_table, batch_id)
+            bad = changed.filter(~F.col("valid")).select(
+                F.col("bad_path").alias("path"), F.col("bad_offset").alias("offset"), F.col("bad_line").alias("line")
+            )
+            tables.write_batch(bad, quarantine, batch_id)
+        finally:
+            changed.unpersist()
+
+    return _start(grouped.writeStream.outputMode("update").foreachBatch(write), opts, "phone_totals")
 
 
 def start_hourly_totals(spark: SparkSession, opts: StreamOptions, hourly_table: str) -> StreamingQuery:

@@ -51,8 +51,8 @@ def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horiz
         available_now=True,
         dedup_horizon=horizon,
     )
-    totals, quarantine, hourly, top, typed, typed_q = (
-        os.path.join(scratch, n) for n in ("totals", "q", "hourly", "top", "typed", "typed_q")
+    totals, quarantine, hourly, top, typed, typed_q, totals2, totals_q = (
+        os.path.join(scratch, n) for n in ("totals", "q", "hourly", "top", "typed", "typed_q", "totals2", "totals_q")
     )
     schema = flows.FLOW_LOG_SCHEMA
 
@@ -63,6 +63,18 @@ def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horiz
             flows.start_hourly_totals(spark, opts, hourly),
             flows.start_top_phones(spark, opts, top, n=2),
             flows.start_log_ingest(spark, opts, typed, typed_q),
+            flows.start_phone_totals(
+                spark,
+                flows.StreamOptions(
+                    landing=landing,
+                    checkpoint=os.path.join(scratch, "ckpt2"),
+                    files_per_batch=1,
+                    available_now=True,
+                    dedup_horizon=horizon,
+                ),
+                totals2,
+                totals_q,
+            ),
         ]
 
     _land(spark, landing, LOG_DROPS[0], schema)
@@ -76,6 +88,10 @@ def test_flow_streams_count_each_line_once_across_restarts(spark, scratch, horiz
     assert [tuple(r) for r in flows.read_quarantine(spark, quarantine).collect()] == [
         ("landing/flow/dt=2026-11-02/hr=00/c-1.log", 60, "bad line")
     ]
+    assert sorted(tuple(r) for r in flows.read_phone_totals(spark, totals2).collect()) == got
+    assert [tuple(r) for r in flows.read_quarantine(spark, totals_q).collect()] == [
+        ("landing/flow/dt=2026-11-02/hr=00/c-1.log", 60, "bad line")
+    ]
     assert flows.read_typed_lines(spark, typed).count() == 5
     assert [tuple(r) for r in flows.read_quarantine(spark, typed_q).collect()] == [
         ("landing/flow/dt=2026-11-02/hr=00/c-1.log", 60, "bad line")
