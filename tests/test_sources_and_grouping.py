@@ -30,3 +30,11 @@ def test_command_line_lists_every_job(capsys):
     assert {"flow_sum_job", "word_count_job", "common_friends_job", "small_file_pack_job"} <= set(jobs)
     assert main(["list"]) == 0
     assert "flow_sum_job" in capsys.readouterr().out
+
+
+def test_command_line_runs_a_job_into_parquet(spark, small_tables, scratch):
+    out = os.path.join(scratch, "lists")
+    assert main(["run", "friend_lists", small_tables, "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["person", "friends", "n_friends"]
+    assert written.count() == spark.read.parquet(f"{small_tables}/friend_edges.parquet").select("person").distinct().count()
