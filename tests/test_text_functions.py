@@ -62,6 +62,7 @@ def test_text_lines_cut_at_lf_crlf_and_lone_cr(spark, text, lines):
     assert _one(spark, text_lines, text) == lines
 
 
+# Made-up byte strings for the test; most are deliberately malformed UTF-8.
 @pytest.mark.parametrize(
     "raw",
     [
