@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import decontamination, line_dedup, substring_dedup
+from linemill.llm import decontamination, language_id, line_dedup, mixing, quality_rules, substring_dedup
+from linemill.session import checkpointed
 from linemill.sources.tables import read_table
 
 
@@ -41,3 +42,34 @@ def documents_in_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    return quality_rules.judge(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    sizes = checkpointed(
+        read_table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    )
+    taken = mixing.mix(sizes).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    targets = mixing.source_targets(sizes).withColumnRenamed("source", "of")
+    return (
+        sizes.join(taken, "doc_id", "left")
+        .join(targets, F.col("source").eqNullSafe(F.col("of")))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+    )
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Marks the quarter of all documents that no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from three quarters of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    profiles = checkpointed(language_id.language_profiles(documents.filter(~held_out())))
+    return language_id.predict_language(documents, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
