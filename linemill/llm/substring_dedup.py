@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.wordhash import PLAIN, Words, find_words, mix, slices
@@ -32,7 +32,8 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, inside = words.windows(window - PERIOD + 1)
     at = np.arange(len(hashes)) - words.first[words.text[: len(hashes)]]
     place = np.flatnonzero(inside & np.isin(np.arange(PERIOD), COVER)[at % PERIOD])
-    return place, hashes[place].view(np.int64)
+    # Anchors only pick candidates, so 48 bits do, and make the largest shuffle smaller.
+    return place, (hashes[place] >> np.uint64(16)).view(np.int64)
 
 
 def _doc_type(documents: DataFrame) -> str:
@@ -48,17 +49,17 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             place, anchor = _anchors(words, window)
             yield _distinct_rows(batch, words.text[place], anchor, "anchor")
 
-    # Partitioned once by anchor, for the count and for the join.
-    held = texts.mapInArrow(anchors, f"anchor bigint, doc_id {_id_type(texts)}").repartition("anchor")
-    shared = held.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    return held.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    held = texts.mapInArrow(anchors, f"anchor bigint, doc_id {_id_type(texts)}")
+    holders = Window.partitionBy("anchor")
+    shared = held.select("*", F.min("doc_id").over(holders).alias("a"), F.max("doc_id").over(holders).alias("b"))
+    return shared.filter("a < b").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id, repeats``: hashes of the windows that also start in a document with a smaller id."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batch.filter(batch.column("anchors").is_valid()) for batch in batches):
             words = find_words(batch.column("text"), PLAIN)
             place, anchor = _anchors(words, window)
             place = place[_listed(batch.column("anchors"), words.text[place], anchor)]
@@ -69,17 +70,13 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             start = np.flatnonzero(near[: len(hashes)] & inside)
             yield _distinct_rows(batch, words.text[start], hashes[start].view(np.int64), "window")
 
-    candidates = texts.join(shared_anchors(texts, window), "doc_id").mapInArrow(
+    # A left join, so that its shuffle of the texts serves the removal too.
+    candidates = texts.join(shared_anchors(texts, window), "doc_id", "left").mapInArrow(
         extend, f"window bigint, doc_id {_id_type(texts)}"
     )
-    held = candidates.repartition("window")
-    first = held.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    return (
-        held.join(first, "window")
-        .filter(F.col("doc_id") > F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("window").alias("repeats"))
-    )
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    later = candidates.select("*", first.alias("first")).filter(F.col("doc_id") > F.col("first"))
+    return later.groupBy("doc_id").agg(F.collect_list("window").alias("repeats"))
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
