@@ -10,13 +10,14 @@ lines they had displaced back to the documents that stay.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linemill.llm.cuckoo import CuckooFilter
 from linemill.llm.wordhash import FOLDED, PLAIN, alphabet, find_words, slices, span_hashes, text_bytes
@@ -202,16 +203,19 @@ def displaced_lines(index: LineIndex) -> DataFrame:
     )
 
 
-def drop_displaced_lines(documents: DataFrame, index: LineIndex, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
+def drop_displaced_lines(
+    documents: DataFrame, index: LineIndex, min_chars: int = MIN_KEY_CHARS, carry: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, n_lines, n_dropped, text``: each document without its displaced lines.
 
     ``n_lines`` counts lines before any is dropped.  A null or empty text is one
     empty line.  One row is returned for each row of ``documents``; rows sharing
     a doc_id are one document, which never displaces its own lines, and rows
     with a null doc_id keep all lines and displace none.  Other columns are
-    ignored.
+    ignored, but for those in ``carry``, which are returned as one struct.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    others = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(True)
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"), others.alias("carried"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -228,17 +232,31 @@ def drop_displaced_lines(documents: DataFrame, index: LineIndex, min_chars: int
                 dropped[i] = len(gone)
                 stay = [j for j in range(at[i], at[i + 1]) if j not in gone]
                 kept[i] = b"\n".join(lines.data[lines.start[j] : lines.end[j]].tobytes() for j in stay).decode()
+            counts = [pa.array(lines.counts), pa.array(dropped)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lines.counts), pa.array(dropped), pa.array(kept, pa.string())],
-                ["doc_id", "n_lines", "n_dropped", "text"],
+                [batch.column("doc_id"), *counts, pa.array(kept, pa.string()), batch.column("carried")],
+                ["doc_id", "n_lines", "n_dropped", "text", "carried"],
             )
 
-    return texts.join(displaced_lines(index), "doc_id", "left").mapInArrow(
-        drop, f"doc_id {dict(texts.dtypes)['doc_id']}, n_lines bigint, n_dropped bigint, text string"
-    )
+    counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
+    schema = StructType([texts.schema["doc_id"], *counts, texts.schema["text"], texts.schema["carried"]])
+    cleaned = texts.join(displaced_lines(index), "doc_id", "left").mapInArrow(drop, schema)
+    return cleaned if carry else cleaned.drop("carried")
+
+
+def index_documents(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> LineIndex:
+    """A new index of the documents' lines."""
+    start = empty_index(documents.sparkSession, dict(documents.dtypes)["doc_id"])
+    return add_documents(start, documents, min_chars)
 
 
 def deduplicate_lines(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """Drop repeated lines within one set of documents; see ``drop_displaced_lines``."""
-    start = empty_index(documents.sparkSession, dict(documents.dtypes)["doc_id"])
-    return drop_displaced_lines(documents, add_documents(start, documents, min_chars), min_chars)
+    return drop_displaced_lines(documents, index_documents(documents, min_chars), min_chars)
+
+
+def with_lines_deduplicated(documents: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
+    """The documents, all columns kept, with texts that lack their displaced lines."""
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    cleaned = drop_displaced_lines(documents, index_documents(documents, min_chars), min_chars, carry=others or ["doc_id"])
+    return cleaned.select(*[c if c in ("doc_id", "text") else F.col(f"carried.`{c}`").alias(c) for c in documents.columns])

@@ -136,6 +136,20 @@ def mix(sizes: DataFrame, max_repeats: int = MAX_REPEATS, slot_words: int = SLOT
     return placed.select(slot.alias("slot"), "doc_id", "source", "copy", "from_word", "words")
 
 
+def mixed(documents: DataFrame, max_repeats: int = MAX_REPEATS, slot_words: int = SLOT_WORDS) -> DataFrame:
+    """The documents that the mix takes, all columns kept, once for each time it takes them.
+
+    ``mix_slot`` is where a copy starts, and ``mix_words`` how many of its words
+    belong to the mix: all but for the last document taken of a source.  Rows
+    that share a doc_id are taken together.
+    """
+    sizes = checkpointed(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    copies = mix(sizes, max_repeats, slot_words).groupBy("doc_id", "copy").agg(
+        F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words")
+    )
+    return documents.join(copies.drop("copy").withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+
+
 def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join on equal keys, of which the first, the source, may be null."""
     right = right.withColumnsRenamed({k: f"{k}_" for k in keys})

@@ -52,7 +52,7 @@ RULES = (
     Rule("exclamations", "n_exclamations", "n_words", most=0.2),
     Rule("capitals", "n_capitals", "word_chars", most=0.4),
     Rule("stop words", "n_stop_words", "n_words", least=0.02),
-    Rule("repeated lines", "n_dup_lines", "n_lines", most=0.3),
+    Rule("repeated lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
 

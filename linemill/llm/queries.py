@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import decontamination, language_id, line_dedup, mixing, quality_rules, substring_dedup
+from linemill.llm import decontamination, language_id, line_dedup, lm_scoring, mixing, near_dedup
+from linemill.llm import quality_classifier, quality_rules, substring_dedup
 from linemill.session import checkpointed
 from linemill.sources.tables import read_table
 
@@ -73,3 +74,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     profiles = checkpointed(language_id.language_profiles(documents.filter(~held_out())))
     return language_id.predict_language(documents, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by its pairs of words."""
+    groups = near_dedup.near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def document_scores_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How usual the wording of every document is among the others."""
+    return lm_scoring.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, as learned from labels of three quarters of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out())
+    scored = quality_classifier.score_quality(documents, quality_classifier.learn_quality(documents, labels))
+    good = (F.col("score") >= quality_classifier.GOOD).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", good.alias("predicted"))
