@@ -15,6 +15,8 @@ writes to the session's checkpoint directory.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -215,69 +217,59 @@ def all_ids(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``person, component``: the smallest id connected to each id, itself included.
 
-    Min-label propagation that only sends messages from ids whose label changed
-    in the previous round, so late rounds touch only the still-moving part of
-    the graph.
+    Alternates two steps until nothing changes: every id hands its larger
+    neighbours to the smallest id around it, then its smaller ones.  Groups of
+    any width shrink to stars around their smallest id in a number of rounds
+    that grows with the logarithm of their width.
     """
-    links = checkpointed(undirected_links(edges))
-    labels = checkpointed(all_ids(edges).select("id", F.col("id").alias("label")))
-    changed = labels
-    for _ in range(max_rounds):
-        offers = (
-            links.join(changed.withColumnRenamed("id", "src"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
-            .withColumnRenamed("dst", "id")
-        )
-        improved = checkpointed(
-            offers.join(labels, "id").filter(F.col("offer") < F.col("label")).select("id", F.col("offer").alias("label"))
+    links = undirected_links(edges).filter(F.col("src") > F.col("dst"))
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+        larger = both.join(least, "src").filter(F.col("dst") > F.col("src"))
+        larger = larger.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("low"))
+        smaller = larger.join(least, "src").filter(F.col("dst") != F.col("low"))
+        links = checkpointed(
+            smaller.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+            .unionByName(least.select("src", F.col("low").alias("dst")))
+            .distinct()
         )
-        if improved.isEmpty():
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == before:
             break
-        labels = checkpointed(
-            labels.join(improved.withColumnRenamed("label", "new_label"), "id", "left").select(
-                "id", F.coalesce("new_label", "label").alias("label")
-            )
-        )
-        changed = improved
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("id").alias("person"), F.col("label").alias("component"))
+        before = now
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("root"))
+    return all_ids(edges).join(roots, "id", "left").select(
+        F.col("id").alias("person"), F.coalesce("root", "id").alias("component")
+    )
 
 
-def distances_from(edges: DataFrame, source: str | None = None, max_rounds: int = 100000) -> DataFrame:
+def distances_from(edges: DataFrame, source: str | None = None) -> DataFrame:
     """``person, hops``: fewest links from ``source`` (default: the smallest id) to
-    every id reachable from it, breadth first."""
+    every id reachable from it, breadth first.
+
+    Links go both ways, so whoever is next to one level stands in the level
+    before, in the same one or in the next: each round looks at two levels only.
+    """
     links = checkpointed(undirected_links(edges))
-    spark = edges.sparkSession
     if source is None:
-        src_df = all_ids(edges).agg(F.min("id").alias("id"))
+        start = all_ids(edges).agg(F.min("id").alias("id")).filter(F.col("id").isNotNull())
     else:
-        src_df = spark.createDataFrame([(source,)], "id string")
-    frontier = checkpointed(src_df.filter(F.col("id").isNotNull()).select("id", F.lit(0).cast("long").alias("hops")))
-    levels = [frontier]
-    for hop in range(1, max_rounds + 1):
-        visited = levels[0]
-        for lvl in levels[1:]:
-            visited = visited.unionByName(lvl)
-        nxt = checkpointed(
-            links.join(frontier.select(F.col("id").alias("src")), "src")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited.select("id"), "id", "left_anti")
-            .select("id", F.lit(hop).cast("long").alias("hops"))
-        )
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    return out.select(F.col("id").alias("person"), "hops")
+        start = edges.sparkSession.createDataFrame([(source,)], "id string")
+    level = checkpointed(start.select("id", F.lit(0).cast("long").alias("hops")))
+    seen, levels = level, []
+    while not level.isEmpty():
+        levels.append(level)
+        near = links.join(level.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
+        following = near.join(seen.select("id"), "id", "left_anti").select("id", F.lit(len(levels)).cast("long").alias("hops"))
+        following = checkpointed(following)
+        seen, level = level.unionByName(following), following
+    return reduce(DataFrame.unionByName, levels, level).select(F.col("id").alias("person"), "hops")
 
 
 def degrees(edges: DataFrame) -> DataFrame:
