@@ -147,7 +147,8 @@ def mixed(documents: DataFrame, max_repeats: int = MAX_REPEATS, slot_words: int
     copies = mix(sizes, max_repeats, slot_words).groupBy("doc_id", "copy").agg(
         F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words")
     )
-    return documents.join(copies.drop("copy").withColumnRenamed("doc_id", "taken_id"), F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+    taken = copies.select(F.col("doc_id").alias("taken_id"), "mix_slot", "mix_words")
+    return documents.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
 
 
 def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

@@ -114,25 +114,32 @@ def tree_places(distinct_sets: DataFrame) -> DataFrame:
 
 
 def neighbours_of_other_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a, b``: each set with the nearest ones before and after it that aren't in its group yet.
+    """``a, b, group_a, group_b``: each set with the nearest before and after it that aren't in its group yet.
 
     Pairs whose sizes alone rule out a link are left out.
     """
     region = ["head", "beyond"]
     grouped = places.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-    me = F.struct("doc_id", "n_shingles")
+    me = F.struct("doc_id", "n_shingles", "group")
     near = []
-    for order in (Window.partitionBy(*region).orderBy("tail", "doc_id"), Window.partitionBy(*region).orderBy(F.desc("tail"), F.desc("doc_id"))):
+    for along in (F.asc, F.desc):
+        order = Window.partitionBy(*region).orderBy(along("tail"), along("doc_id"))
         # Where the group changes along the order, the last one of the group before.
         change = F.when(F.lag("group").over(order) != F.col("group"), F.lag(me).over(order))
         grouped = grouped.withColumn(f"change{len(near)}", change)
         near.append(F.last(f"change{len(near)}", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    pairs = grouped.select("doc_id", "n_shingles", F.array(*near).alias("near"))
-    pairs = pairs.select("doc_id", "n_shingles", F.explode("near").alias("other")).filter("other is not null")
+    pairs = grouped.select(me.alias("own"), "n_shingles", F.array(*near).alias("near"))
+    pairs = pairs.select("own", "n_shingles", F.explode("near").alias("other")).filter("other is not null")
     sizes = ["n_shingles", "other.n_shingles"]
     return (
         pairs.filter(F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT)
-        .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
+        .select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .select(
+            F.col("a.doc_id").alias("a"),
+            F.col("b.doc_id").alias("b"),
+            F.col("a.group").alias("group_a"),
+            F.col("b.group").alias("group_b"),
+        )
         .distinct()
     )
 
@@ -153,37 +160,46 @@ def full_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full sets overlap by enough of their union."""
+    """The pairs, of ``a`` and ``b``, whose full sets overlap by enough of their union."""
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
     )
     shared = F.size(F.array_intersect("left", "right"))
-    sizes = both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right")).alias("total"))
-    return sizes.filter(F.col("shared") * 100 >= PERCENT * (F.col("total") - F.col("shared"))).select("a", "b")
+    sizes = both.select(*pairs.columns, shared.alias("shared"), (F.size("left") + F.size("right")).alias("total"))
+    return sizes.filter(F.col("shared") * 100 >= PERCENT * (F.col("total") - F.col("shared"))).select(*pairs.columns)
 
 
 def linked_groups(places: DataFrame, sets: DataFrame) -> DataFrame:
-    """``doc_id, component``: groups of two or more sets linked by confirmed pairs.
+    """``doc_id, component``: the sets linked to one with a smaller id, and the smallest id of their group.
 
     The first round looks at a few trees, which joins most of every large group.
     Later ones look at all trees, and only between groups, until no link is found.
     """
     groups = places.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    links = tried = groups.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    tried = groups.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     trees = FIRST_TREES
     while True:
         pairs = neighbours_of_other_groups(places.filter(F.col("tree") < trees), groups)
         pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
         found = checkpointed(confirmed(pairs, sets))
         if not found.isEmpty():
-            links, tried = links.unionByName(found), tried.unionByName(pairs)
-            groups = connected_components(links.select(F.col("a").alias("person"), F.col("b").alias("friend")))
-            groups = checkpointed(groups.withColumnRenamed("person", "doc_id"))
+            tried = tried.unionByName(pairs.select("a", "b"))
+            groups = checkpointed(_merged(groups, found))
         elif trees == TREES:
             return groups
         trees = TREES
 
 
+def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """The groups after joining those that a link was found between."""
+    moved = connected_components(found.select(F.col("group_a").alias("person"), F.col("group_b").alias("friend")))
+    moved = moved.filter("person != component").withColumnRenamed("component", "joined")
+    before = groups.join(moved, F.col("component") == F.col("person"), "left")
+    return before.select("doc_id", F.coalesce("joined", "component").alias("component")).unionByName(
+        moved.select(F.col("person").alias("doc_id"), F.col("joined").alias("component"))
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents linked by similar wording, directly or through others.
 
