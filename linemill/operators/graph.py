@@ -231,7 +231,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
         larger = both.join(least, "src").filter(F.col("dst") > F.col("src"))
-        larger = larger.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+        larger = larger.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
         least = larger.groupBy("src").agg(F.min("dst").alias("low"))
         smaller = larger.join(least, "src").filter(F.col("dst") != F.col("low"))
         links = checkpointed(
