@@ -96,7 +96,7 @@ def backed_off_scores(texts: DataFrame, known: Vocabulary) -> DataFrame:
             words = find_words(batch.column("text"), FOLDED)
             share = known.share[known.numbers(words.hash)]
             total = np.bincount(words.text, share, minlength=batch.num_rows)
-            total += np.log(BACKOFF) * np.maximum(words.counts - 1, 0)
+            total = total + np.log(BACKOFF) * np.maximum(words.counts - 1, 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words.counts), pa.array(total)], ["doc_id", "n_words", "backed_off"]
             )

@@ -30,7 +30,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``source, source_size, target``: words to take of each source.
+    """``source, source_size, target, position``: words to take of each source, and its place among them.
 
     Sources in code point order, null last, weigh 1, 2, 3, repeating, and share
     the words of all documents.  No target exceeds ``max_repeats`` times its
@@ -40,7 +40,9 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     numbered = number_rows(sources, [F.col("source").asc_nulls_last()])
     weight = F.get(F.array(*[F.lit(w) for w in WEIGHTS]), ((F.col("position") - 1) % len(WEIGHTS)).cast("int"))
     numbered = checkpointed(
-        numbered.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * max_repeats).alias("most"))
+        numbered.select(
+            "source", "position", "source_size", weight.alias("weight"), (F.col("source_size") * max_repeats).alias("most")
+        )
     )
     # Words for each unit of weight: it rises as sources reach their limits.
     rate = 0.0
@@ -54,11 +56,11 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
             break
         rate = left / weights
     target = F.least(F.col("most").cast("double"), F.col("weight") * rate)
-    return numbered.select("source", "source_size", target.alias("target"))
+    return numbered.select("source", "source_size", target.alias("target"), "position")
 
 
 def shuffled_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """``doc_id, source, size, copy, start, words``: what the mix takes, and where in its source's stream.
+    """``doc_id, source, position, size, copy, start, words``: what the mix takes, and where in its source's stream.
 
     A source's documents follow one another in an order drawn from their ids,
     again and again until the target is reached; the last one may be cut.
@@ -79,7 +81,7 @@ def shuffled_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     )
     start = F.col("first") + F.col("copy") * F.col("source_size")
     return copies.select(
-        "doc_id", "source", "size", "copy", start.alias("start"), F.least(F.col("size"), taken - start).alias("words")
+        "doc_id", "source", "position", "size", "copy", start.alias("start"), F.least(F.col("size"), taken - start).alias("words")
     )
 
 
@@ -124,6 +126,7 @@ def mix(sizes: DataFrame, max_repeats: int = MAX_REPEATS, slot_words: int = SLOT
     and a null doc_id an id like others.  The same input gives the same mix.
     """
     targets = checkpointed(source_targets(sizes, max_repeats))
+    sources = targets.count()
     copies = shuffled_copies(sizes, targets)
     last = F.floor((F.col("start") + F.col("words") - 1) / slot_words)
     pieces = copies.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / slot_words), last)))
@@ -132,7 +135,7 @@ def mix(sizes: DataFrame, max_repeats: int = MAX_REPEATS, slot_words: int = SLOT
     pieces = pieces.withColumns({"from_word": low - F.col("start"), "words": high - low})
     # The few blocks that a source has beyond its points follow at the end.
     placed = _join(pieces, slot_schedule(targets, slot_words), "source", "block", how="left")
-    slot = F.coalesce("slot", F.lit(1 << 48) + F.col("block"))
+    slot = F.coalesce("slot", F.lit(1 << 48) + F.col("block") * sources + F.col("position"))
     return placed.select(slot.alias("slot"), "doc_id", "source", "copy", "from_word", "words")
 
 
