@@ -28,7 +28,8 @@ _FIELD = r"[^\t]*"
 # Whole-line patterns over a line whose trailing tabs are removed.  Each one
 # accepts exactly the lines whose tab-separated fields pass the field rules
 # below, so validity costs one regular expression and the fields are split
-# only for the lines that are kept.
+# only for the lines that are kept.  Further fields are allowed without being
+# matched, as a repeated group would take stack for each of them.
 #
 # Traffic log: 7 fields (host present) or 8 (two empty fields in its place);
 # the third- and second-to-last fields are byte counts.
@@ -37,9 +38,9 @@ TRAFFIC_LOG_LINE = (
     rf"{PADDED_DIGITS}\t{PADDED_DIGITS}\t{_FIELD}\z"
 )
 # Traffic summary: at least 3 fields, the second and third byte counts.
-TRAFFIC_SUMMARY_LINE = rf"\A{_FIELD}\t{PADDED_DIGITS}\t{PADDED_DIGITS}(?:\t{_FIELD})*\z"
+TRAFFIC_SUMMARY_LINE = rf"\A{_FIELD}\t{PADDED_DIGITS}\t{PADDED_DIGITS}(?:\t|\z)"
 # Order line: at least 3 fields, an id, any product, a price padded with spaces.
-ORDER_LINE = rf"\A{PLAIN_DIGITS}\t{_FIELD}\t *{DECIMAL_NUMBER} *(?:\t{_FIELD})*\z"
+ORDER_LINE = rf"\A{PLAIN_DIGITS}\t{_FIELD}\t *{DECIMAL_NUMBER} *(?:\t|\z)"
 STORED_TOTAL = rf"\A{PLAIN_DIGITS}\z"
 
 

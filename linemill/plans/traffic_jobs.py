@@ -200,8 +200,11 @@ def delimited_text_sink(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def approx_distinct_phones_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct phones per route (64 HyperLogLog++ sketches per route, about 0.25% standard error)."""
-    records = traffic.with_route(traffic.traffic_records(_log(spark, tables_dir)))
+    """Estimated distinct phones per route (64 HyperLogLog++ sketches per route, about 0.25% standard error).
+
+    Lines that landed twice stay in: they can't change a distinct count.
+    """
+    records = traffic.with_route(traffic.parse_traffic_log(_log(spark, tables_dir)).filter("valid"))
     return sketches.approx_distinct(records, "phone", ("route",), name="phones_estimate")
 
 

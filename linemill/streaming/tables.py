@@ -38,9 +38,14 @@ def _committed(spark: SparkSession, table: str) -> dict[int, str]:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once; a replay of a committed batch is a no-op."""
+    """Write one micro-batch's rows once.
+
+    A replay of a committed batch writes nothing, but runs: the query's state
+    for the batch is only saved when the batch is computed.
+    """
     spark = df.sparkSession
     if batch_id in _committed(spark, table):
+        df.write.format("noop").mode("overwrite").save()
         return
     attempt = uuid.uuid4().hex[:12]
     base = table.rstrip("/")

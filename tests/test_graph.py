@@ -102,3 +102,8 @@ def test_recommendations_with_hot_friends_match_brute_force(spark):
         for r in graph.recommendations(df, hot_threshold=threshold).collect():
             got[r["person"]].append((r["rank"], r["candidate"], r["shared"]))
         assert {p: sorted(v) for p, v in got.items()} == want, threshold
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(f"p{i:03}", f"p{i + 1:03}") for i in range(60)], "person string, friend string")
+    assert {r["component"] for r in graph.connected_components(edges).collect()} == {"p000"}

@@ -91,3 +91,10 @@ def test_log_hour_from_path_is_utc(spark):
     df = spark.createDataFrame([("landing/flow/dt=2026-11-05/hr=23/c-1.log",), ("elsewhere/x.log",)], "p string")
     hours = [r[0] for r in df.select(F.date_format(log_hour_from_path("p"), "yyyy-MM-dd HH:mm")).collect()]
     assert hours == ["2026-11-05 23:00", None]
+
+
+def test_lines_with_very_many_fields(spark):
+    more = "\tx" * 100_000
+    assert _rec(spark, traffic_summary_record, "13600000001\t10\t20" + more)["valid"]
+    assert _rec(spark, order_line_record, "0000001\tprd-a00012\t12.5" + more)["valid"]
+    assert not _rec(spark, order_line_record, "0000001\tprd-a00012\t12.5x" + more)["valid"]

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.streaming import flows, packs, texts
+from linemill.streaming import flows, packs, tables, texts
 from linemill.operators import smallfiles
 from linemill.sources.files import file_digests
 
@@ -158,3 +158,19 @@ def test_batch_tables_write_each_batch_once_and_ignore_unfinished_attempts(spark
     assert tables.read_appended(spark, table, schema).count() == 3
     assert [tuple(r) for r in tables.read_last_batch(spark, table, schema).collect()] == [("a", 2)]
     assert sorted(tuple(r) for r in tables.read_batch_before(spark, table, 1, schema).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_replayed_batch_runs_but_writes_nothing(spark, scratch):
+    """State of a batch that was committed just before a crash is only rebuilt by running it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(5)
+    for _ in range(2):
+        tables.write_batch(rows.mapInArrow(count, rows.schema), scratch, 7)
+    assert seen.value == 10
+    assert tables.read_appended(spark, scratch, rows.schema).count() == 5
