@@ -87,3 +87,12 @@ def top_orders_by_max_price(spark: SparkSession, tables_dir: str, n: int = 10) -
 def order_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order, all product ids (duplicates kept) sorted and space-joined, and the line count."""
     return orders.products_per_order(orders.order_records(_lines(spark, tables_dir)))
+
+
+def order_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and number of orders per order file date; an order with lines on two dates counts on both."""
+    records = orders.order_records(_lines(spark, tables_dir))
+    order_date = F.regexp_extract("path", r"orders/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+    return records.groupBy(order_date.alias("order_date")).agg(
+        F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("orders")
+    )

@@ -238,3 +238,12 @@ def flow_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flow_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed log files that arrived more than an hour after their log hour closed, with their delay."""
     return traffic.late_files(_log(spark, tables_dir))
+
+
+def flow_daily_phone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per phone and log day (from the file's path), for day-level billing and trends."""
+    records = traffic.traffic_records(_log(spark, tables_dir))
+    log_date = F.regexp_extract("path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
+    return records.groupBy(log_date.alias("log_date"), "phone").agg(
+        *[F.sum(c).alias(c) for c in ("up_flow", "down_flow", "total_flow")]
+    )
