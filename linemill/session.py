@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # State store that keeps streaming state on local disk instead of the JVM heap.
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Removes the shuffle files of a query when it ends; Spark reads it where a DataFrame is made.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "linemill", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -74,10 +76,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     The directory comes from the session (see ``ensure_checkpoint_dir``), so
     the checkpoint lives on storage every executor can read and survives the
-    loss of any of them.
+    loss of any of them.  The shuffle files that led to it are removed at once,
+    so a job of many rounds holds those of one round only.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    usual = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, usual)
 
 
 def work_path(spark: SparkSession, name: str) -> str:
