@@ -217,6 +217,12 @@ def all_ids(edges: DataFrame) -> DataFrame:
     )
 
 
+def _both_ways(rows: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """``src, dst``: a link for each pair of columns in every row, from one pass over the rows."""
+    links = [F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ends]
+    return rows.select(F.inline(F.array(*links)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``person, component``: the smallest id connected to each id, itself included.
 
@@ -225,20 +231,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any width shrink to stars around their smallest id in a number of rounds
     that grows with the logarithm of their width.
     """
-    links = undirected_links(edges).filter(F.col("src") > F.col("dst"))
+    ends = ["person", "friend"]
+    links = edges.filter("person != friend").select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
     before = None
     while True:
-        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        both = _both_ways(links, ("src", "dst"), ("dst", "src"))
         least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
         larger = both.join(least, "src").filter(F.col("dst") > F.col("src"))
         larger = larger.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
         least = larger.groupBy("src").agg(F.min("dst").alias("low"))
-        smaller = larger.join(least, "src").filter(F.col("dst") != F.col("low"))
-        links = checkpointed(
-            smaller.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
-            .unionByName(least.select("src", F.col("low").alias("dst")))
-            .distinct()
-        )
+        smaller = _both_ways(larger.join(least, "src"), ("src", "low"), ("dst", "low"))
+        links = checkpointed(smaller.filter("src != dst").distinct())
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
         if now == before:
             break
