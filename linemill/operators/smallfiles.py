@@ -17,22 +17,25 @@ from pyspark.sql import functions as F
 
 from linemill.functions.columns import byte_length, sha256_hex
 from linemill.functions.text import text_lines, utf8_text
+from linemill.operators.ordering import first_per_group
+from linemill.session import checkpointed
 from linemill.sources import fs
 from linemill.sources.files import read_sequence_files, sequence_file_parts, write_sequence_file
 
-# Files per SequenceFile when the number of output files is derived from the input.
-FILES_PER_PACK = 200_000
+# Content that one part file of a pack holds, about: parts are cut by path order.
+PART_BYTES = 1 << 30
 
 
-def pack_file_count(files: DataFrame, files_per_pack: int = FILES_PER_PACK) -> int:
-    """Number of pack files for ``files``: one per ``files_per_pack`` files, at least one."""
-    return max(1, math.ceil(files.count() / files_per_pack))
+def part_count(content_bytes: int, part_bytes: int = PART_BYTES) -> int:
+    """Number of part files for that much content, at least one."""
+    return max(1, math.ceil(content_bytes / part_bytes))
 
 
 def pack_files(files: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Write ``path, content`` rows as SequenceFile records in path order (fails if ``path`` exists)."""
-    n = num_files or pack_file_count(files)
-    write_sequence_file(files, path, "path", "content", n)
+    """Write ``path, content`` rows as SequenceFile records in path order, one for each path (fails if ``path`` exists)."""
+    if num_files is None:
+        num_files = part_count(files.agg(F.sum(byte_length("content"))).first()[0] or 0)
+    write_sequence_file(files, path, "path", "content", num_files)
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def read_pack(spark: SparkSession, pack: str) -> DataFrame:
 
 
 def add_to_pack(spark: SparkSession, files: DataFrame, pack: str, num_files: int | None = None) -> int:
-    """Pack the files of ``files`` whose path is not yet in ``pack``.
+    """Pack the files of ``files`` whose path is not yet in ``pack``, each path once.
 
     Returns the number of files added.  Earlier runs are left as they are; a
     load whose paths are all packed adds nothing and writes nothing.
@@ -79,12 +82,13 @@ def add_to_pack(spark: SparkSession, files: DataFrame, pack: str, num_files: int
         packed = spark.read.parquet(*[f"{index_root}/{r}" for r in committed]).select("path")
         fresh = fresh.join(packed, "path", "left_anti")
     run = f"part-{len(_run_names(spark, pack)):05d}"
-    staged = fresh.select("path", "content")
-    index = staged.select("path", byte_length("content").alias("length"), sha256_hex("content").alias("sha256"))
-    added = index.count()
+    digests = fresh.select("path", byte_length("content").alias("length"), sha256_hex("content").alias("sha256"))
+    # Of rows that share a path, the one that is written.
+    index = checkpointed(first_per_group(digests, ["path"], ["sha256"], ["length", "sha256"]))
+    added, content_bytes = index.agg(F.count(F.lit(1)), F.sum("length")).first()
     if added == 0:
         return 0
-    pack_files(staged, f"{pack}/{run}", num_files or max(1, math.ceil(added / FILES_PER_PACK)))
+    pack_files(fresh, f"{pack}/{run}", num_files or part_count(content_bytes))
     # The index is written after the records: a run without an index is
     # incomplete and its paths are packed again by the next call.
     index.write.mode("errorifexists").parquet(f"{index_root}/{run}")

@@ -12,7 +12,10 @@ several output files together keep the order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,18 +70,24 @@ def write_sequence_file(
     value_col: str = "content",
     num_files: int = 1,
 ) -> None:
-    """Write (Text key, BytesWritable value) records in ascending key order.
+    """Write (Text key, BytesWritable value) records in ascending key order, one for each key.
 
     Rows are range partitioned on the key into ``num_files`` files, so reading
-    the part files in name order gives the records in key order.  Fails if
-    ``path`` exists.
+    the part files in name order gives the records in key order.  Of rows that
+    share a key, the one whose value has the smallest SHA-256 is written.  Fails
+    if ``path`` exists.
     """
     ordered = (
         df.select(F.col(key_col).alias("k"), F.col(value_col).alias("v"))
         .repartitionByRange(num_files, "k")
-        .sortWithinPartitions("k")
+        .sortWithinPartitions("k", sha256_hex("v"))
     )
-    ordered.rdd.map(lambda r: (r[0], bytearray(r[1]))).saveAsSequenceFile(path)
+    ordered.rdd.mapPartitions(_first_of_each_key).saveAsSequenceFile(path)
+
+
+def _first_of_each_key(rows: Iterable[Row]) -> Iterator[tuple[str, bytearray]]:
+    for key, same in groupby(rows, key=lambda row: row[0]):
+        yield key, bytearray(next(same)[1])
 
 
 def sequence_file_parts(spark: SparkSession, path: str) -> list[str]:

@@ -81,6 +81,24 @@ def _python_lines(raw: bytes) -> list[str]:
     return parts[:-1] if parts[-1] == "" else parts
 
 
+def test_a_path_repeated_in_a_load_is_packed_once(spark, scratch):
+    files = _files_df(spark)
+    changed = spark.createDataFrame([("inbox/a/crlf.txt", bytearray(b"other"))], "path string, content binary")
+    load = files.unionByName(files).unionByName(changed)
+    assert smallfiles.add_to_pack(spark, load, f"{scratch}/pack", num_files=3) == len(FILES)
+    smallfiles.pack_files(load, f"{scratch}/single")
+    least = min(FILES["inbox/a/crlf.txt"], b"other", key=lambda content: hashlib.sha256(content).digest())
+    expected = {**FILES, "inbox/a/crlf.txt": least}
+    index = spark.read.parquet(f"{scratch}/pack/_index/part-00000")
+    assert {r.path: r.sha256 for r in index.collect()} == {p: hashlib.sha256(b).hexdigest() for p, b in expected.items()}
+    for packed in (smallfiles.read_pack(spark, f"{scratch}/pack"), read_sequence_file(spark, f"{scratch}/single")):
+        assert [(r.path, bytes(r.content)) for r in packed.orderBy("position").collect()] == sorted(expected.items())
+
+
+def test_parts_follow_the_bytes_packed():
+    assert [smallfiles.part_count(size, 100) for size in (0, 100, 101, 1000)] == [1, 1, 2, 10]
+
+
 def test_file_lines_match_python_decoding(spark):
     got = {}
     for r in smallfiles.file_lines(_files_df(spark)).collect():
