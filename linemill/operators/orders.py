@@ -74,3 +74,14 @@ def products_per_order(records: DataFrame, sep: str = " ") -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("product_id")), sep).alias("products"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def price_outliers(records: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Lines priced above ``factor`` times the median price of their product, with that ``median_price``.
+
+    Products whose median isn't above zero have no usual price to compare with
+    and are left out.
+    """
+    usual = records.groupBy("product_id").agg(F.median("price").alias("median_price")).filter("median_price > 0")
+    far_above = records.join(usual, "product_id").filter(F.col("price") > factor * F.col("median_price"))
+    return far_above.select(*ORDER_LINE_COLUMNS, "median_price")

@@ -2,7 +2,7 @@
 
 PACKED_FILES_IN_PATH_ORDER_SQL = """
 SELECT row_number() OVER (ORDER BY path) AS position, path, octet_length(content) AS length, sha256(content) AS sha256
-FROM small_files
+FROM (SELECT path, arg_min(content, sha256(content)) AS content FROM small_files GROUP BY path)
 """
 
 FILE_DIGESTS_SQL = """

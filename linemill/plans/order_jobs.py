@@ -96,3 +96,8 @@ def order_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.groupBy(order_date.alias("order_date")).agg(
         F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("orders")
     )
+
+
+def order_price_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Lines priced far above the usual price of their product, to catch pricing and entry errors."""
+    return orders.price_outliers(orders.order_records(_lines(spark, tables_dir)), factor)

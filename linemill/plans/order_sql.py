@@ -61,3 +61,11 @@ WITH {VALID_ORDER_LINES_CTE}
 SELECT order_id, string_agg(product_id, ' ' ORDER BY product_id) AS products, count(*) AS lines
 FROM ord_valid GROUP BY order_id
 """
+
+LINES_ABOVE_TEN_TIMES_MEDIAN_PRICE_SQL = f"""
+WITH {VALID_ORDER_LINES_CTE},
+usual AS (SELECT product_id, median(price) AS median_price FROM ord_valid GROUP BY product_id)
+SELECT path, "offset", order_id, product_id, price, median_price
+FROM ord_valid JOIN usual USING (product_id)
+WHERE median_price > 0 AND price > 10 * median_price
+"""

@@ -1,4 +1,4 @@
-"""Reports per day on invented log and order lines."""
+"""Reports per day and unusual prices, on invented log and order lines."""
 
 import datetime
 
@@ -32,3 +32,13 @@ def test_daily_revenue(spark, scratch):
     spark.createDataFrame(rows, "path string, offset long, line string").write.parquet(f"{scratch}/order_lines.parquet")
     got = {tuple(r) for r in order_jobs.order_daily_revenue(spark, scratch).collect()}
     assert got == {(DAY, 4.0, 2), (NEXT, 4.0, 1)}
+
+
+def test_price_outliers(spark, scratch):
+    prices = {"prd-1": ["1", "3", "20", "20.5", "1", "3"], "prd-2": ["-1", "0", "50"], "prd-3": ["7"]}
+    lines = [f"{n}\t{product}\t{price}" for product, some in prices.items() for n, price in enumerate(some, 1)]
+    rows = [("orders/2026-11-02/a.tsv", n, line) for n, line in enumerate([*lines, "9\tprd-1\tN/A"])]
+    spark.createDataFrame(rows, "path string, offset long, line string").write.parquet(f"{scratch}/order_lines.parquet")
+    assert order_jobs.order_price_outliers(spark, scratch).count() == 0
+    got = [tuple(r) for r in order_jobs.order_price_outliers(spark, scratch, factor=20 / 3).collect()]
+    assert got == [("orders/2026-11-02/a.tsv", 3, 4, "prd-1", 20.5, 3.0)]

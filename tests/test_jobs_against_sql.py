@@ -30,6 +30,7 @@ CASES = [
     (order_jobs.order_top_k_lines, order_sql.TOP_LINES_PER_ORDER_SQL),
     (order_jobs.top_orders_by_max_price, order_sql.TOP_ORDERS_BY_MAX_PRICE_SQL),
     (order_jobs.order_products, order_sql.PRODUCTS_PER_ORDER_SQL),
+    (order_jobs.order_price_outliers, order_sql.LINES_ABOVE_TEN_TIMES_MEDIAN_PRICE_SQL),
     (word_jobs.word_count_job, word_sql.WORD_COUNTS_SQL),
     (word_jobs.word_count_combiner_job, word_sql.WORD_COUNTS_SQL),
     (word_jobs.key_count_job, word_sql.KEY_COUNTS_SQL),
