@@ -1,11 +1,12 @@
-"""Command line: run one job over a tables folder.
+"""Command line: run one job over a tables folder, or over a folder of text files.
 
     python -m linemill list
     python -m linemill run friend_lists /data/tables --output /data/out/friend-lists
     spark-submit --py-files linemill.zip linemill/__main__.py run flow_sum_job /data/tables --output /data/out/flow-sum
 
-Jobs that write files take ``--output`` as their output folder.  For the other
-jobs ``--output`` stores the result as Parquet; without it a few rows are shown.
+Traffic, order and word jobs read text files where the folder holds no Parquet
+tables.  Jobs that write files take ``--output`` as their output folder.  For the
+other jobs ``--output`` stores the result as Parquet; without it a few rows are shown.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("tables_dir")
+    run.add_argument("tables_dir", help="folder of tables, or of text files for traffic, order and word jobs")
     run.add_argument("--output")
     run.add_argument("--master")
     run.add_argument("--show", type=int, default=20)

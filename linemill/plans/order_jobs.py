@@ -12,12 +12,11 @@ from linemill.operators.ordering import number_rows, top_k_per_group, top_n
 from linemill.plans.common import output_location, write_quarantine
 from linemill.session import checkpointed
 from linemill.sources.delimited import write_delimited_text
-from linemill.sources.tables import read_table
-from linemill.sources.text import scan_text_files
+from linemill.sources.text import read_lines, scan_text_files
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines")
+    return read_lines(spark, tables_dir, "order_lines")
 
 
 def order_max_price_job(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:

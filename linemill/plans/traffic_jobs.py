@@ -22,18 +22,17 @@ from linemill.operators.ordering import number_rows, top_k_per_group, top_n
 from linemill.plans.common import output_location, write_quarantine
 from linemill.session import checkpointed
 from linemill.sources.delimited import write_delimited_text, write_routed_text
-from linemill.sources.tables import read_table
-from linemill.sources.text import scan_text_files
+from linemill.sources.text import read_lines, scan_text_files
 
 SUMMARY_FIELDS = ["phone", "up_flow", "down_flow", "total_flow"]
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flow_log")
+    return read_lines(spark, tables_dir, "flow_log")
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flow_summary")
+    return read_lines(spark, tables_dir, "flow_summary")
 
 
 @contextmanager

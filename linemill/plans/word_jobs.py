@@ -10,15 +10,14 @@ from linemill.operators import sketches, words
 from linemill.operators.ordering import first_per_group, top_n
 from linemill.plans.common import output_location
 from linemill.sources.delimited import write_delimited_text
-from linemill.sources.tables import read_table
-from linemill.sources.text import scan_text_files
+from linemill.sources.text import read_lines, scan_text_files
 
 # A written "<text><TAB><count>" line; the text itself may contain tabs.
 _TEXT_AND_COUNT = r"(?s)\A(.*)\t([0-9]+)\z"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "corpus_lines")
+    return read_lines(spark, tables_dir, "corpus_lines")
 
 
 def read_counts_text(spark: SparkSession, folder: str, key: str = "word") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from linemill.functions.columns import byte_length, sha256_hex
 from linemill.sources import fs
-from linemill.sources.text import after_prefix, decode_uri_path
+from linemill.sources.text import below_folder, decode_uri_path
 
 TEXT_WRITABLE = "org.apache.hadoop.io.Text"
 BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
@@ -30,7 +30,7 @@ def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Paths (relative to ``folder``) of all files Spark lists for a scan of it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
     files = spark.createDataFrame([(p,) for p in listing], "uri string")
-    rel = after_prefix(F.col("uri"), fs.folder_path(spark, folder, encoded=True))
+    rel = below_folder(F.col("uri"), fs.folder_path(spark, folder, encoded=True))
     return files.select(decode_uri_path(rel).alias("path"))
 
 
@@ -45,7 +45,7 @@ def scan_whole_files(spark: SparkSession, folder: str, keep_empty: bool = True)
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select(after_prefix(F.col("path"), fs.folder_path(spark, folder, encoded=False)).alias("path"), "content")
+        .select(below_folder(F.col("path"), fs.folder_path(spark, folder, encoded=False)).alias("path"), "content")
     )
     if keep_empty:
         # Only the names travel: the anti-join leaves the files without content.

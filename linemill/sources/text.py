@@ -1,24 +1,37 @@
 """Reading folders of text files as one row per line.
 
 Spark's text reader gives lines but no byte offsets.  ``scan_text_files``
-recovers the offset of every line from line lengths: within one input split
-it is a running sum over the lines read before it, and the splits of a file are
-chained by their byte totals.  Both windows are bounded by the split size, so a
-very large file is still spread over many tasks.
+recovers the offset of every line from line lengths: each task adds them up
+along the input splits it reads, and the splits of a file are chained by their
+byte totals.  The text itself is never shuffled for it, unless the list of
+splits is too long to send to every task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import key_before, value_after
+from linemill.session import checkpointed
 from linemill.sources import fs
+from linemill.sources.tables import read_table
+
+# Most input splits whose places are sent to every task; with more, lines are joined to them by a shuffle.
+SPLITS_BROADCAST_LIMIT = 200_000
+BYTE_ORDER_MARK = "\ufeff"
+_SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-def after_prefix(col, prefix: str):
-    """The part of a string column after the first occurrence of ``prefix``."""
-    return F.substr(col, F.locate(prefix, col) + F.lit(len(prefix)))
+def below_folder(uri, folder_path: str):
+    """The part of a file's URI or path below a folder, given by its path with a final slash."""
+    return F.substr(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit(len(folder_path) + 1))
 
 
 def decode_uri_path(col):
@@ -26,50 +39,92 @@ def decode_uri_path(col):
     return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
-def _relative(file_uri_col, folder_raw_path: str):
-    """Path relative to the folder from a URL-encoded file URI column."""
-    return decode_uri_path(after_prefix(file_uri_col, folder_raw_path))
+def _splits(lines: DataFrame) -> DataFrame:
+    """``file_uri, block_start, split_start, marked``: where each split's lines begin among those of its file.
+
+    Spark's reader drops a byte-order mark.  A file that had one (``marked``) is
+    3 bytes longer than its lines, or 2 if no LF ends the last of them.
+    """
+    splits = lines.groupBy("file_uri", "block_start").agg(F.sum("nbytes").alias("nbytes"), F.max("file_size").alias("file_size"))
+    file = Window.partitionBy("file_uri")
+    earlier = file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("file_size") - F.sum("nbytes").over(file)
+    return splits.select(
+        "file_uri",
+        "block_start",
+        F.coalesce(F.sum("nbytes").over(earlier), F.lit(0)).alias("split_start"),
+        (missing.between(2, 3) & ~F.col("file_uri").rlike(_COMPRESSED)).alias("marked"),
+    )
+
+
+def _add_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Appends ``position``, the bytes of the lines before each one in its split; a task reads splits in order."""
+    split, read = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        uri, block = batch.column("file_uri"), batch.column("block_start")
+        changes = pc.or_(pc.not_equal(uri[1:], uri[:-1]), pc.not_equal(block[1:], block[:-1]))
+        starts = np.append((uri[0].as_py(), block[0].as_py()) != split, changes.to_numpy(zero_copy_only=False))
+        sizes = batch.column("nbytes").to_numpy()
+        before = read + np.cumsum(sizes) - sizes
+        position = before - np.maximum.accumulate(np.where(starts, before, 0))
+        split, read = (uri[-1].as_py(), block[-1].as_py()), int(position[-1] + sizes[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(position)], [*batch.schema.names, "position"])
 
 
 def scan_text_files(spark: SparkSession, folder: str, with_offset: bool = True) -> DataFrame:
     """One row per line of every file under ``folder`` (searched recursively).
 
-    Lines end at LF only; a carriage return before it stays in the line.
-    Columns: ``path`` (relative to ``folder``), ``offset`` (byte position of the
-    line's first byte in its file, when ``with_offset``) and ``line``.
-    Empty lines are rows; an empty file has none.
+    Lines end at LF only; a carriage return before it stays in the line, and so
+    does a byte-order mark at the start of a file that isn't compressed.
+    Columns: ``path`` (relative to ``folder``) and ``line``; ``with_offset`` adds
+    ``offset`` (byte position of the line's first byte in its file) and
+    ``received_at`` (when the file was last changed).
+    Empty lines are rows; an empty file, or one with nothing but a mark, has none.
     """
-    folder_raw = fs.folder_path(spark, folder, encoded=True)
-    raw = (
+    lines = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(folder)
         .select(
-            F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_uri"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("read_seq"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            # Bytes the line occupies in its file, its LF included.
+            (F.octet_length("value").cast("long") + 1).alias("nbytes"),
+            F.col("value").alias("line"),
         )
     )
-    rel = _relative(F.col("file_uri"), folder_raw).alias("path")
-    if not with_offset:
-        return raw.select(rel, "line")
-    # Bytes each line occupies in its file, its LF included.
-    sized = raw.withColumn("nbytes", F.octet_length("line").cast("long") + 1)
-    in_split = Window.partitionBy("file_uri", "block_start").orderBy("read_seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    sized = sized.withColumn("split_offset", F.coalesce(F.sum("nbytes").over(in_split), F.lit(0)))
-    split_totals = sized.groupBy("file_uri", "block_start").agg(F.sum("nbytes").alias("split_bytes"))
-    earlier_splits = Window.partitionBy("file_uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    split_base = split_totals.select(
-        "file_uri",
-        "block_start",
-        F.coalesce(F.sum("split_bytes").over(earlier_splits), F.lit(0)).alias("split_base"),
+    path = decode_uri_path(below_folder(F.col("file_uri"), fs.folder_path(spark, folder, encoded=True))).alias("path")
+    splits = _splits(lines)
+    if not with_offset and splits.filter("marked").isEmpty():
+        return lines.select(path, "line")
+    splits = checkpointed(splits)
+    if splits.count() <= SPLITS_BROADCAST_LIMIT:
+        splits = F.broadcast(splits)
+    kinds = "file_uri string, block_start bigint, nbytes bigint, received_at timestamp, line string"
+    placed = lines.select("file_uri", "block_start", "nbytes", "received_at", "line").mapInArrow(
+        _add_position, f"{kinds}, position bigint"
     )
-    return sized.join(split_base, ["file_uri", "block_start"]).select(
-        rel, (F.col("split_base") + F.col("split_offset")).alias("offset"), "line"
+    offset = F.col("split_start") + F.col("position")
+    restored = F.when(F.col("marked") & (offset == 0), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    after_mark = F.when(F.col("marked") & (offset > 0), offset + 3).otherwise(offset)
+    found = placed.join(splits, ["file_uri", "block_start"]).select(
+        path, after_mark.alias("offset"), restored.alias("line"), "received_at"
     )
+    return found if with_offset else found.select("path", "line")
+
+
+def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Lines of landed files, at least ``path, offset, line``: a table of a tables folder, or a folder of text files.
+
+    A folder that directly holds Parquet datasets (``*.parquet``) is a tables folder.
+    """
+    if any(name.endswith(".parquet") for name in fs.list_children(spark, folder)):
+        return read_table(spark, folder, table)
+    return scan_text_files(spark, folder)
 
 
 def scan_key_value_text(spark: SparkSession, folder: str, sep: str = " ") -> DataFrame:
