@@ -5,7 +5,8 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its Greenwald-Khanna summary (``percentile_approx``); both are
 mergeable aggregates computed inside each task and merged after the shuffle.
 
-Heavy hitters use a Misra-Gries summary of ``k`` counters per task, kept in a
+Frequent items use Spark's frequency sketch (``approx_top_k``).  Heavy hitters,
+whose rows carry weights, use a Misra-Gries summary of ``k`` counters per task, kept in a
 pandas series over Arrow batches.  A summary undercounts an item by at most
 ``W / (k + 1)``, where W is the task's total weight; summing the summaries of
 all tasks (an ordinary distributed ``groupBy``) undercounts by at most the
@@ -18,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from math import ceil
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +66,30 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: list[float], accuracy:
     return arr.select(F.explode(pairs).alias("p")).select(F.col("p.quantile").alias("quantile"), F.col(f"p.{col}").alias(col))
 
 
+def frequent_items(
+    df: DataFrame, col: str, share: float, margin: float, buckets: int = 64, name: str = "estimate"
+) -> DataFrame:
+    """``<col>, <name>``: items that make up at least ``share`` of all rows with one, and about how many rows they have.
+
+    Every such item is returned, none below ``share - margin``, and an estimate
+    is at most ``margin / 2`` of all rows above the true count.  Items are dealt
+    into ``buckets`` by hash, whose sketches are merged in parallel; the results
+    (one row for each bucket) are checkpointed, so the input is read once.
+    """
+    if not 0 < margin < share:
+        raise ValueError("margin must be positive and below share")
+    # A sketch of m items is off by at most 3.5 / m of its rows.
+    tracked, most = ceil(7 / margin), ceil(1 / (share - margin))
+    items = df.select(F.col(col).alias("item")).filter("item is not null")
+    found = items.groupBy(F.pmod(F.hash("item"), F.lit(buckets)).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top")
+    )
+    found = checkpointed(found)
+    total = found.agg(F.sum("rows")).first()[0] or 0
+    estimates = found.select(F.inline("top")).select(F.col("item").alias(col), F.col("count").cast("double").alias(name))
+    return estimates.filter(F.col(name) >= share * total)
+
+
 def _misra_gries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="float64")

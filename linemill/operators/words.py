@@ -50,6 +50,16 @@ def word_count_combined(lines: DataFrame, shard_cols: Sequence[str], line_col: s
     return merge_word_counts(word_count_by_shard(lines, shard_cols, line_col))
 
 
+def word_count_in_batches(batched: DataFrame, batch_cols: Sequence[str], line_col: str = "line") -> DataFrame:
+    """Word counts with the lines of each batch brought together first; equals ``word_count``.
+
+    A batch is one row while its words are taken, so a shuffle moves lines, not single words.
+    """
+    together = batched.groupBy(*batch_cols).agg(F.collect_list(line_col).alias("lines"))
+    tokens = together.select(F.explode(F.flatten(F.transform("lines", space_tokens))).alias("word"))
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def split_key_value(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, ``key`` (before the first space) and ``value`` (after it)."""
     return lines.select(*keep, key_before_space(line_col).alias("key"), value_after_space(line_col).alias("value"))

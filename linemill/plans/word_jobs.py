@@ -56,10 +56,10 @@ def key_count_job(spark: SparkSession, tables_dir: str, output: str | None = Non
 
 def line_batch_word_count_job(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
     """Word count where each batch of n consecutive lines of a file is one unit of
-    work: words are counted per batch, then the batch counts are added."""
+    work: its lines are brought together, then its words are counted."""
     output = output_location(spark, output, "batch-word-count")
     batched = words.line_batches(_lines(spark, tables_dir), n)
-    counts = words.word_count_combined(batched, ["path", "batch_id"])
+    counts = words.word_count_in_batches(batched, ["path", "batch_id"])
     return _write_counts(spark, counts, "word", output)
 
 
@@ -113,9 +113,9 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
-    """Words making up at least ``share`` of all tokens, from per-task Misra-Gries summaries."""
+    """Words making up at least ``share`` of all tokens, with counts estimated in bounded memory."""
     toks = words.words(_lines(spark, tables_dir))
-    return sketches.heavy_hitters(toks, "word", None, share, share / 10, name="count_estimate")
+    return sketches.frequent_items(toks, "word", share, share / 10, name="count_estimate")
 
 
 def corpus_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:

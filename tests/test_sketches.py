@@ -27,6 +27,17 @@ def test_heavy_hitters_bounds_on_skewed_items(spark):
         assert abs(est - exact[item]) <= margin * n
 
 
+def test_frequent_items_bounds_with_small_sketches_and_nulls(spark):
+    rnd = random.Random(12)
+    items = ["hot"] * 9000 + ["warm"] * 2500 + [f"w{rnd.randint(0, 9000)}" for _ in range(30000)]
+    df = spark.createDataFrame([(i,) for i in [*items, *[None] * 500]], "item string").repartition(5)
+    share, margin = 0.05, 0.03
+    got = {r["item"]: r["estimate"] for r in sketches.frequent_items(df, "item", share, margin, buckets=2).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert 0 <= got["hot"] - 9000 <= margin / 2 * len(items) and 0 <= got["warm"] - 2500 <= margin / 2 * len(items)
+    assert sketches.frequent_items(df.limit(0), "item", share, margin).collect() == []
+
+
 def test_approx_top_words_bounds(spark, tables):
     got = {r["word"]: r["count_estimate"] for r in word_jobs.approx_top_words(spark, tables).collect()}
     from linemill.operators.words import word_count
