@@ -201,7 +201,7 @@ def start_phone_totals(
     if quarantine is None:
         totals = _phone_totals(_valid_records(spark, opts))
         return _start(
-            totals.writeStream.outputMode("update").foreachBatch(tables.batch_writer(totals_table)),
+            totals.writeStream.outputMode("update").foreachBatch(tables.batch_writer(totals_table, ["phone"])),
             opts,
             "phone_totals",
         )
@@ -227,7 +227,7 @@ def start_phone_totals(
             good = changed.filter("valid").select(
                 "phone", "up_flow", "down_flow", (F.col("up_flow") + F.col("down_flow")).alias("total_flow")
             )
-            tables.write_batch(good, totals_table, batch_id)
+            tables.write_batch(good, totals_table, batch_id, ["phone"])
             bad = changed.filter(~F.col("valid")).select(
                 F.col("bad_path").alias("path"), F.col("bad_offset").alias("offset"), F.col("bad_line").alias("line")
             )
@@ -258,7 +258,7 @@ def start_hourly_totals(spark: SparkSession, opts: StreamOptions, hourly_table:
         .withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
     )
     return _start(
-        hourly.writeStream.outputMode("update").foreachBatch(tables.batch_writer(hourly_table)), opts, "hourly"
+        hourly.writeStream.outputMode("update").foreachBatch(tables.batch_writer(hourly_table, ["hour", "route"])), opts, "hourly"
     )
 
 

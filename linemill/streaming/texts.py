@@ -36,7 +36,7 @@ def start_word_counts(
     counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(tables.batch_writer(counts_table))
+        .foreachBatch(tables.batch_writer(counts_table, ["word"]))
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/word_counts")
     )
     if available_now:

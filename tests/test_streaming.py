@@ -174,3 +174,18 @@ def test_replayed_batch_runs_but_writes_nothing(spark, scratch):
         tables.write_batch(rows.mapInArrow(count, rows.schema), scratch, 7)
     assert seen.value == 10
     assert tables.read_appended(spark, scratch, rows.schema).count() == 5
+
+
+def test_keyed_table_is_read_from_its_last_snapshot_and_later_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+    schema = "k string, v bigint"
+    rows = [[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [(None, 5)], [("a", 6)]]
+    expected = {}
+    for batch_id, changed in enumerate(rows):
+        for _ in range(2):  # every batch is replayed once
+            tables.write_batch(spark.createDataFrame(changed, schema), scratch, batch_id, ["k"])
+        expected |= dict(changed)
+        current = tables.read_latest(spark, scratch, ["k"], spark.createDataFrame([], schema).schema)
+        assert dict(tuple(r) for r in current.collect()) == expected
+    # Of seven batches, the snapshot after the sixth and the seventh are read.
+    assert len({os.path.dirname(f) for f in current.inputFiles()}) == 2
