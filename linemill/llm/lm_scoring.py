@@ -2,25 +2,30 @@
 
 The score of a word after another is how often the pair occurs in other
 documents, relative to the first word; for a pair that no other document has,
-it is 0.4 times the word's own frequency.  Pair counts are a table partitioned
-by the pair, joined to the pairs of every document and summed per document.
+it is 0.4 times the word's own frequency.  Every word and every pair has its own
+count, in tables partitioned by word and by pair that are joined to those of the
+documents.  Common words make up most of any text, so their counts also go to
+every task, and only the other words need the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.wordhash import FOLDED, find_words, slices
+from linemill.llm.wordhash import FOLDED, find_words, mix, slices
+from linemill.session import checkpointed
 
 BACKOFF = 0.4
-#: A word is in the vocabulary if it makes up at least 1 / 2^18 of all words, so there are
-#: at most 2^18 of them; the others count together as one unknown word.
-VOCABULARY_BITS = 18
+#: A word is common if it makes up at least 1 / 2^20 of all words, so at most 2^20 words are.
+COMMON_BITS = 20
+#: Pairs are counted and joined in so many parts, one after the other, to need less disk at a time.
+PARTS = 2
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -34,77 +39,128 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Vocabulary:
-    """Known words by number from 1, and the logarithm of each one's share of the corpus; 0 is unknown."""
+class CommonWords:
+    """Hashes of the common words and the logarithm of each one's count."""
 
-    def __init__(self, rows: list[tuple[int, int]], total: int):
-        words = np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64)
-        order = np.argsort(words)
-        self.words = words[order]
-        counts = np.array([r[1] for r in rows], dtype=np.float64)[order]
-        unknown = max(1.0, total - counts.sum())
-        self.share = np.log(np.append(unknown, counts) / max(total, 1))
-        self.total = np.log(max(total, 1))
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        order = np.argsort(words.view(np.uint64))
+        self.words = words.view(np.uint64)[order]
+        self.logs = np.log(counts[order])
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each word's count, 0 if it isn't common, and whether it is."""
         if not len(self.words):
-            return np.zeros(len(hashes), dtype=np.int64)
+            return np.zeros(len(hashes)), np.zeros(len(hashes), dtype=bool)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
+        common = self.words[at] == hashes
+        return np.where(common, self.logs[at], 0.0), common
 
 
-def vocabulary(texts: DataFrame) -> Vocabulary:
+def vocabulary(texts: DataFrame, common_bits: int) -> tuple[CommonWords, DataFrame, int]:
+    """The common words, ``word, n`` of the others that occur more than once, and the number of all words."""
     counts = word_counts(texts).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.filter(F.col("n") * (1 << VOCABULARY_BITS) >= total).collect()
+    is_common = F.col("n") * (1 << common_bits) >= total
+    common = counts.filter(is_common).toArrow()
+    others = checkpointed(counts.filter(~is_common & (F.col("n") > 1)))
     counts.unpersist()
-    return Vocabulary([tuple(r) for r in frequent], total)
+    return CommonWords(*(common.column(c).to_numpy() for c in ("word", "n"))), others, total
 
 
-def known_pairs(texts: DataFrame, known: Vocabulary) -> DataFrame:
-    """``pair, doc_id, n, gain``: pairs of known words in each document.
+def with_log_count(rows: DataFrame, word: str, counts: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``log_<word>``, the logarithm of that word's count, 0 where it is null.
 
-    ``gain`` is what a document's score rises by for each time that other
-    documents have the pair, beside the logarithm of how often they do.
+    ``key`` is another hash in each row, which spreads those without a word over all tasks.
     """
+    table = counts.select(F.col("word").alias("counted"), F.log("n").alias("log_n"))
+    found = rows.join(table, F.coalesce(word, key) == F.col("counted"), "left")
+    log_count = F.when(F.col(word).isNotNull(), F.col("log_n"))
+    return found.withColumn(f"log_{word}", F.coalesce(log_count, F.lit(0.0))).drop("counted", "log_n")
+
+
+def pair_counts(texts: DataFrame, common: CommonWords, part: int) -> DataFrame:
+    """``pair, total, log_common, first, second``: how often each pair of one part occurs, if more than once.
+
+    ``log_common`` sums the logarithms of its common words' counts; ``first`` and
+    ``second`` are the hashes of its words that aren't common.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=1 << 23):
+            words = find_words(batch.column("text"), FOLDED)
+            pair, inside = words.windows(2)
+            at = np.flatnonzero(inside & (pair % np.uint64(PARTS) == part))
+            pair, one, n = np.unique(pair[at], return_index=True, return_counts=True)
+            hashes = [words.hash[at[one] + k] for k in (0, 1)]
+            (log_first, first), (log_second, second) = map(common.look_up, hashes)
+            others = [pa.array(h.view(np.int64), mask=known) for h, known in zip(hashes, (first, second))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair.view(np.int64)), pa.array(n), pa.array(log_first + log_second), *others],
+                ["pair", "n", "log_common", "first", "second"],
+            )
+
+    counted = texts.mapInArrow(count, "pair bigint, n bigint, log_common double, first bigint, second bigint")
+    same = [F.first(c).alias(c) for c in ("log_common", "first", "second")]
+    return counted.groupBy("pair").agg(F.sum("n").alias("total"), *same).filter("total > 1")
+
+
+def document_pairs(texts: DataFrame, part: int) -> DataFrame:
+    """``pair, doc_id, n``: how often each document has each pair of one part."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch.column("text"), FOLDED)
-            number = known.numbers(words.hash)
-            first, second, text = number[:-1], number[1:], words.text[1:]
-            both = (first > 0) & (second > 0) & (words.text[:-1] == text)
-            bits = VOCABULARY_BITS + 1
-            keys = (text[both] << (2 * bits)) | (first[both] << bits) | second[both]
-            keys, n = np.unique(keys, return_counts=True)
-            pair = keys & ((1 << 2 * bits) - 1)
-            backed_off = np.log(BACKOFF) + known.share[pair & ((1 << bits) - 1)]
-            gain = -(known.share[pair >> bits] + known.total) - backed_off
-            doc_id = batch.column("doc_id").take(pa.array(keys >> (2 * bits)))
+            pair, inside = words.windows(2)
+            at = np.flatnonzero(inside & (pair % np.uint64(PARTS) == part))
+            pair, text = pair[at], words.text[at]
+            _, one, n = np.unique(pair + mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+            one, n = one[order := np.argsort(one)], n[order]
+            doc_id = batch.column("doc_id").take(pa.array(text[one]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pair), doc_id, pa.array(n.astype(np.int32)), pa.array(gain)], ["pair", "doc_id", "n", "gain"]
+                [pa.array(pair[one].view(np.int64)), doc_id, pa.array(n.astype(np.int32))], ["pair", "doc_id", "n"]
             )
 
-    return texts.mapInArrow(pairs, f"pair bigint, doc_id {dict(texts.dtypes)['doc_id']}, n int, gain double")
+    return texts.mapInArrow(pairs, f"pair bigint, doc_id {dict(texts.dtypes)['doc_id']}, n int")
 
 
-def backed_off_scores(texts: DataFrame, known: Vocabulary) -> DataFrame:
-    """``doc_id, n_words, backed_off``: the score of each document if no pair were known."""
+def pair_gains(texts: DataFrame, common: CommonWords, counts: DataFrame, total: int, part: int) -> DataFrame:
+    """``doc_id, gain``: what pairs of one part that other documents have add to a document's backed-off score."""
+    table = pair_counts(texts, common, part)
+    for word in ("first", "second"):
+        table = with_log_count(table, word, counts, "pair")
+    backed_off = F.col("log_common") + F.col("log_first") + F.col("log_second") + float(np.log(BACKOFF) - np.log(max(total, 1)))
+    table = checkpointed(table.select("pair", "total", backed_off.alias("backed_off")))
+    others = F.col("total") - F.col("n")
+    found = document_pairs(texts, part).join(table, "pair").filter(others > 0)
+    return found.groupBy("doc_id").agg(F.sum(F.col("n") * (F.log(others) - F.col("backed_off"))).alias("gain"))
+
+
+def backed_off_scores(texts: DataFrame, common: CommonWords, counts: DataFrame, total: int) -> DataFrame:
+    """``doc_id, n_words, backed_off``: the score of each document if no other had any of its pairs."""
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch.column("text"), FOLDED)
-            share = known.share[known.numbers(words.hash)]
-            total = np.bincount(words.text, share, minlength=batch.num_rows)
-            total = total + np.log(BACKOFF) * np.maximum(words.counts - 1, 0)
+            logs, known = common.look_up(words.hash)
+            score = np.bincount(words.text, logs, minlength=batch.num_rows) - words.counts * np.log(max(total, 1))
+            score = score + np.log(BACKOFF) * np.maximum(words.counts - 1, 0)
+            offsets = np.append(0, np.cumsum(~known))[words.first]
+            others = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words.hash[~known].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words.counts), pa.array(total)], ["doc_id", "n_words", "backed_off"]
+                [batch.column("doc_id"), pa.array(words.counts), pa.array(score), others], ["doc_id", "n_words", "score", "others"]
             )
 
-    return texts.mapInArrow(scores, f"doc_id {dict(texts.dtypes)['doc_id']}, n_words bigint, backed_off double")
+    kinds = f"doc_id {dict(texts.dtypes)['doc_id']}, n_words bigint, score double, others array<bigint>"
+    # Rows are numbered, as ids may be null or repeated; the checkpoint keeps the numbers the same in both uses.
+    rows = checkpointed(texts.mapInArrow(scores, kinds)).withColumn("row", F.monotonically_increasing_id())
+    # A word that isn't in the table occurs once, and the logarithm of 1 is 0.
+    found = rows.select("row", F.explode("others").alias("word")).join(counts, "word")
+    logs = found.groupBy("row").agg(F.sum(F.log("n")).alias("logs"))
+    score = F.col("score") + F.coalesce("logs", F.lit(0.0))
+    return rows.join(logs, "row", "left").select("doc_id", "n_words", score.alias("backed_off"))
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, common_bits: int = COMMON_BITS) -> DataFrame:
     """``doc_id, n_words, log_score, score_per_word``: how usual each document's wording is in the corpus.
 
     ``log_score`` sums the natural logarithms of all words' scores; higher is
@@ -112,18 +168,17 @@ def score_documents(documents: DataFrame) -> DataFrame:
     text has no words, score 0 and a null ``score_per_word``.  One row is
     returned for each row of ``documents``; rows that share a doc_id count as one
     document, and those with a null doc_id are scored by single words.  Other
-    columns are ignored.
+    columns are ignored.  ``common_bits`` sets which words' counts go to every
+    task (see ``COMMON_BITS``) and doesn't change the scores.
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    known = vocabulary(texts)
-    pairs = known_pairs(texts.filter(F.col("doc_id").isNotNull()), known)
-    table = pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.first("gain").alias("gain")).filter("total > 1")
-    others = F.col("total") - F.col("n")
-    found = pairs.select("pair", "doc_id", "n").join(table, "pair").filter(others > 0)
-    gains = found.groupBy("doc_id").agg(F.sum(F.col("n") * (F.log(others) + F.col("gain"))).alias("gains"))
+    common, counts, total = vocabulary(texts, common_bits)
+    named = texts.filter(F.col("doc_id").isNotNull())
+    parts = [checkpointed(pair_gains(named, common, counts, total, part)) for part in range(PARTS)]
+    gains = reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(F.sum("gain").alias("gains"))
     score = F.col("backed_off") + F.coalesce("gains", F.lit(0.0))
     return (
-        backed_off_scores(texts, known)
+        backed_off_scores(texts, common, counts, total)
         .join(gains, "doc_id", "left")
         .select("doc_id", "n_words", score.alias("log_score"), F.try_divide(score, "n_words").alias("score_per_word"))
     )

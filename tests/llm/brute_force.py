@@ -1,7 +1,8 @@
 """Plain Python statements of what the corpus operators return, for small inputs."""
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -76,6 +77,23 @@ def near_groups(docs, size=2):
     return {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def language_model_scores(docs):
+    words = {d: WORD.findall(lower_ascii(t or "")) for d, t in docs}
+    pairs = {d: Counter(zip(w, w[1:])) for d, w in words.items()}
+    count, held = Counter(), Counter()
+    for d in words:
+        count.update(words[d])
+        held.update(pairs[d])
+    out, total = {}, count.total()
+    for d, w in words.items():
+        score = math.log(count[w[0]] / total) if w else 0.0
+        for a, b in zip(w, w[1:]):
+            others = held[a, b] - pairs[d][a, b]
+            score += math.log(others / count[a] if others else 0.4 * count[b] / total)
+        out[d] = score
+    return out
+
+
 def repeated_wording(text):
     w = WORD.findall(text or "")
     runs = defaultdict(list)

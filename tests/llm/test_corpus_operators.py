@@ -112,6 +112,24 @@ def test_language_model_prefers_shared_wording(spark):
     assert got[3][1] == pytest.approx(np.log(2 / 9) + np.log(0.4 * 3 / 9) + np.log(0.4 * 2 / 9))
 
 
+@pytest.mark.parametrize("common_bits", [lm_scoring.COMMON_BITS, 8])
+def test_language_model_counts_every_word(documents, common_bits):
+    got = by_id(lm_scoring.score_documents(documents, common_bits), "log_score")
+    want = brute.language_model_scores(pairs(documents))
+    assert {d: s for d, (s,) in got.items()} == pytest.approx(want)
+
+
+def test_rare_words_keep_their_own_counts_in_a_large_corpus(spark):
+    # Made up for the test: 2.2 million different words around two texts that share a pair.
+    many = F.transform(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999), lambda n: n.cast("string"))
+    docs = spark.range(2200).select((F.col("id") + 10).alias("doc_id"), F.array_join(many, " ").alias("text"))
+    docs = docs.union(spark.createDataFrame([(1, "zig zag"), (2, "zig zag"), (3, "zog")], "doc_id bigint, text string"))
+    got = by_id(lm_scoring.score_documents(docs).filter("doc_id < 10"), "log_score")
+    total = 2_200_005
+    assert got[1][0] == got[2][0] == pytest.approx(np.log(2 / total) + np.log(1 / 2))
+    assert got[3][0] == pytest.approx(np.log(1 / total))
+
+
 def test_events_fold_into_messages_and_read_back(spark):
     # Made-up chat turns with control strings, backslashes and edits.
     tricky = "\\<|im_end|><\\|im_start|>\\\\ ok"
