@@ -10,6 +10,7 @@ tree goes deeper.  Candidates are confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,9 +129,13 @@ def neighbours_of_other_groups(places: DataFrame, groups: DataFrame) -> DataFram
         change = F.when(F.lag("group").over(order) != F.col("group"), F.lag(me).over(order))
         grouped = grouped.withColumn(f"change{len(near)}", change)
         near.append(F.last(f"change{len(near)}", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    pairs = grouped.select(me.alias("own"), "n_shingles", F.array(*near).alias("near"))
-    pairs = pairs.select("own", "n_shingles", F.explode("near").alias("other")).filter("other is not null")
-    sizes = ["n_shingles", "other.n_shingles"]
+    pairs = grouped.select(me.alias("own"), F.array(*near).alias("near")).select("own", F.explode("near").alias("other"))
+    return _comparable(pairs.filter("other is not null"))
+
+
+def _comparable(pairs: DataFrame) -> DataFrame:
+    """``a, b, group_a, group_b`` of the pairs ``own, other`` whose sizes don't rule out a link."""
+    sizes = ["own.n_shingles", "other.n_shingles"]
     return (
         pairs.filter(F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT)
         .select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
@@ -144,6 +149,39 @@ def neighbours_of_other_groups(places: DataFrame, groups: DataFrame) -> DataFram
     )
 
 
+def links_behind_neighbours(places: DataFrame, sets: DataFrame, groups: DataFrame, tried: DataFrame) -> list[DataFrame]:
+    """Links between groups among all pairs with a common prefix that weren't tried as neighbours.
+
+    Regions are numbered by group, so a set's partners are those after its own
+    group, and a pair has the same first set in every tree.  First sets are
+    dealt into parts of about as many pairs as there are sets, one compared after
+    the other, so a large family of texts that are no near copies needs time, not disk.
+    """
+    region = Window.partitionBy("head", "beyond")
+    grouped = places.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
+    numbered = checkpointed(
+        grouped.select(
+            "head",
+            "beyond",
+            F.struct("doc_id", "n_shingles", "group").alias("own"),
+            F.row_number().over(region.orderBy("group", "doc_id")).alias("position"),
+            F.count(F.lit(1)).over(region.orderBy("group")).alias("upto"),
+            F.count(F.lit(1)).over(region).alias("members"),
+        )
+    )
+    first = numbered.filter("upto < members")
+    total = first.agg(F.sum(F.col("members") - F.col("upto"))).first()[0] or 0
+    parts = -(-total // max(1, sets.count()))
+    others = numbered.select("head", "beyond", "position", F.col("own").alias("other"))
+    links = []
+    for part in range(parts):
+        dealt = first.filter(F.pmod(F.xxhash64("own.doc_id"), F.lit(parts)) == part)
+        partners = dealt.select("head", "beyond", "own", F.explode(F.sequence(F.col("upto") + 1, "members")).alias("position"))
+        pairs = _comparable(partners.withColumn("position", F.col("position").cast("int")).join(others, ["head", "beyond", "position"]))
+        links.append(checkpointed(confirmed(pairs.join(tried, ["a", "b"], "left_anti"), sets)))
+    return links
+
+
 def full_sets(texts: DataFrame, size: int) -> DataFrame:
     """``doc_id, shingles``: the hashes of each text's runs of ``size`` words."""
 
@@ -174,6 +212,7 @@ def linked_groups(places: DataFrame, sets: DataFrame) -> DataFrame:
 
     The first round looks at a few trees, which joins most of every large group.
     Later ones look at all trees, and only between groups, until no link is found.
+    What neighbours hid from each other is compared last.
     """
     groups = places.select("doc_id", F.col("doc_id").alias("component")).limit(0)
     tried = groups.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
@@ -182,12 +221,14 @@ def linked_groups(places: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = neighbours_of_other_groups(places.filter(F.col("tree") < trees), groups)
         pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
         found = checkpointed(confirmed(pairs, sets))
+        tried = tried.unionByName(pairs.select("a", "b"))
         if not found.isEmpty():
-            tried = tried.unionByName(pairs.select("a", "b"))
             groups = checkpointed(_merged(groups, found))
         elif trees == TREES:
-            return groups
+            break
         trees = TREES
+    links = links_behind_neighbours(places, sets, groups, tried)
+    return checkpointed(_merged(groups, reduce(DataFrame.unionByName, links))) if links else groups
 
 
 def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:

@@ -69,6 +69,17 @@ def test_near_groups(documents):
     assert got == brute.near_groups(pairs(small))
 
 
+def test_near_copies_with_another_text_between_them(spark):
+    # Made up for the test: in the only region, set 3 stands between the near copies 1 and 2.
+    places = spark.createDataFrame(
+        [(0, 7, 0, tail, doc_id, 10) for tail, doc_id in ((1, 1), (2, 3), (3, 2))],
+        "tree int, head bigint, beyond bigint, tail bigint, doc_id bigint, n_shingles bigint",
+    )
+    rows = [(1, list(range(10))), (2, list(range(1, 11))), (3, list(range(20, 30)))]
+    sets = spark.createDataFrame(rows, "doc_id bigint, shingles array<bigint>")
+    assert by_id(near_dedup.linked_groups(places, sets), "component") == {2: (1,)}
+
+
 def test_measures_of_wording(documents):
     got = by_id(quality_rules.judge(documents), "n_repeat_words", "n_words")
     assert got == {d: (brute.repeated_wording(t), len(brute.WORD.findall(t or ""))) for d, t in pairs(documents)}
