@@ -1,19 +1,21 @@
 """Find near-duplicate documents with a forest of sorted MinHash signatures.
 
 Every tree of the forest sorts all signatures in another order of their values.
-Documents that agree on a long prefix stand side by side there, so neighbours
-with a common prefix are the candidates, and a group of any size yields only as
-many of them as it has members.  Where a prefix is shared by many documents, the
-tree goes deeper.  Candidates are confirmed on the full shingle sets.
+Documents that agree on the longest prefix stand side by side there: where many
+share their first values, later ones decide, so each region is as deep as it needs.
+Neighbours with a common prefix are the candidates, and a group of any size yields
+only as many of them as it has members.  Groups found this way are then compared
+with others in their regions.  Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ PERCENT = 80
 #: With 24 trees of depth 4, a pair at 0.8 shares no prefix about 3 times in a million.
 TREES = 24
 DEPTH = 4
-#: Trees of the first round, which joins large groups.
-FIRST_TREES = 3
-#: Documents with a common prefix beyond which a region is split by longer prefixes.
-DENSE = 1000
+#: Most shingles that are told to every task because so many sets hold them.
+MOST_FREQUENT = 100_000
+#: Most ids of documents with neighbours that are sent to every task; with more, texts are shuffled.
+IDS_BROADCAST_LIMIT = 1_000_000
 
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -99,87 +101,97 @@ def _mixed_sum(values: np.ndarray) -> np.uint64:
     return mix(values + np.uint64(1)).sum(dtype=np.uint64)
 
 
-def tree_places(distinct_sets: DataFrame) -> DataFrame:
-    """``tree, head, beyond, tail, doc_id, n_shingles``: where sets stand among others with the same prefix.
+def neighbours(distinct_sets: DataFrame) -> DataFrame:
+    """``head, a, n_a, b, n_b``: sets side by side in a tree's order that have its first values in common.
 
-    A prefix is ``head``, and in a dense region also ``beyond``, one more value
-    for each factor of 16 in its members.  Sets that share no prefix are left out.
+    All trees are sorted at once and dealt out in ranges, so a region of any size
+    takes as many tasks as it needs.  Where a range ends inside a region, its last
+    set is paired with the first of the next range.
     """
-    placed = distinct_sets.select(
-        "doc_id", "n_shingles", F.posexplode(F.arrays_zip("heads", "tails")).alias("tree", "at")
-    ).select("tree", "doc_id", "n_shingles", F.col("at.heads").alias("head"), F.col("at.tails").alias("tail"))
-    members = placed.groupBy("head").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    deeper = F.least(F.ceil(F.log(16.0, F.greatest(F.col("members") / DENSE, F.lit(1.0)))), F.lit(4)).cast("int")
-    beyond = F.when(deeper > 0, F.call_function("shiftrightunsigned", "tail", 64 - 16 * deeper))
-    return placed.join(members, "head").withColumn("beyond", F.coalesce(beyond, F.lit(0))).drop("members")
-
-
-def neighbours_of_other_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """``a, b, group_a, group_b``: each set with the nearest before and after it that aren't in its group yet.
-
-    Pairs whose sizes alone rule out a link are left out.
+    placed = distinct_sets.select("doc_id", "n_shingles", F.inline(F.arrays_zip("heads", "tails")))
+    order = ["heads", "tails", "doc_id"]
+    in_order = placed.select(*order, "n_shingles").repartitionByRange(*order).sortWithinPartitions(*order)
+    doc_id = dict(distinct_sets.dtypes)["doc_id"]
+    kinds = f"part int, head bigint, a {doc_id}, n_a bigint, next_head bigint, b {doc_id}, n_b bigint"
+    found = checkpointed(in_order.mapInArrow(_side_by_side, kinds))
+    # One row for either end of each range.
+    ends = found.filter("head is null or next_head is null")
+    before = lambda column: F.lag(column).over(Window.orderBy("part", F.col("head").isNotNull()))
+    across = ends.select(before("head").alias("head"), before("a").alias("a"), before("n_a").alias("n_a"), "next_head", "b", "n_b")
+    inside = found.filter("head is not null").drop("part")
+    return inside.unionByName(across).filter("head = next_head").drop("next_head")
+
+
+def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row with the next one if they share their first values, and either end of the task's rows alone."""
+    names = ["part", "head", "a", "n_a", "next_head", "b", "n_b"]
+    part, last = TaskContext.get().partitionId(), None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        here = [batch.column(c) for c in ("heads", "doc_id", "n_shingles")]
+        before = [pa.concat_arrays([pa.nulls(1, c.type) if last is None else last[i], c[:-1]]) for i, c in enumerate(here)]
+        same = pc.fill_null(pc.equal(before[0], here[0]), last is None)
+        rows = [c.filter(same) for c in before + here]
+        yield pa.RecordBatch.from_arrays([pa.array([part] * len(rows[0]), pa.int32()), *rows], names)
+        last = [c[-1:] for c in here]
+    if last is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *last, *(pa.nulls(1, c.type) for c in last)], names)
+
+
+def sets_near_other_groups(side_by_side: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, group``: the sets that share a tree's first values with a set of another group."""
+    ends = F.array(F.struct(F.col("a").alias("doc_id")), F.struct(F.col("b").alias("doc_id")))
+    members = side_by_side.select("head", F.inline(ends)).join(groups, "doc_id", "left")
+    members = members.select("head", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    mixed = members.groupBy("head").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
+    return members.join(mixed.select("head"), "head").select("doc_id", "group").distinct()
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """``shingle, place, doc_id, n, group``: for each set the shingles one of which any link to it must share.
+
+    ``place`` counts a set's shingles from the rarest on.  Two sets linked at
+    ``PERCENT`` can differ in few shingles, so they have one in common among the
+    first ones of each.
     """
-    region = ["head", "beyond"]
-    grouped = places.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-    me = F.struct("doc_id", "n_shingles", "group")
-    near = []
-    for along in (F.asc, F.desc):
-        order = Window.partitionBy(*region).orderBy(along("tail"), along("doc_id"))
-        # Where the group changes along the order, the last one of the group before.
-        change = F.when(F.lag("group").over(order) != F.col("group"), F.lag(me).over(order))
-        grouped = grouped.withColumn(f"change{len(near)}", change)
-        near.append(F.last(f"change{len(near)}", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    pairs = grouped.select(me.alias("own"), F.array(*near).alias("near")).select("own", F.explode("near").alias("other"))
-    return _comparable(pairs.filter("other is not null"))
-
-
-def _comparable(pairs: DataFrame) -> DataFrame:
-    """``a, b, group_a, group_b`` of the pairs ``own, other`` whose sizes don't rule out a link."""
-    sizes = ["own.n_shingles", "other.n_shingles"]
-    return (
-        pairs.filter(F.least(*sizes) * 100 >= F.greatest(*sizes) * PERCENT)
-        .select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .select(
-            F.col("a.doc_id").alias("a"),
-            F.col("b.doc_id").alias("b"),
-            F.col("a.group").alias("group_a"),
-            F.col("b.group").alias("group_b"),
-        )
-        .distinct()
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    held = checkpointed(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1"))
+    # At most MOST_FREQUENT shingles can be this frequent; they would each be one task's work.
+    total = held.agg(F.sum("holders")).first()[0] or 0
+    frequent = F.broadcast(held.filter(F.col("holders") > total / MOST_FREQUENT))
+    others = each.join(frequent, "shingle", "left_anti").join(held, "shingle")
+    counted = others.unionByName(each.join(frequent, "shingle")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
+    )
+    n = F.size("shingles")
+    placed = counted.join(sets, "doc_id").select(
+        "doc_id", n.alias("n"), "group", (n - F.size("shared") + 1).alias("own"), F.posexplode("shared").alias("at", "s")
     )
+    placed = placed.select(F.col("s.shingle").alias("shingle"), (F.col("own") + F.col("at")).alias("place"), "doc_id", "n", "group")
+    return placed.filter(F.col("place") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1)
 
 
-def links_behind_neighbours(places: DataFrame, sets: DataFrame, groups: DataFrame, tried: DataFrame) -> list[DataFrame]:
-    """Links between groups among all pairs with a common prefix that weren't tried as neighbours.
+def pairs_behind_neighbours(sets: DataFrame) -> DataFrame:
+    """``a, b``: sets of different groups that may be linked, judging by their rare shingles.
 
-    Regions are numbered by group, so a set's partners are those after its own
-    group, and a pair has the same first set in every tree.  First sets are
-    dealt into parts of about as many pairs as there are sets, one compared after
-    the other, so a large family of texts that are no near copies needs time, not disk.
+    ``sets`` holds ``doc_id, group, shingles``.  The smaller set of a link must hold
+    a common shingle even earlier, and enough shingles must follow the first
+    common one in both sets.
     """
-    region = Window.partitionBy("head", "beyond")
-    grouped = places.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
-    numbered = checkpointed(
-        grouped.select(
-            "head",
-            "beyond",
-            F.struct("doc_id", "n_shingles", "group").alias("own"),
-            F.row_number().over(region.orderBy("group", "doc_id")).alias("position"),
-            F.count(F.lit(1)).over(region.orderBy("group")).alias("upto"),
-            F.count(F.lit(1)).over(region).alias("members"),
-        )
+    rare = checkpointed(rare_shingles(sets))
+    overlap = lambda total: F.ceil(total * PERCENT / (100 + PERCENT))
+    small = rare.filter(F.col("place") <= F.col("n") - overlap(2 * F.col("n")) + 1).alias("x")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    matches = small.join(
+        rare.alias("y"),
+        (x("shingle") == y("shingle"))
+        & (x("group") != y("group"))
+        & (F.struct(x("n"), x("doc_id")) < F.struct(y("n"), y("doc_id")))
+        & (x("n") * 100 >= y("n") * PERCENT)
+        & (F.least(x("n") - x("place"), y("n") - y("place")) + 1 >= overlap(x("n") + y("n"))),
     )
-    first = numbered.filter("upto < members")
-    total = first.agg(F.sum(F.col("members") - F.col("upto"))).first()[0] or 0
-    parts = -(-total // max(1, sets.count()))
-    others = numbered.select("head", "beyond", "position", F.col("own").alias("other"))
-    links = []
-    for part in range(parts):
-        dealt = first.filter(F.pmod(F.xxhash64("own.doc_id"), F.lit(parts)) == part)
-        partners = dealt.select("head", "beyond", "own", F.explode(F.sequence(F.col("upto") + 1, "members")).alias("position"))
-        pairs = _comparable(partners.withColumn("position", F.col("position").cast("int")).join(others, ["head", "beyond", "position"]))
-        links.append(checkpointed(confirmed(pairs.join(tried, ["a", "b"], "left_anti"), sets)))
-    return links
+    return matches.select(x("doc_id").alias("a"), y("doc_id").alias("b")).distinct()
 
 
 def full_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -207,37 +219,32 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sizes.filter(F.col("shared") * 100 >= PERCENT * (F.col("total") - F.col("shared"))).select(*pairs.columns)
 
 
-def linked_groups(places: DataFrame, sets: DataFrame) -> DataFrame:
-    """``doc_id, component``: the sets linked to one with a smaller id, and the smallest id of their group.
+def linked_groups(side_by_side: DataFrame, sets: DataFrame, heads: DataFrame) -> DataFrame:
+    """``doc_id, component``: the linked sets, and the smallest id of their group.
 
-    The first round looks at a few trees, which joins most of every large group.
-    Later ones look at all trees, and only between groups, until no link is found.
-    What neighbours hid from each other is compared last.
+    Links between neighbours join most of every group.  A neighbour that is no
+    near copy may stand between two that are, so sets of different groups with a
+    common prefix are compared as well, if their rare shingles allow a link.
     """
-    groups = places.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    tried = groups.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    trees = FIRST_TREES
-    while True:
-        pairs = neighbours_of_other_groups(places.filter(F.col("tree") < trees), groups)
-        pairs = checkpointed(pairs.join(tried, ["a", "b"], "left_anti"))
-        found = checkpointed(confirmed(pairs, sets))
-        tried = tried.unionByName(pairs.select("a", "b"))
-        if not found.isEmpty():
-            groups = checkpointed(_merged(groups, found))
-        elif trees == TREES:
-            break
-        trees = TREES
-    links = links_behind_neighbours(places, sets, groups, tried)
-    return checkpointed(_merged(groups, reduce(DataFrame.unionByName, links))) if links else groups
-
-
-def _merged(groups: DataFrame, found: DataFrame) -> DataFrame:
-    """The groups after joining those that a link was found between."""
-    moved = connected_components(found.select(F.col("group_a").alias("person"), F.col("group_b").alias("friend")))
-    moved = moved.filter("person != component").withColumnRenamed("component", "joined")
-    before = groups.join(moved, F.col("component") == F.col("person"), "left")
-    return before.select("doc_id", F.coalesce("joined", "component").alias("component")).unionByName(
-        moved.select(F.col("person").alias("doc_id"), F.col("joined").alias("component"))
+    tried = side_by_side.filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT)
+    tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    groups = checkpointed(_groups_of(confirmed(tried, sets)))
+    near = checkpointed(sets_near_other_groups(side_by_side, groups))
+    if near.isEmpty():
+        return groups
+    pairs = pairs_behind_neighbours(sets.join(near, "doc_id"))
+    pairs = pairs.join(heads.select(F.col("doc_id").alias("a"), F.col("heads").alias("heads_a")), "a").join(
+        heads.select(F.col("doc_id").alias("b"), F.col("heads").alias("heads_b")), "b"
+    )
+    links = checkpointed(confirmed(pairs.filter(F.arrays_overlap("heads_a", "heads_b")).select("a", "b"), sets))
+    if links.isEmpty():
+        return groups
+    return checkpointed(_groups_of(groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(links)))
+
+
+def _groups_of(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("a").alias("person"), F.col("b").alias("friend"))).withColumnRenamed(
+        "person", "doc_id"
     )
 
 
@@ -258,9 +265,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5) -> DataF
     first = F.min_by(F.struct("n_shingles", "heads", "tails"), "doc_id")
     equal = sketched.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
     classes = checkpointed(equal.agg(F.min("doc_id").alias("doc_id"), first.alias("s")).select("set_a", "set_b", "doc_id", "s.*"))
-    places = checkpointed(tree_places(classes))
-    sets = checkpointed(full_sets(texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words))
-    groups = linked_groups(places, sets.dropDuplicates(["doc_id"]))
+    side_by_side = checkpointed(neighbours(classes))
+    near = checkpointed(side_by_side.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    few = F.broadcast(near) if near.count() <= IDS_BROADCAST_LIMIT else near
+    sets = checkpointed(full_sets(texts.join(few, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]))
+    groups = linked_groups(side_by_side, sets, classes.select("doc_id", "heads"))
     labels = classes.join(groups, "doc_id", "left").select(
         "set_a", "set_b", F.coalesce("component", "doc_id").alias("component")
     )

@@ -71,13 +71,36 @@ def test_near_groups(documents):
 
 def test_near_copies_with_another_text_between_them(spark):
     # Made up for the test: in the only region, set 3 stands between the near copies 1 and 2.
-    places = spark.createDataFrame(
-        [(0, 7, 0, tail, doc_id, 10) for tail, doc_id in ((1, 1), (2, 3), (3, 2))],
-        "tree int, head bigint, beyond bigint, tail bigint, doc_id bigint, n_shingles bigint",
-    )
-    rows = [(1, list(range(10))), (2, list(range(1, 11))), (3, list(range(20, 30)))]
-    sets = spark.createDataFrame(rows, "doc_id bigint, shingles array<bigint>")
-    assert by_id(near_dedup.linked_groups(places, sets), "component") == {2: (1,)}
+    side_by_side = spark.createDataFrame([(7, 1, 10, 3, 10), (7, 3, 10, 2, 10)], "head bigint, a bigint, n_a bigint, b bigint, n_b bigint")
+    rows = [(1, list(range(10)), [7, 8]), (2, list(range(1, 11)), [7, 9]), (3, list(range(20, 30)), [7, 5])]
+    sets = spark.createDataFrame(rows, "doc_id bigint, shingles array<bigint>, heads array<bigint>")
+    groups = near_dedup.linked_groups(side_by_side, sets.drop("heads"), sets.drop("shingles"))
+    assert by_id(groups.filter("doc_id != component"), "component") == {2: (1,)}
+
+
+def template_family(n):
+    """Made up for the test: texts of 90 common words and 22 of their own, so any two share less than 80%."""
+    common = " ".join(f"c{k}" for k in range(90))
+    return [(d, f"{common} " + " ".join(f"o{d}x{k}" for k in range(22))) for d in range(n)]
+
+
+def test_filled_in_templates_are_not_compared_in_pairs(spark):
+    rows = template_family(400)
+    # Two late near copies of one another inside the family.
+    rows += [(1000, rows[7][1] + " end"), (1001, "start " + rows[300][1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = by_id(near_dedup.near_duplicate_groups(docs, 2), "component_id")
+    assert {d: g for d, (g,) in groups.items() if d != g} == {1000: 7, 1001: 300}
+    sets = near_dedup.full_sets(docs, 2).withColumn("group", F.col("doc_id"))
+    assert near_dedup.pairs_behind_neighbours(sets).count() < 10
+
+
+def test_neighbours_do_not_depend_on_partitions(spark):
+    # One region that every range cuts, and one set alone.
+    rows = [(d, 5, [1], [d]) for d in range(100)] + [(200, 5, [2], [0])]
+    sets = spark.createDataFrame(rows, "doc_id bigint, n_shingles bigint, heads array<bigint>, tails array<bigint>")
+    found = {(r["a"], r["b"]) for r in near_dedup.neighbours(sets).collect()}
+    assert found == {(d, d + 1) for d in range(99)}
 
 
 def test_measures_of_wording(documents):
