@@ -210,12 +210,19 @@ def full_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs, of ``a`` and ``b``, whose full sets overlap by enough of their union."""
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a").join(
-        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"
+    """The pairs, of ``a`` and ``b``, whose full sets overlap by enough of their union.
+
+    If ``sets`` has a column ``heads``, the two must also share a tree's first values.
+    """
+    values = F.struct(*[c for c in ("shingles", "heads") if c in sets.columns])
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), values.alias("left")), "a").join(
+        sets.select(F.col("doc_id").alias("b"), values.alias("right")), "b"
     )
-    shared = F.size(F.array_intersect("left", "right"))
-    sizes = both.select(*pairs.columns, shared.alias("shared"), (F.size("left") + F.size("right")).alias("total"))
+    if "heads" in sets.columns:
+        both = both.filter(F.arrays_overlap("left.heads", "right.heads"))
+    shared = F.size(F.array_intersect("left.shingles", "right.shingles"))
+    total = F.size("left.shingles") + F.size("right.shingles")
+    sizes = both.select(*pairs.columns, shared.alias("shared"), total.alias("total"))
     return sizes.filter(F.col("shared") * 100 >= PERCENT * (F.col("total") - F.col("shared"))).select(*pairs.columns)
 
 
@@ -232,11 +239,8 @@ def linked_groups(side_by_side: DataFrame, sets: DataFrame, heads: DataFrame) ->
     near = checkpointed(sets_near_other_groups(side_by_side, groups))
     if near.isEmpty():
         return groups
-    pairs = pairs_behind_neighbours(sets.join(near, "doc_id"))
-    pairs = pairs.join(heads.select(F.col("doc_id").alias("a"), F.col("heads").alias("heads_a")), "a").join(
-        heads.select(F.col("doc_id").alias("b"), F.col("heads").alias("heads_b")), "b"
-    )
-    links = checkpointed(confirmed(pairs.filter(F.arrays_overlap("heads_a", "heads_b")).select("a", "b"), sets))
+    compared = checkpointed(sets.join(near, "doc_id").join(heads, "doc_id"))
+    links = checkpointed(confirmed(pairs_behind_neighbours(compared), compared))
     if links.isEmpty():
         return groups
     return checkpointed(_groups_of(groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(links)))
