@@ -1,5 +1,5 @@
 """Friendship graph operators: shared friends, friend lists, recommendations,
-connected groups, distances and degrees.
+connected groups, distances, degrees and influence.
 
 Shared friends come from a self-join of the edges on the friend.  Each
 (pair, friend) row the join emits is one entry of the output's friend lists, so
@@ -17,15 +17,19 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.operators.ordering import number_rows
+from linemill.operators.skew import join_totals
 from linemill.session import checkpointed
 
 # Largest number of hot-friend rows shipped to every task as a broadcast table;
 # beyond it the degree table is joined with a shuffle instead.
 HOT_KEYS_BROADCAST_LIMIT = 200_000
+# Rounds of influence scores between two checkpoints.
+_STEPS = 4
 
 
 def clean_edges(edges: DataFrame) -> DataFrame:
@@ -277,20 +281,61 @@ def distances_from(edges: DataFrame, source: str | None = None) -> DataFrame:
 
 def degrees(edges: DataFrame) -> DataFrame:
     """``person, out_degree, in_degree`` over clean edges, for every id in either column."""
-    # Each edge counts once for its person (out) and once for its friend (in).
-    roles = clean_edges(edges).select(
-        F.explode(
+    # Each edge counts once for its person (out) and once for its friend (in); a
+    # row without a friend counts for nobody but still names its person.
+    listed = F.col("friend").isNotNull().cast("int")
+    roles = edges.select("person", "friend").distinct().select(
+        F.inline(
             F.array(
-                F.struct(F.col("person").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                F.struct(F.col("person").alias("id"), listed.alias("o"), F.lit(0).alias("i")),
                 F.struct(F.col("friend").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")),
             )
-        ).alias("r")
+        )
     )
-    return roles.groupBy(F.col("r.id").alias("person")).agg(
-        F.sum("r.o").cast("long").alias("out_degree"), F.sum("r.i").cast("long").alias("in_degree")
+    return roles.filter("id is not null").groupBy(F.col("id").alias("person")).agg(
+        F.sum("o").cast("long").alias("out_degree"), F.sum("i").cast("long").alias("in_degree")
     )
 
 
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``person, score``: how influential every id is, listings by influential people counting more (PageRank).
+
+    A person passes ``damping`` of their score on to the friends they list, in equal
+    parts, and everyone gets an equal part of the rest.  People who list nobody
+    share theirs with everyone, which raises all scores alike, so the rounds leave
+    it out and the scores are scaled to a sum of 1 at the end.
+
+    Each score is within ``tolerance`` of the solution, relative to its size:
+    rounds go on until no unscaled score, all of which are at least 1, changes by
+    more than a quarter of that.  After every ``_STEPS`` rounds the next ones start from
+    the combination of their results that leaves the least change.
+    """
+    listed = checkpointed(clean_edges(edges))
+    lists = checkpointed(listed.groupBy("person").agg(F.count(F.lit(1)).alias("n")))
+    links = checkpointed(join_totals(listed, lists, "person", "n").select("person", "friend", (damping / F.col("n")).alias("share")))
+    scores = all_ids(edges).filter("id is not null").select("id", F.lit(1.0).alias("s0"))
+    before = None
+    while True:
+        for step in range(_STEPS):
+            passed = links.join(scores.select(F.col("id").alias("person"), F.col(f"s{step}").alias("s")), "person")
+            received = passed.groupBy(F.col("friend").alias("id")).agg(F.sum(F.col("share") * F.col("s")).alias("received"))
+            scores = scores.join(received, "id", "left").withColumn(f"s{step + 1}", 1 + F.coalesce("received", F.lit(0.0))).drop("received")
+        scores = checkpointed(scores)
+        moves = [F.col(f"s{k + 1}") - F.col(f"s{k}") for k in range(_STEPS)]
+        products = [F.sum(a * b) for a in moves for b in moves]
+        total, change, *found = scores.agg(F.sum(f"s{_STEPS}"), F.max(F.abs(moves[-1])), *products).first()
+        if total is None or change <= tolerance / 4:
+            return scores.select(F.col("id").alias("person"), (F.col(f"s{_STEPS}") / F.lit(total)).alias("score"))
+        weights = np.zeros(_STEPS)
+        weights[-1] = 1.0
+        if before is None or change < before:
+            least = np.linalg.pinv(np.array(found).reshape(_STEPS, _STEPS)).sum(axis=1)
+            weights = least / least.sum() if abs(least.sum()) > 0 else weights
+        before = change
+        combined = sum(float(w) * F.col(f"s{k + 1}") for k, w in enumerate(weights))
+        scores = scores.select("id", combined.alias("s0"))
+
+
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """``person_a, person_b``: pairs of different people who list each other."""
     # Distinct edges give an unordered pair at most two rows, one per direction.

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.parsing import order_line_record
+from linemill.operators.graph import shared_friend_rows
+from linemill.operators.skew import join_totals
+from linemill.session import checkpointed
 
 ORDER_LINE_COLUMNS = ["path", "offset", "order_id", "product_id", "price"]
 
@@ -34,11 +37,6 @@ def order_records(lines: DataFrame) -> DataFrame:
     return parse_order_lines(lines).filter("valid").select(*ORDER_LINE_COLUMNS)
 
 
-def invalid_order_lines(lines: DataFrame) -> DataFrame:
-    """Invalid order lines with ``path, offset, line``."""
-    return parse_order_lines(lines).filter(~F.col("valid")).select("path", "offset", "line")
-
-
 def max_price_per_order(records: DataFrame) -> DataFrame:
     """``order_id, price``: the highest price of each order, one row per order."""
     return records.groupBy("order_id").agg(F.max("price").alias("price"))
@@ -76,6 +74,37 @@ def products_per_order(records: DataFrame, sep: str = " ") -> DataFrame:
     )
 
 
+def bought_together(records: DataFrame, min_orders: int = 5) -> DataFrame:
+    """``product_id, with_product_id, orders, confidence, lift`` of products that share at least ``min_orders`` orders.
+
+    One row for either direction.  ``confidence`` is the share of the product's
+    orders that also hold the other one, and ``lift`` how many times that is the
+    other one's share of all orders.  A product counts once in an order.
+
+    Products in fewer orders are dropped before any are paired.  An order of
+    thousands of products is split into blocks, so no task pairs it alone.
+    """
+    baskets = checkpointed(records.select("order_id", "product_id").distinct())
+    all_orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    sold = checkpointed(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_orders))
+    listed = join_totals(baskets, sold, "product_id", "n").select(F.col("product_id").alias("person"), F.col("order_id").alias("friend"))
+    pairs = shared_friend_rows(checkpointed(listed)).groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("orders"))
+    both = F.array(
+        F.struct(F.col("person_a").alias("product_id"), F.col("person_b").alias("with_product_id")),
+        F.struct(F.col("person_b").alias("product_id"), F.col("person_a").alias("with_product_id")),
+    )
+    pairs = pairs.filter(F.col("orders") >= min_orders).select(F.inline(both), "orders")
+    other = sold.select(F.col("product_id").alias("with_product_id"), F.col("n").alias("with_n"))
+    confidence = F.col("orders") / F.col("n")
+    return pairs.join(sold, "product_id").join(other, "with_product_id").select(
+        "product_id",
+        "with_product_id",
+        "orders",
+        confidence.alias("confidence"),
+        (confidence / (F.col("with_n") / F.lit(all_orders))).alias("lift"),
+    )
+
+
 def price_outliers(records: DataFrame, factor: float = 10.0) -> DataFrame:
     """Lines priced above ``factor`` times the median price of their product, with that ``median_price``.
 

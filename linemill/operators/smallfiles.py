@@ -11,6 +11,8 @@ packed, and never rewrites an earlier run.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from linemill.functions.text import text_lines, utf8_text
 from linemill.operators.ordering import first_per_group
 from linemill.session import checkpointed
 from linemill.sources import fs
-from linemill.sources.files import read_sequence_files, sequence_file_parts, write_sequence_file
+from linemill.sources.files import read_sequence_file, read_sequence_files, sequence_file_parts, write_sequence_file
 
 # Content that one part file of a pack holds, about: parts are cut by path order.
 PART_BYTES = 1 << 30
@@ -38,6 +40,20 @@ def pack_files(files: DataFrame, path: str, num_files: int | None = None) -> Non
     write_sequence_file(files, path, "path", "content", num_files)
 
 
+def merge_packs(spark: SparkSession, packs: Sequence[str], path: str) -> None:
+    """Merge packs into a new one at ``path`` (fails if it exists), in path order.
+
+    ``packs`` are folders that ``pack_files`` wrote.  A path found more than once keeps
+    its first record: that of the earliest pack given, and within a pack the one
+    that stands first.  The given packs are only read.  Contents are moved once,
+    by the sort that writes them.
+    """
+    records = [read_sequence_file(spark, pack).withColumn("pack", F.lit(n)) for n, pack in enumerate(packs)]
+    merged = reduce(DataFrame.unionByName, records)
+    content_bytes = merged.agg(F.sum(byte_length("content"))).first()[0] or 0
+    write_sequence_file(merged, path, "path", "content", part_count(content_bytes), prefer=["pack", "position"])
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """``path, line_no, line`` for every line of every file.
 

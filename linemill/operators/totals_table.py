@@ -2,21 +2,26 @@
 
 Layout of a table folder:
 
-* ``v=<n>/`` -- the full per-phone totals after merge n (Parquet);
+* ``v=<n>/bucket=<b>/`` -- totals of the phones in bucket b after merge n (Parquet), only
+  for buckets that hold a phone of its load;
 * ``_lines/v=<n>/day=<log day>/`` -- the ``(path, offset)`` of every line merge n
   applied, valid or not, partitioned by the log date in the path;
 * ``_quarantine/v=<n>/`` -- the invalid lines merge n met first;
-* ``_commits/<n>`` -- written last; a version without it never happened.
+* ``_commits/<n>`` -- written last; a version without it never happened.  It names
+  the version that each bucket was last written by.
 
 A merge skips every line whose ``(path, offset)`` an earlier merge applied, so
 repeating a load, or a load overlapping an earlier one, changes nothing.  The
 lookup is an anti-join on the line key that reads only the ledger's folders of
-the log days present in the load.  Earlier versions are never
-modified, so a failed merge leaves the table as it was.
+the log days present in the load.  Phones are dealt into buckets by a hash, and a
+merge reads and writes only the buckets its load touches.  Earlier versions are
+never modified, so a failed merge leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,19 +50,29 @@ def _log_day(path_col: str = "path"):
     return F.coalesce(F.datediff(date, F.lit("1970-01-01").cast("date")), F.lit(-1)).cast("int")
 
 
+def _layout(spark: SparkSession, table: str) -> dict:
+    """``buckets``, the number of buckets, and ``written``, the version that holds each one now."""
+    versions = _versions(spark, table)
+    return json.loads(fs.read_marker(spark, f"{table}/_commits/{versions[-1]}")) if versions else {"buckets": None, "written": {}}
+
+
+def _read_buckets(spark: SparkSession, table: str, written: dict[str, int]) -> DataFrame:
+    if not written:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*[f"{table}/v={v}/bucket={b}" for b, v in written.items()])
+
+
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current per-phone totals (empty when nothing was merged yet)."""
     table = table.rstrip("/")
-    versions = _versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(f"{table}/v={versions[-1]}").select(*TOTALS_SCHEMA.fieldNames())
+    return _read_buckets(spark, table, _layout(spark, table)["written"])
 
 
-def merge_load(spark: SparkSession, table: str, load: DataFrame) -> bool:
+def merge_load(spark: SparkSession, table: str, load: DataFrame, buckets: int = 64) -> bool:
     """Merge one load of landed log lines (``path, offset, line`` rows) into ``table``.
 
-    Returns whether a new version was written.
+    ``buckets`` is how many a new table is dealt into; an existing one keeps its
+    number.  Returns whether a new version was written.
     """
     table = table.rstrip("/")
     versions = _versions(spark, table)
@@ -82,16 +97,19 @@ def merge_load(spark: SparkSession, table: str, load: DataFrame) -> bool:
     present = [int(n[2:]) for n in fs.list_children(spark, table, directories=True) if n[2:].isdigit()]
     version = max([0, *versions, *present]) + 1
     delta = traffic.traffic_totals(new_lines.filter("valid").withColumn("total_flow", F.col("up_flow") + F.col("down_flow")))
-    current = read_totals(spark, table)
-    merged = current.join(delta.withColumnsRenamed({"up_flow": "d_up", "down_flow": "d_down"}).drop("total_flow"), "phone", "full")
-    up = F.coalesce(F.col("up_flow"), F.lit(0)) + F.coalesce(F.col("d_up"), F.lit(0))
-    down = F.coalesce(F.col("down_flow"), F.lit(0)) + F.coalesce(F.col("d_down"), F.lit(0))
-    merged.select("phone", up.alias("up_flow"), down.alias("down_flow"), (up + down).alias("total_flow")).write.mode(
-        "errorifexists"
-    ).parquet(f"{table}/v={version}")
+    layout = _layout(spark, table)
+    buckets = layout["buckets"] or buckets
+    bucket = F.pmod(F.xxhash64("phone"), F.lit(buckets)).cast("int").alias("bucket")
+    delta = checkpointed(delta.select("*", bucket))
+    # At most one row for each bucket.
+    touched = [str(r[0]) for r in delta.select("bucket").distinct().collect()]
+    current = _read_buckets(spark, table, {b: v for b, v in layout["written"].items() if b in touched})
+    merged = current.unionByName(delta.drop("bucket")).groupBy("phone").agg(*[F.sum(c).alias(c) for c in TOTALS_SCHEMA.names[1:]])
+    merged.select("*", bucket).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{table}/v={version}")
     new_lines.select("day", *traffic.LINE_KEY).write.mode("errorifexists").partitionBy("day").parquet(
         f"{table}/_lines/v={version}"
     )
     traffic.invalid_lines(new_lines).write.mode("errorifexists").parquet(f"{table}/_quarantine/v={version}")
-    fs.write_marker(spark, f"{table}/_commits/{version}")
+    written = layout["written"] | dict.fromkeys(touched, version)
+    fs.write_marker(spark, f"{table}/_commits/{version}", json.dumps({"buckets": buckets, "written": written}))
     return True

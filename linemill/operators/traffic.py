@@ -223,6 +223,21 @@ def summary_mismatches(summary: DataFrame) -> DataFrame:
     )
 
 
+def usage_change(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``phone, current_flow, earlier_flow, change`` from two sets of records with ``phone, total_flow``.
+
+    A phone that only one of them has gets a null for the other, which counts as 0
+    in ``change``.  Each record is added up under its own column, so one aggregate
+    compares both sets without joining them.
+    """
+    none = F.lit(None).cast("long")
+    rows = current.select("phone", F.col("total_flow").alias("now"), none.alias("past")).unionByName(
+        earlier.select("phone", none.alias("now"), F.col("total_flow").alias("past"))
+    )
+    sums = rows.groupBy("phone").agg(F.sum("now").alias("current_flow"), F.sum("past").alias("earlier_flow"))
+    return sums.withColumn("change", F.coalesce("current_flow", F.lit(0)) - F.coalesce("earlier_flow", F.lit(0)))
+
+
 def summary_order() -> list:
     """Order of exported summary rows: largest total first, then phone and upload."""
     return [F.col("total_flow").desc(), F.col("phone").asc(), F.col("up_flow").asc()]

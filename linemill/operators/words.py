@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import key_before_space, space_tokens, value_after_space
+from linemill.operators.ordering import top_k_per_group
+from linemill.operators.skew import join_totals
 from linemill.session import checkpointed
 
 
@@ -84,6 +86,24 @@ def document_frequency(index: DataFrame, doc_col: str = "path") -> DataFrame:
     return index.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("count").cast("long").alias("count"))
 
 
+def keywords(lines: DataFrame, k: int = 10, line_col: str = "line", doc_col: str = "path") -> DataFrame:
+    """``path, rank, word, score``: the k words most characteristic of each file.
+
+    A word's score is its count in the file times the logarithm of how many times
+    more files there are than files with the word, to 6 decimals; ties go to the
+    smaller word.  Words are the non-empty pieces between spaces.  Those found in
+    every file score nothing and are dropped before anything is joined.
+    """
+    each = words(lines, line_col, keep=[doc_col]).filter("word != ''")
+    index = checkpointed(each.groupBy("word", doc_col).agg(F.count(F.lit(1)).alias("count")))
+    files = lines.agg(F.count_distinct(doc_col)).first()[0]
+    held = checkpointed(index.groupBy("word").agg(F.count(F.lit(1)).alias("files")).filter(F.col("files") < files))
+    score = F.round(F.col("count") * F.log(F.lit(float(files)) / F.col("files")), 6)
+    scored = join_totals(index, held, "word", "files").select(doc_col, "word", score.alias("score"))
+    ranked = top_k_per_group(scored, [doc_col], [F.col("score").desc(), F.col("word").asc()], k)
+    return ranked.select(doc_col, "rank", "word", "score")
+
+
 def line_stats(lines: DataFrame, line_col: str = "line", doc_col: str = "path") -> DataFrame:
     """Lines and bytes (UTF-8 length plus one line end per line) of each file."""
     return lines.groupBy(doc_col).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,23 @@ def small_file_pack_job(spark: SparkSession, tables_dir: str, output: str | None
     """
     output = output_location(spark, output, "small-file-pack")
     smallfiles.pack_files(_files(spark, tables_dir), output)
-    packed = read_sequence_file(spark, output)
-    return packed.select("position", "path", byte_length("content").alias("length"), sha256_hex("content").alias("sha256"))
+    return _packed_records(spark, output)
+
+
+def _packed_records(spark: SparkSession, pack: str) -> DataFrame:
+    records = read_sequence_file(spark, pack)
+    return records.select("position", "path", byte_length("content").alias("length"), sha256_hex("content").alias("sha256"))
+
+
+def small_file_pack_merge_job(spark: SparkSession, packs: Sequence[str], output: str | None = None) -> DataFrame:
+    """Merge packs of small files into one in path order, the first record of every path winning.
+
+    ``packs`` are read in the order given and left as they are; ``output`` must not
+    exist.  Returns the records read back from the merged pack.
+    """
+    output = output_location(spark, output, "small-file-merge")
+    smallfiles.merge_packs(spark, packs, output)
+    return _packed_records(spark, output)
 
 
 def small_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

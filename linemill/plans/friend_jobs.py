@@ -56,6 +56,11 @@ def friend_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.degrees(_edges(spark, tables_dir))
 
 
+def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential each id is: being listed by influential people counts more."""
+    return graph.influence(_edges(spark, tables_dir))
+
+
 def mutual_friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of people who list each other."""
     return graph.mutual_pairs(_edges(spark, tables_dir))

@@ -70,7 +70,7 @@ SELECT id AS person, CAST(min(hops) AS BIGINT) AS hops FROM walk GROUP BY id
 
 DEGREES_SQL = f"""
 WITH {CLEAN_EDGES_CTE},
-ids AS (SELECT person AS id FROM e UNION SELECT friend FROM e)
+ids AS (SELECT person AS id FROM friend_edges UNION SELECT friend FROM e)
 SELECT ids.id AS person,
        (SELECT count(*) FROM e WHERE e.person = ids.id) AS out_degree,
        (SELECT count(*) FROM e WHERE e.friend = ids.id) AS in_degree

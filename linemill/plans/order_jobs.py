@@ -100,3 +100,21 @@ def order_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_price_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
     """Lines priced far above the usual price of their product, to catch pricing and entry errors."""
     return orders.price_outliers(orders.order_records(_lines(spark, tables_dir)), factor)
+
+
+def products_bought_together_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None, min_orders: int = 5
+) -> DataFrame:
+    """Products found together in at least ``min_orders`` orders, with the confidence and lift of each pairing.
+
+    Writes ``product, other product, orders, confidence, lift`` lines to ``output``
+    (refused if it exists) and invalid lines to ``quarantine``.  Returns the written rows.
+    """
+    output = output_location(spark, output, "bought-together").rstrip("/")
+    parsed = orders.parse_order_lines(_lines(spark, tables_dir))
+    write_quarantine(parsed.filter(~F.col("valid")).select("path", "offset", "line"), quarantine or f"{output}_quarantine")
+    columns = {"product_id": "string", "with_product_id": "string", "orders": "long", "confidence": "double", "lift": "double"}
+    write_delimited_text(orders.bought_together(parsed.filter("valid"), min_orders), output, list(columns))
+    f = F.split(F.col("line"), "\t")
+    written = scan_text_files(spark, output, with_offset=False)
+    return written.select(*[f.getItem(k).cast(kind).alias(name) for k, (name, kind) in enumerate(columns.items())])

@@ -69,3 +69,17 @@ SELECT path, "offset", order_id, product_id, price, median_price
 FROM ord_valid JOIN usual USING (product_id)
 WHERE median_price > 0 AND price > 10 * median_price
 """
+
+PRODUCTS_SHARING_FIVE_ORDERS_SQL = f"""
+WITH {VALID_ORDER_LINES_CTE},
+baskets AS (SELECT DISTINCT order_id, product_id FROM ord_valid),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS with_product_id, count(*) AS orders
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 5
+)
+SELECT pairs.product_id, with_product_id, orders, orders / x.n AS confidence,
+       orders / x.n / (y.n / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
+FROM pairs JOIN sold x ON x.product_id = pairs.product_id JOIN sold y ON y.product_id = with_product_id
+"""

@@ -19,7 +19,7 @@ from linemill.functions.routing import phone_route
 from linemill.functions.text import split_fields
 from linemill.operators import clustering, sketches, traffic
 from linemill.operators.ordering import number_rows, top_k_per_group, top_n
-from linemill.plans.common import output_location, write_quarantine
+from linemill.plans.common import new_output_folder, output_location, write_quarantine
 from linemill.session import checkpointed
 from linemill.sources.delimited import write_delimited_text, write_routed_text
 from linemill.sources.text import read_lines, scan_text_files
@@ -195,7 +195,28 @@ def delimited_text_sink(spark: SparkSession, tables_dir: str, output: str | None
     output = output_location(spark, output, "summary-text")
     rows = traffic.summary_records(_summary(spark, tables_dir)).select(*SUMMARY_FIELDS)
     write_delimited_text(rows, output, SUMMARY_FIELDS)
-    return spark.read.option("lineSep", "\n").text(output).select(F.col("value").alias("line"))
+    return scan_text_files(spark, output, with_offset=False).select("line")
+
+
+def flow_folder_report_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """From a folder of raw log files to a ranking of phones by total traffic in each route.
+
+    Two jobs, the second one reading what the first wrote: ``<output>/summary/``
+    holds ``phone, up, down, total`` lines in byte order of phone, and
+    ``<output>/ranking/route=<n>/`` those of route n, largest total first.  Invalid
+    log lines go to ``quarantine`` with their file and offset.  Refuses an existing ``output``.
+    """
+    output = new_output_folder(spark, output, "flow-report")
+    summary, quarantine = f"{output}/summary", quarantine or f"{output}_quarantine"
+    flow_sum_job(spark, tables_dir, summary, quarantine)
+    return flow_sort_routed_job(spark, summary, f"{output}/ranking", f"{quarantine}_summary")
+
+
+def flow_usage_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each phone's traffic in the log next to that of earlier summaries, to find new, lost, growing and shrinking phones."""
+    return traffic.usage_change(traffic.traffic_records(_log(spark, tables_dir)), traffic.summary_records(_summary(spark, tables_dir)))
 
 
 def approx_distinct_phones_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,3 +184,17 @@ SELECT path, hour, received_at,
 FROM timed
 WHERE CAST(floor(epoch(received_at)) AS BIGINT) - (CAST(epoch(hour) AS BIGINT) + 3600) > 3600
 """
+
+TRAFFIC_RANKED_PER_ROUTE_SQL = f"""
+SELECT route, row_number() OVER (PARTITION BY route ORDER BY total_flow DESC, phone) AS position,
+       phone, up_flow, down_flow, total_flow
+FROM ({PER_PHONE_TOTALS_WITH_ROUTE_SQL})
+"""
+
+USAGE_NOW_AND_BEFORE_SQL = f"""
+WITH {VALID_LOG_LINES_CTE}, {VALID_SUMMARY_LINES_CTE},
+now AS (SELECT phone, sum(up_flow + down_flow)::BIGINT AS current_flow FROM log_valid GROUP BY phone),
+past AS (SELECT phone, sum(total_flow)::BIGINT AS earlier_flow FROM sum_valid GROUP BY phone)
+SELECT phone, current_flow, earlier_flow, coalesce(current_flow, 0) - coalesce(earlier_flow, 0) AS change
+FROM now FULL JOIN past USING (phone)
+"""

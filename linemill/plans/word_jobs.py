@@ -14,6 +14,7 @@ from linemill.sources.text import read_lines, scan_text_files
 
 # A written "<text><TAB><count>" line; the text itself may contain tabs.
 _TEXT_AND_COUNT = r"(?s)\A(.*)\t([0-9]+)\z"
+_KEYWORD = r"(?s)\A([^\t]*)\t([0-9]+)\t(.*)\t([^\t]+)\z"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +122,16 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001)
 def corpus_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text files that are exact copies of another file, each with the smallest path sharing its content."""
     return words.duplicate_files(_lines(spark, tables_dir))
+
+
+def document_keywords_job(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
+    """The k words most characteristic of each text file, written as ``path, rank, word, score`` lines.
+
+    ``output`` is refused if it exists.  Returns the written rows.
+    """
+    output = output_location(spark, output, "keywords")
+    write_delimited_text(words.keywords(_lines(spark, tables_dir), k), output, ["path", "rank", "word", "score"])
+    part = lambda group: F.regexp_extract("line", _KEYWORD, group)
+    return scan_text_files(spark, output, with_offset=False).select(
+        part(1).alias("path"), part(2).cast("int").alias("rank"), part(3).alias("word"), part(4).cast("double").alias("score")
+    )

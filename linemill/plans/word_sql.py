@@ -90,3 +90,16 @@ grouped AS (
 )
 SELECT path, original, lines, bytes FROM grouped WHERE path <> original
 """
+
+TEN_KEYWORDS_PER_FILE_SQL = """
+WITH pieces AS (SELECT path, unnest(string_split(line, ' ')) AS word FROM (SELECT DISTINCT * FROM corpus_lines)),
+counts AS (SELECT path, word, count(*) AS n FROM pieces WHERE word <> '' GROUP BY 1, 2),
+files AS (SELECT word, count(*) AS f FROM counts GROUP BY word),
+total AS (SELECT count(DISTINCT path) AS total FROM corpus_lines),
+scored AS (
+  SELECT path, word, round(n * ln(total / f), 6) AS score FROM counts JOIN files USING (word), total WHERE f < total
+)
+SELECT path, CAST(rank AS INTEGER) AS rank, word, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored
+) WHERE rank <= 10
+"""

@@ -12,7 +12,7 @@ several output files together keep the order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -69,18 +69,19 @@ def write_sequence_file(
     key_col: str = "path",
     value_col: str = "content",
     num_files: int = 1,
+    prefer: Sequence[str] = (),
 ) -> None:
     """Write (Text key, BytesWritable value) records in ascending key order, one for each key.
 
     Rows are range partitioned on the key into ``num_files`` files, so reading
     the part files in name order gives the records in key order.  Of rows that
-    share a key, the one whose value has the smallest SHA-256 is written.  Fails
-    if ``path`` exists.
+    share a key, the first one by the ``prefer`` columns is written, and among
+    equals the one whose value has the smallest SHA-256.  Fails if ``path`` exists.
     """
     ordered = (
-        df.select(F.col(key_col).alias("k"), F.col(value_col).alias("v"))
+        df.select(F.col(key_col).alias("k"), F.col(value_col).alias("v"), *prefer)
         .repartitionByRange(num_files, "k")
-        .sortWithinPartitions("k", sha256_hex("v"))
+        .sortWithinPartitions("k", *prefer, sha256_hex("v"))
     )
     ordered.rdd.mapPartitions(_first_of_each_key).saveAsSequenceFile(path)
 

@@ -55,3 +55,13 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.write(data)
     finally:
         out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a file that ``write_marker`` made."""
+    fs, p = _path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from collections import defaultdict
 
+import numpy as np
+
 from linemill.operators import graph
 
 
@@ -107,3 +110,33 @@ def test_recommendations_with_hot_friends_match_brute_force(spark):
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(f"p{i:03}", f"p{i + 1:03}") for i in range(60)], "person string, friend string")
     assert {r["component"] for r in graph.connected_components(edges).collect()} == {"p000"}
+
+
+def _solved_influence(edges, damping=0.85):
+    """PageRank by solving its equations."""
+    ids = sorted({p for p, _ in edges} | {f for _, f in edges if f is not None})
+    lists = defaultdict(set)
+    for p, f in edges:
+        if f is not None:
+            lists[p].add(f)
+    passed = np.full((len(ids), len(ids)), 1 / len(ids))
+    for k, p in enumerate(ids):
+        if lists[p]:
+            passed[:, k] = [(f in lists[p]) / len(lists[p]) for f in ids]
+    scores = np.linalg.solve(np.eye(len(ids)) - damping * passed, np.full(len(ids), (1 - damping) / len(ids)))
+    return dict(zip(ids, scores))
+
+
+def test_influence_solves_its_equations(spark, small_tables, odd_tables):
+    ring = [(f"r{k}", f"r{(k + 1) % 30}") for k in range(30)] + [("r0", "r0"), ("x", None), ("x", None), ("r3", "hub"), ("y", "hub")]
+    tables = [spark.read.parquet(os.path.join(t, "friend_edges.parquet")) for t in (small_tables, odd_tables)]
+    for df in (spark.createDataFrame(ring, "person string, friend string"), *tables):
+        got = {r["person"]: r["score"] for r in graph.influence(df).collect()}
+        want = _solved_influence([tuple(r) for r in df.collect()])
+        assert got.keys() == want.keys() and abs(sum(got.values()) - 1) < 1e-9
+        assert max(abs(got[p] / want[p] - 1) for p in want) < 1e-4
+
+
+def test_people_without_friends_have_a_degree(spark):
+    edges = spark.createDataFrame([("a", None), ("b", "b"), ("b", None), ("b", "c"), ("b", "c")], "person string, friend string")
+    assert sorted(tuple(r) for r in graph.degrees(edges).collect()) == [("a", 0, 0), ("b", 2, 1), ("c", 0, 1)]

@@ -52,6 +52,8 @@ CASES = [
     (friend_jobs.mutual_friend_pairs, friend_sql.MUTUAL_PAIRS_SQL),
     (file_jobs.small_file_pack_job, file_sql.PACKED_FILES_IN_PATH_ORDER_SQL),
     (file_jobs.small_file_duplicates, file_sql.DUPLICATE_FILE_GROUPS_SQL),
+    (traffic_jobs.flow_usage_change, traffic_sql.USAGE_NOW_AND_BEFORE_SQL),
+    (order_jobs.products_bought_together_job, order_sql.PRODUCTS_SHARING_FIVE_ORDERS_SQL),
     (traffic_jobs.flow_status_totals, traffic_sql.STATUS_ROUTE_TOTALS_SQL),
     (traffic_jobs.flow_late_files, traffic_sql.LATE_FILES_SQL),
     (word_jobs.corpus_duplicate_files, word_sql.DUPLICATE_TEXT_FILES_SQL),
@@ -74,9 +76,11 @@ def test_job_matches_expected_sql_on_odd_rows(spark, odd_tables, job, sql):
         (traffic_jobs.flow_sum_job, traffic_sql.PER_PHONE_TOTALS_SQL),
         (order_jobs.order_top_k_lines, order_sql.TOP_LINES_PER_ORDER_SQL),
         (word_jobs.word_count_job, word_sql.WORD_COUNTS_SQL),
+        (word_jobs.document_keywords_job, word_sql.TEN_KEYWORDS_PER_FILE_SQL),
+        (order_jobs.products_bought_together_job, order_sql.PRODUCTS_SHARING_FIVE_ORDERS_SQL),
         (friend_jobs.common_friends_job, friend_sql.COMMON_FRIENDS_SQL),
     ],
-    ids=["flow_sum", "order_top_k", "word_count", "common_friends"],
+    ids=["flow_sum", "order_top_k", "word_count", "keywords", "bought_together", "common_friends"],
 )
 def test_larger_tables(spark, tables, job, sql):
     assert_same_rows(job(spark, tables), tables, sql)

@@ -131,3 +131,15 @@ def test_small_file_word_count_matches_python(spark, small_tables):
             want.update(tokens)
     got = {r["word"]: r["count"] for r in file_jobs.small_file_word_count(spark, small_tables).collect()}
     assert got == dict(want)
+
+
+def test_merged_packs_keep_the_first_record_of_a_path(spark, scratch):
+    packs = [os.path.join(scratch, name) for name in ("one", "two")]
+    rows = [[("b", b"early"), ("d", b"")], [("b", b"a late one"), ("a", b"x"), ("c", b"early"), ("d", b"late")]]
+    for pack, files in zip(packs, rows):
+        smallfiles.pack_files(spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary"), pack)
+    merged = os.path.join(scratch, "merged")
+    smallfiles.merge_packs(spark, packs, merged)
+    got = [(r["position"], r["path"], bytes(r["content"])) for r in read_sequence_file(spark, merged).orderBy("position").collect()]
+    assert got == [(1, "a", b"x"), (2, "b", b"early"), (3, "c", b"early"), (4, "d", b"")]
+    assert read_sequence_file(spark, packs[1]).count() == 4

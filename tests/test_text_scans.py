@@ -77,3 +77,10 @@ def test_jobs_give_the_same_from_text_files_as_from_the_table(spark, small_table
         "lineSep", "\n"
     ).text(f"{scratch}/files")
     assert sorted(job(spark, f"{scratch}/files").collect()) == sorted(job(spark, small_tables).collect())
+
+
+def test_written_lines_keep_a_leading_byte_order_mark(spark, scratch):
+    # Made up for the test: a phone that starts with the mark, alone in its output file.
+    _write(scratch, "summary.txt", "bad\n\ufeff136\t1\t2\t3\n".encode())
+    lines = traffic_jobs.delimited_text_sink(spark, scratch)
+    assert [r[0] for r in lines.collect()] == ["\ufeff136\t1\t2\t3"]

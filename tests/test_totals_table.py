@@ -33,3 +33,14 @@ def test_loads_merge_once_and_repeats_change_nothing(spark, scratch):
     quarantined = spark.read.parquet(os.path.join(table, "_quarantine")).select("path", "offset", "line").collect()
     assert [tuple(r) for r in quarantined] == [(A, 60, "bad")]
     assert sorted(n for n in os.listdir(os.path.join(table, "_commits")) if not n.startswith(".")) == ["1", "2", "3"]
+
+
+def test_a_small_load_rewrites_only_its_buckets(spark, scratch):
+    table = os.path.join(scratch, "totals")
+    many = [(A, 30 * k, f"{k}\t139{k:08d}\t192.0.2.1\th\t{k}\t1\t200") for k in range(200)]
+    assert totals_table.merge_load(spark, table, _load(spark, many), buckets=8)
+    assert totals_table.merge_load(spark, table, _load(spark, [(B, 0, "1\t13900000007\t192.0.2.1\th\t5\t5\t200")]))
+    written = lambda version: [n for n in os.listdir(os.path.join(table, version)) if n.startswith("bucket=")]
+    assert len(written("v=1")) == 8 and len(written("v=2")) == 1
+    got = {r["phone"]: r["total_flow"] for r in totals_table.read_totals(spark, table).collect()}
+    assert got == {f"139{k:08d}": k + 1 + 10 * (k == 7) for k in range(200)}
