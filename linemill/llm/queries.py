@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import decontamination, language_id, line_dedup, lm_scoring, mixing, near_dedup
-from linemill.llm import quality_classifier, quality_rules, substring_dedup
+from linemill.llm import decontamination, language_id, line_dedup, lm_scoring, metric_search, mixing, near_dedup
+from linemill.llm import periodic_runs, quality_classifier, quality_rules, substring_dedup, token_alignment
 from linemill.session import checkpointed
 from linemill.sources.tables import read_table
 
@@ -94,3 +94,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_classifier.score_quality(documents, quality_classifier.learn_quality(documents, labels))
     good = (F.col("score") >= quality_classifier.GOOD).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", good.alias("predicted"))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """The longest run of every document, and digests of all its runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents)
+    key = lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.withColumn("longest", F.array_max(F.transform("runs", key)))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors most similar to every twentieth one, by the inner product of components in steps of 1/64."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))  # NaN counts as the greatest number
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    whole = vectors.select("vec_id", F.when(finite, steps).alias("vector"))
+    return metric_search.best_matches(whole, F.col("vec_id") % 20 == 0, k=20)
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document."""
+    return token_alignment.align_documents(read_table(spark, tables_dir, "documents"))

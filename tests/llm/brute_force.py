@@ -1,5 +1,7 @@
 """Plain Python statements of what the corpus operators return, for small inputs."""
 
+import hashlib
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -100,3 +102,64 @@ def repeated_wording(text):
     for i in range(len(w) - 2):
         runs[tuple(w[i : i + 3])].append(i)
     return len({i + k for at in runs.values() if len(at) > 1 for i in at for k in range(3)})
+
+
+def runs(words, shortest=12):
+    """``start, length, period`` of every run, by comparing the words with themselves at every distance."""
+    found = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = None
+        for i in range(len(words) - period + 1):
+            same = i + period < len(words) and words[i] == words[i + period]
+            if same and start is None:
+                start = i
+            elif not same and start is not None:
+                if i + period - start >= max(shortest, 2 * period):
+                    found.setdefault((start, i + period - start), period)
+                start = None
+    return sorted(((s, n, p) for (s, n), p in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words):
+    gone = {i for start, length, period in runs(words) for i in range(start + period, start + length)}
+    return " ".join(w for i, w in enumerate(words) if i not in gone)
+
+
+def best_matches(vectors, queries, k):
+    score = lambda a, b: sum(x * y for x, y in zip(a, b))
+    out = set()
+    for q in queries:
+        ranked = sorted((-score(vectors[q], v), i) for i, v in vectors.items() if i != q)[:k]
+        out |= {(q, rank, i, -s) for rank, (s, i) in enumerate(ranked, 1)}
+    return out
+
+
+def token_alignment(docs, first, second):
+    """``first`` and ``second`` give a text's tokens as pairs of id and bytes, of a space and the text."""
+    aligned, linked = {}, Counter()
+    for d, text in docs:
+        a, b = (first(text), second(text)) if text else ([], [])
+        if not text or not b"".join(t for _, t in a) == b"".join(t for _, t in b) == b" " + text.encode():
+            aligned[d] = ([], [], [], [])
+            continue
+        spans = []
+        for tokens in (a, b):
+            ends = list(itertools.accumulate(len(t) for _, t in tokens))
+            spans.append([(i, end - len(t), end) for (i, t), end in zip(tokens, ends)])
+        cuts = sorted({end for _, _, end in spans[0]} & {end for _, _, end in spans[1]})
+        groups = [
+            "|".join(",".join(str(i) for i, start, _ in side if low <= start < high) for side in spans)
+            for low, high in zip([0, *cuts], cuts)
+        ]
+        links = [(i, j) for i, s, e in spans[0] for j, u, v in spans[1] if s < v and u < e]
+        linked.update(links)
+        aligned[d] = (a, b, groups, links)
+    most = defaultdict(int)
+    for (_, j), n in linked.items():
+        most[j] = max(most[j], n)
+    out = {}
+    for d, (a, b, groups, links) in aligned.items():
+        digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+        best = sum(linked[link] == most[link[1]] for link in links)
+        out[d] = (len(a), len(b), len(groups), len(links), best, sum(linked[link] for link in links), digest)
+    return out
