@@ -233,7 +233,7 @@ def _known(rows: pa.RecordBatch, k: int) -> Best:
 
 
 def _searched(rows: DataFrame, k: int) -> DataFrame:
-    """What the queries of each tree and block find there; a tree's vectors come before its queries."""
+    """What the queries of each tree and block find there beyond what they know; a tree's vectors come before its queries."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, held, tree = None, [], None
@@ -254,7 +254,9 @@ def _searched(rows: DataFrame, k: int) -> DataFrame:
                 for at in range(0, part.num_rows, _BATCH):
                     some = part.slice(at, _BATCH)
                     own, vectors, best = some.column("id").to_numpy(), _matrix(some.column("vectors")), _known(some, k)
+                    known = best.ids.copy()
                     tree.search(own, vectors, best)
+                    best.scores[(best.ids[:, :, None] == known[:, None, :]).any(axis=2)] = Best.NONE
                     yield _rows(0, 1, own, vectors[:, :0], best)
 
     return rows.mapInArrow(search, _ROW)
