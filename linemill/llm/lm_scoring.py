@@ -2,7 +2,9 @@
 
 The score of a word after another is how often the pair occurs in other
 documents, relative to the first word; for a pair that no other document has,
-it is 0.4 times the word's own frequency.  Every word and every pair has its own
+it is 0.4 times the word's own frequency.  Either is scaled by the share of the
+word's occurrences that lie in other documents, so that a text can't make its own
+words usual by repeating them.  Every word and every pair has its own
 count, in tables partitioned by word and by pair that are joined to those of the
 documents.  Common words make up most of any text, so their counts also go to
 every task, and only the other words need the join.
@@ -22,6 +24,8 @@ from linemill.llm.wordhash import FOLDED, find_words, mix, slices
 from linemill.session import checkpointed
 
 BACKOFF = 0.4
+#: Occurrences that a word counts for if no other document has it.
+UNSEEN = 0.5
 #: A word is common if it makes up at least 1 / 2^20 of all words, so at most 2^20 words are.
 COMMON_BITS = 20
 #: Pairs are counted and joined in so many parts, one after the other, to need less disk at a time.
@@ -40,20 +44,20 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 class CommonWords:
-    """Hashes of the common words and the logarithm of each one's count."""
+    """Hashes of the common words and each one's count."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words.view(np.uint64))
         self.words = words.view(np.uint64)[order]
-        self.logs = np.log(counts[order])
+        self.counts = counts[order].astype(np.float64)
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logarithm of each word's count, 0 if it isn't common, and whether it is."""
+        """Each word's count, 1 if it isn't common, and whether it is."""
         if not len(self.words):
-            return np.zeros(len(hashes)), np.zeros(len(hashes), dtype=bool)
+            return np.ones(len(hashes)), np.zeros(len(hashes), dtype=bool)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         common = self.words[at] == hashes
-        return np.where(common, self.logs[at], 0.0), common
+        return np.where(common, self.counts[at], 1.0), common
 
 
 def vocabulary(texts: DataFrame, common_bits: int) -> tuple[CommonWords, DataFrame, int]:
@@ -92,10 +96,10 @@ def pair_counts(texts: DataFrame, common: CommonWords, part: int) -> DataFrame:
             at = np.flatnonzero(inside & (pair % np.uint64(PARTS) == part))
             pair, one, n = np.unique(pair[at], return_index=True, return_counts=True)
             hashes = [words.hash[at[one] + k] for k in (0, 1)]
-            (log_first, first), (log_second, second) = map(common.look_up, hashes)
+            (n_first, first), (n_second, second) = map(common.look_up, hashes)
             others = [pa.array(h.view(np.int64), mask=known) for h, known in zip(hashes, (first, second))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pair.view(np.int64)), pa.array(n), pa.array(log_first + log_second), *others],
+                [pa.array(pair.view(np.int64)), pa.array(n), pa.array(np.log(n_first) + np.log(n_second)), *others],
                 ["pair", "n", "log_common", "first", "second"],
             )
 
@@ -141,21 +145,30 @@ def backed_off_scores(texts: DataFrame, common: CommonWords, counts: DataFrame,
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch.column("text"), FOLDED)
-            logs, known = common.look_up(words.hash)
-            score = np.bincount(words.text, logs, minlength=batch.num_rows) - words.counts * np.log(max(total, 1))
+            # Each word of a text once, in the order of the texts, with its occurrences there.
+            own = words.hash + mix(words.text.astype(np.uint64) + np.uint64(1))
+            _, one, n = np.unique(own, return_index=True, return_counts=True)
+            one, n = one[order := np.argsort(one)], n[order]
+            text, (held, known) = words.text[one], common.look_up(words.hash[one])
+            logs = n * np.log(np.maximum(np.where(known, held - n, 0), UNSEEN))
+            score = np.bincount(text, logs, minlength=batch.num_rows) - words.counts * np.log(max(total, 1))
             score = score + np.log(BACKOFF) * np.maximum(words.counts - 1, 0)
-            offsets = np.append(0, np.cumsum(~known))[words.first]
-            others = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words.hash[~known].view(np.int64)))
+            offsets = np.append(0, np.cumsum(np.bincount(text[~known], minlength=batch.num_rows)))
+            others = [
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[~known]))
+                for values in (words.hash[one].view(np.int64), n.astype(np.int32))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words.counts), pa.array(score), others], ["doc_id", "n_words", "score", "others"]
+                [batch.column("doc_id"), pa.array(words.counts), pa.array(score), *others], ["doc_id", "n_words", "score", "others", "own"]
             )
 
-    kinds = f"doc_id {dict(texts.dtypes)['doc_id']}, n_words bigint, score double, others array<bigint>"
+    kinds = f"doc_id {dict(texts.dtypes)['doc_id']}, n_words bigint, score double, others array<bigint>, own array<int>"
     # Rows are numbered, as ids may be null or repeated; the checkpoint keeps the numbers the same in both uses.
     rows = checkpointed(texts.mapInArrow(scores, kinds)).withColumn("row", F.monotonically_increasing_id())
-    # A word that isn't in the table occurs once, and the logarithm of 1 is 0.
-    found = rows.select("row", F.explode("others").alias("word")).join(counts, "word")
-    logs = found.groupBy("row").agg(F.sum(F.log("n")).alias("logs"))
+    # A word that isn't in the table occurs once, so no other document has it.
+    found = rows.select("row", F.inline(F.arrays_zip(F.col("others").alias("word"), "own"))).join(counts, "word")
+    elsewhere = F.greatest(F.col("n") - F.col("own"), F.lit(UNSEEN)) / UNSEEN
+    logs = found.groupBy("row").agg(F.sum(F.col("own") * F.log(elsewhere)).alias("logs"))
     score = F.col("score") + F.coalesce("logs", F.lit(0.0))
     return rows.join(logs, "row", "left").select("doc_id", "n_words", score.alias("backed_off"))
 

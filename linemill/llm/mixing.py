@@ -143,15 +143,17 @@ def mixed(documents: DataFrame, max_repeats: int = MAX_REPEATS, slot_words: int
     """The documents that the mix takes, all columns kept, once for each time it takes them.
 
     ``mix_slot`` is where a copy starts, and ``mix_words`` how many of its words
-    belong to the mix: all but for the last document taken of a source.  Rows
-    that share a doc_id are taken together.
+    belong to the mix: all but for the last document taken of a source.  They
+    replace columns of these names.  Rows that share a doc_id are taken together.
     """
     sizes = checkpointed(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     copies = mix(sizes, max_repeats, slot_words).groupBy("doc_id", "copy").agg(
         F.min("slot").alias("mix_slot"), F.sum("words").alias("mix_words")
     )
     taken = copies.select(F.col("doc_id").alias("taken_id"), "mix_slot", "mix_words")
-    return documents.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).drop("taken_id")
+    kept = documents.drop("mix_slot", "mix_words").alias("kept")
+    same = F.col("kept.doc_id").eqNullSafe(F.col("taken.taken_id"))
+    return kept.join(taken.alias("taken"), same).select("kept.*", "taken.mix_slot", "taken.mix_words")
 
 
 def _join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

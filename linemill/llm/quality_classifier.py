@@ -158,10 +158,18 @@ def score_quality(documents: DataFrame, field: LineField) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, field: LineField, least: float = 0.5) -> DataFrame:
-    """The documents, all columns kept, that score ``least`` or more."""
+    """The documents, all columns kept, that score ``least`` or more.
+
+    By default that leaves out only documents that are rather bad than good, not
+    those between them and the ones called good (from ``GOOD`` on): what is dropped
+    here is lost, and later stages still look at the rest.
+    """
+    text = f"c{documents.columns.index('text')}"
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(field.scores(*line_features(batch.column("text"))) >= least))
+        for batch in slices(batches, column=text):
+            yield batch.filter(pa.array(field.scores(*line_features(batch.column(text))) >= least))
 
-    return documents.mapInArrow(keep, documents.schema)
+    # Plain names on the way, as a name with a dot can't be looked up.
+    plain = documents.toDF(*[f"c{k}" for k in range(len(documents.columns))])
+    return plain.mapInArrow(keep, plain.schema).toDF(*documents.columns)

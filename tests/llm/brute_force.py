@@ -88,10 +88,12 @@ def language_model_scores(docs):
         held.update(pairs[d])
     out, total = {}, count.total()
     for d, w in words.items():
-        score = math.log(count[w[0]] / total) if w else 0.0
+        own = Counter(w)
+        others_of = lambda x: max(count[x] - own[x], 0.5)
+        score = math.log(others_of(w[0]) / total) if w else 0.0
         for a, b in zip(w, w[1:]):
             others = held[a, b] - pairs[d][a, b]
-            score += math.log(others / count[a] if others else 0.4 * count[b] / total)
+            score += math.log(others / count[a] * others_of(b) / count[b] if others else 0.4 * others_of(b) / total)
         out[d] = score
     return out
 

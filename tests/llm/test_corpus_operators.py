@@ -141,9 +141,17 @@ def test_language_model_prefers_shared_wording(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     got = by_id(lm_scoring.score_documents(docs), "n_words", "log_score")
     # Counts: the 3, cat 2, sat 2, ran 2 of 9 words; another document has "the cat".
-    known = np.log(3 / 9) + np.log(1 / 3) + np.log(0.4 * 2 / 9)
+    # Other documents hold 2 of 3 "the" and 1 of 2 of each other word.
+    known = np.log(2 / 9) + np.log(1 / 3 * 1 / 2) + np.log(0.4 * 1 / 9)
     assert got[1] == (3, pytest.approx(known)) and got[4] == got[5] == (0, 0.0)
-    assert got[3][1] == pytest.approx(np.log(2 / 9) + np.log(0.4 * 3 / 9) + np.log(0.4 * 2 / 9))
+    assert got[3][1] == pytest.approx(np.log(1 / 9) + np.log(0.4 * 2 / 9) + np.log(0.4 * 1 / 9))
+
+
+def test_repeating_a_word_does_not_make_it_usual(spark):
+    # Made up for the test.
+    rows = [(1, "zzyzx " * 500), (2, " ".join(f"zz{k}" for k in range(500))), (3, "the cat sat"), (4, "the cat ran")]
+    got = by_id(lm_scoring.score_documents(spark.createDataFrame(rows, "doc_id int, text string")), "score_per_word")
+    assert got[1][0] == pytest.approx(got[2][0]) and got[1] < got[3]
 
 
 @pytest.mark.parametrize("common_bits", [lm_scoring.COMMON_BITS, 8])
@@ -160,8 +168,8 @@ def test_rare_words_keep_their_own_counts_in_a_large_corpus(spark):
     docs = docs.union(spark.createDataFrame([(1, "zig zag"), (2, "zig zag"), (3, "zog")], "doc_id bigint, text string"))
     got = by_id(lm_scoring.score_documents(docs).filter("doc_id < 10"), "log_score")
     total = 2_200_005
-    assert got[1][0] == got[2][0] == pytest.approx(np.log(2 / total) + np.log(1 / 2))
-    assert got[3][0] == pytest.approx(np.log(1 / total))
+    assert got[1][0] == got[2][0] == pytest.approx(np.log(1 / total) + np.log(1 / 2 * 1 / 2))
+    assert got[3][0] == pytest.approx(np.log(0.5 / total))
 
 
 def test_events_fold_into_messages_and_read_back(spark):
