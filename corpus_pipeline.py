@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linemill.llm import decontamination, line_dedup, mixing, near_dedup, quality_classifier
 from linemill.llm.queries import held_out
 from linemill.session import work_path
+from linemill.sources import fs
 from linemill.sources.tables import read_table
 
 
@@ -46,15 +47,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
     """All stages over the ``documents`` table of a folder.
 
-    Each stage's result is a Parquet dataset in a new folder under the session's
-    checkpoint directory, so a failed run can be looked at and taken up again.
+    Each stage's result is a Parquet dataset under ``work``, by default a new folder
+    under the session's checkpoint directory.  A run that is given the folder of one
+    that failed goes on after the last stage that was finished there.
     """
+    work = (work or work_path(spark, "corpus")).rstrip("/")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = work_path(spark, f"corpus-{name.replace(' ', '-')}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{work}/{number}-{name.replace(' ', '-')}"
+        attempts = [f"{folder}/{attempt}" for attempt in fs.list_children(spark, folder, directories=True)]
+        done = [path for path in attempts if fs.exists(spark, f"{path}/_SUCCESS")]
+        if not done:
+            done = [f"{folder}/attempt-{len(attempts) + 1}"]
+            stage(spark, docs, sf_dir).write.parquet(done[0])
+        docs = spark.read.parquet(done[0])
     return docs
