@@ -36,10 +36,6 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return place, (hashes[place] >> np.uint64(16)).view(np.int64)
 
 
-def _doc_type(documents: DataFrame) -> str:
-    return dict(documents.dtypes)["doc_id"]
-
-
 def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """``doc_id, anchors``: the anchors of each document that other documents hold too."""
 
