@@ -21,14 +21,14 @@ JOB_MODULES = (traffic_jobs, order_jobs, word_jobs, friend_jobs, file_jobs)
 
 
 def available_jobs() -> dict:
-    """Public functions of the job modules whose first parameters are (spark, tables_dir)."""
+    """Public functions of the job modules whose first parameters are the session and an input folder."""
     jobs = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] in (["spark", "tables_dir"], ["spark", "landing"]):
                 jobs[name] = fn
     return jobs
 

@@ -66,14 +66,16 @@ def traffic_log_record(line: Column | str) -> Column:
     the end because the host may be missing.  Field values of invalid lines are
     unspecified (null or partial).
 
-    Returns ``struct<valid boolean, phone string, up_flow long, down_flow long,
-    status string>``; the status is the last field, as written.
+    Returns ``struct<valid boolean, phone string, host string, up_flow long,
+    down_flow long, status string>``; host (empty if missing) and status, the last
+    field, are as written.
     """
     cleaned = drop_final_cr(as_column(line))
     fields = split_fields(cleaned, "\t")
     return F.struct(
         _matches(_without_trailing_tabs(cleaned), TRAFFIC_LOG_LINE).alias("valid"),
         F.try_element_at(fields, F.lit(2)).alias("phone"),
+        F.try_element_at(fields, F.lit(4)).alias("host"),
         _as_long(F.try_element_at(fields, F.lit(-3))).alias("up_flow"),
         _as_long(F.try_element_at(fields, F.lit(-2))).alias("down_flow"),
         F.try_element_at(fields, F.lit(-1)).alias("status"),

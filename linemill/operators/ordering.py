@@ -73,6 +73,22 @@ def number_rows(
     )
 
 
+def add_total_before(numbered: DataFrame, value: str, name: str, slice_rows: int = 1 << 20) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows with a smaller ``position`` (see ``number_rows``).
+
+    Sums run within slices of ``slice_rows`` positions, each starting from the sum of the
+    slices before it, so no task ever holds more than one slice.
+    """
+    sliced = numbered.withColumn("_slice", F.floor(F.col("position") / slice_rows))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0)
+    sums = sliced.groupBy("_slice").agg(F.sum(value).alias("_sum"))
+    bases = sums.select("_slice", F.coalesce(F.sum("_sum").over(before(Window.orderBy("_slice"))), none).alias("_base"))
+    within = F.coalesce(F.sum(value).over(before(Window.partitionBy("_slice").orderBy("position"))), none)
+    placed = sliced.withColumn("_within", within).join(bases, "_slice")
+    return placed.withColumn(name, F.col("_base") + F.col("_within")).drop("_slice", "_within", "_base")
+
+
 def top_n(df: DataFrame, order_by: Sequence[Column | str], n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows by ``order_by`` (all if fewer), numbered 1 to n.
 

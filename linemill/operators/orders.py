@@ -7,11 +7,14 @@ task before the shuffle, so that order never lands in one task whole.
 
 from __future__ import annotations
 
+from decimal import ROUND_CEILING, Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.parsing import order_line_record
 from linemill.operators.graph import shared_friend_rows
+from linemill.operators.ordering import add_total_before, number_rows
 from linemill.operators.skew import join_totals
 from linemill.session import checkpointed
 
@@ -114,3 +117,24 @@ def price_outliers(records: DataFrame, factor: float = 10.0) -> DataFrame:
     usual = records.groupBy("product_id").agg(F.median("price").alias("median_price")).filter("median_price > 0")
     far_above = records.join(usual, "product_id").filter(F.col("price") > factor * F.col("median_price"))
     return far_above.select(*ORDER_LINE_COLUMNS, "median_price")
+
+
+def revenue_classes(records: DataFrame, a_share: str = "0.8", b_share: str = "0.95") -> DataFrame:
+    """``position, product_id, orders, revenue, abc_class``: products by revenue, largest first.
+
+    Class A are the products that bring in the first ``a_share`` of all positive revenue,
+    the one that reaches it included; B those up to ``b_share``; C all others.
+    Revenue is a decimal with two places, so that shares are compared exactly.
+    """
+    per_order = records.groupBy("product_id", "order_id").agg(F.sum("price").alias("revenue"))
+    products = per_order.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").try_cast("decimal(28,2)").alias("revenue")
+    )
+    ranked = number_rows(products, [F.col("revenue").desc(), F.col("product_id").asc()])
+    ranked = ranked.withColumn("earned", F.greatest("revenue", F.lit(0).cast("decimal(28,2)")))
+    total = ranked.agg(F.sum("earned")).first()[0] or Decimal(0)
+    # Sums are whole cents, so they are below a share just when they are below it rounded up.
+    below = lambda share: F.col("before") < F.lit((total * Decimal(share)).quantize(Decimal("0.01"), ROUND_CEILING))
+    abc_class = F.when(below(a_share), "A").when(below(b_share), "B").otherwise("C")
+    placed = add_total_before(ranked, "earned", "before")
+    return placed.select("position", "product_id", "orders", "revenue", abc_class.alias("abc_class"))

@@ -65,6 +65,30 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def clean_text(files: DataFrame) -> DataFrame:
+    """``path, encoding, changed, content``: every file as UTF-8 text whose lines all end in LF.
+
+    Byte-order marks at the start go.  A file that isn't well-formed UTF-8 then is read as
+    ``iso-8859-1``, which gives every byte a character.  CRLF and a lone CR become LF, and a
+    last line without an end gets one.  ``changed`` tells files whose bytes differ from before;
+    cleaning what is clean changes nothing.
+    """
+    # One character for each byte, so that marks are found whatever the other bytes are.
+    as_bytes = F.decode("content", "ISO-8859-1")
+    without_marks = F.encode(F.regexp_replace(as_bytes, r"\A(?:\xEF\xBB\xBF)+", ""), "ISO-8859-1")
+    marked = F.startswith("content", F.lit(b"\xef\xbb\xbf"))
+    body = files.select("path", "content", F.when(marked, without_marks).otherwise(F.col("content")).alias("body"))
+    unicode = F.is_valid_utf8(F.col("body").cast("string"))
+    text = F.when(unicode, F.col("body").cast("string")).otherwise(F.decode("body", "ISO-8859-1"))
+    even = body.select("path", "content", unicode.alias("unicode"), F.regexp_replace(text, "\r\n?", "\n").alias("text"))
+    ended = F.when((F.col("text") == "") | F.endswith("text", F.lit("\n")), F.col("text")).otherwise(F.concat("text", F.lit("\n")))
+    clean = even.withColumn("clean", ended.cast("binary"))
+    encoding = F.when(F.col("unicode"), "utf-8").otherwise("iso-8859-1")
+    return clean.select(
+        "path", encoding.alias("encoding"), (F.col("clean") != F.col("content")).alias("changed"), F.col("clean").alias("content")
+    )
+
+
 def _run_names(spark: SparkSession, pack: str) -> list[str]:
     """Every run folder, committed or not."""
     return [n for n in fs.list_children(spark, pack, directories=True) if n.startswith("part-")]

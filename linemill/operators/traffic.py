@@ -12,6 +12,8 @@ task in the shuffle.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,6 +149,22 @@ def status_route_totals(log: DataFrame) -> DataFrame:
     )
 
 
+def site_totals(log: DataFrame) -> DataFrame:
+    """``host, phones, lines, up_flow, down_flow, total_flow`` of every web host in distinct valid lines.
+
+    Hosts that differ only in the case of ASCII letters are one; lines without a host
+    count for the empty one.  Phones are counted from the sums per host and phone,
+    so those of a host that everyone visits are never gathered in one task.
+    """
+    rec = traffic_log_record("line")
+    host = F.translate(rec["host"], ascii_uppercase, ascii_lowercase)
+    parsed = log.select(*LINE_KEY, host.alias("host"), *[rec[c].alias(c) for c in ("valid", "phone", "up_flow", "down_flow")])
+    flows = [F.sum(c).alias(c) for c in ("up_flow", "down_flow")]
+    per_phone = parsed.filter("valid").distinct().groupBy("host", "phone").agg(F.count(F.lit(1)).alias("lines"), *flows)
+    sites = per_phone.groupBy("host").agg(F.count(F.lit(1)).alias("phones"), F.sum("lines").alias("lines"), *flows)
+    return sites.withColumn("total_flow", F.col("up_flow") + F.col("down_flow"))
+
+
 def late_files(log: DataFrame, grace_seconds: int = 3600) -> DataFrame:
     """Landed files that arrived more than ``grace_seconds`` after their log hour closed.
 

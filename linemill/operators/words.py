@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import key_before_space, space_tokens, value_after_space
@@ -104,6 +104,28 @@ def keywords(lines: DataFrame, k: int = 10, line_col: str = "line", doc_col: str
     return ranked.select(doc_col, "rank", "word", "score")
 
 
+def collocations(lines: DataFrame, min_count: int = 5, min_ratio: float = 10.0, line_col: str = "line") -> DataFrame:
+    """``first_word, second_word, count, ratio``: words that follow one another far more often than by chance.
+
+    Words are the non-empty pieces between spaces; each forms a pair with the next one of its line.
+    ``ratio`` compares a pair's count with the one expected if the words that begin pairs and those
+    that end them met at random.  Pairs found fewer than ``min_count`` times, or with a ratio below
+    ``min_ratio``, are left out.
+    """
+    pieces = lines.select(F.filter(F.split(line_col, " "), lambda word: word != "").alias("words"))
+    next_words = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = pieces.select(F.inline(F.arrays_zip("words", next_words)).alias("first_word", "second_word"))
+    found = pairs.filter("second_word is not null").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    counts = checkpointed(found)
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    beginning = counts.groupBy("first_word").agg(F.sum("count").cast("double").alias("beginning"))
+    ending = counts.groupBy("second_word").agg(F.sum("count").cast("double").alias("ending"))
+    # Most pairs are rare, so they go before the joins.
+    frequent = counts.filter(F.col("count") >= min_count).join(beginning, "first_word").join(ending, "second_word")
+    ratio = F.col("count") * F.lit(float(total)) / (F.col("beginning") * F.col("ending"))
+    return frequent.select("first_word", "second_word", "count", ratio.alias("ratio")).filter(F.col("ratio") >= min_ratio)
+
+
 def line_stats(lines: DataFrame, line_col: str = "line", doc_col: str = "path") -> DataFrame:
     """Lines and bytes (UTF-8 length plus one line end per line) of each file."""
     return lines.groupBy(doc_col).agg(
@@ -158,9 +180,11 @@ def concat_per_key(df: DataFrame, key: Sequence[str] | str, value: str, sep: str
     return df.groupBy(*keys).agg(joined.alias("values"))
 
 
-def duplicate_files(lines: DataFrame, doc_col: str = "path") -> DataFrame:
+def duplicate_files(lines: DataFrame, doc_col: str = "path", within: Column | None = None) -> DataFrame:
     """Files whose lines exactly equal those of a file with a smaller path.
 
+    ``within``, a function of the path, restricts this to files that agree in it.
+
     ``path, original, lines, bytes``: one row per copy, ``original`` being the
     smallest path with the same content.  A fingerprint (line count, bytes and
     the XOR of hashes of each ``(offset, line)``) proposes candidates without
@@ -173,8 +197,8 @@ def duplicate_files(lines: DataFrame, doc_col: str = "path") -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.octet_length("line") + 1).cast("long").alias("bytes"),
         F.bit_xor(F.xxhash64("offset", "line")).alias("digest"),
-    )
-    fingerprint = ["lines", "bytes", "digest"]
+    ).withColumn("scope", F.xxhash64(F.lit(0) if within is None else within))
+    fingerprint = ["lines", "bytes", "digest", "scope"]
     originals = prints.groupBy(*fingerprint).agg(
         F.min(doc_col).alias("original"), F.count(F.lit(1)).alias("_n")
     ).filter(F.col("_n") > 1)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linemill.functions.columns import byte_length, sha256_hex
 from linemill.operators import smallfiles, words
-from linemill.plans.common import output_location
-from linemill.sources.files import read_sequence_file
+from linemill.plans.common import new_output_folder, output_location
+from linemill.sources.files import read_sequence_file, write_whole_files
 from linemill.sources.tables import read_table
 
 
@@ -67,3 +67,17 @@ def small_file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def small_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Small files sharing exact bytes, grouped by SHA-256, with the bytes a pack could save."""
     return smallfiles.duplicate_groups(_files(spark, tables_dir))
+
+
+def small_file_clean_text_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Small text files of mixed encodings and line ends as clean UTF-8 text that later jobs read alike.
+
+    Writes each file as ``<output>/<path>``; ``output`` is refused if it exists, and the
+    given files stay as they are.  Returns ``path, encoding, changed, length, sha256`` of
+    every file, empty ones included: the encoding found, whether cleaning changed it, and
+    its clean content's size and digest.
+    """
+    output = new_output_folder(spark, output, "clean-text")
+    clean = smallfiles.clean_text(_files(spark, tables_dir))
+    write_whole_files(clean, output)
+    return clean.select("path", "encoding", "changed", byte_length("content").alias("length"), sha256_hex("content").alias("sha256"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from linemill.functions.text import split_fields
 from linemill.operators import orders
 from linemill.operators.ordering import number_rows, top_k_per_group, top_n
-from linemill.plans.common import output_location, write_quarantine
+from linemill.plans.common import new_output_folder, output_location, write_quarantine
 from linemill.session import checkpointed
-from linemill.sources.delimited import write_delimited_text
+from linemill.sources.delimited import read_delimited_text, write_delimited_text
 from linemill.sources.text import read_lines, scan_text_files
 
 
@@ -115,6 +115,20 @@ def products_bought_together_job(
     write_quarantine(parsed.filter(~F.col("valid")).select("path", "offset", "line"), quarantine or f"{output}_quarantine")
     columns = {"product_id": "string", "with_product_id": "string", "orders": "long", "confidence": "double", "lift": "double"}
     write_delimited_text(orders.bought_together(parsed.filter("valid"), min_orders), output, list(columns))
-    f = F.split(F.col("line"), "\t")
-    written = scan_text_files(spark, output, with_offset=False)
-    return written.select(*[f.getItem(k).cast(kind).alias(name) for k, (name, kind) in enumerate(columns.items())])
+    return read_delimited_text(spark, output, columns)
+
+
+def product_abc_report_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """All products ranked by revenue, the few that bring in most of it marked A, the next ones B and the rest C.
+
+    Writes ``position, product, orders, revenue, class`` lines in position order to
+    ``output`` (refused if it exists) and invalid lines to ``quarantine``.  Returns the written rows.
+    """
+    output = new_output_folder(spark, output, "product-abc")
+    parsed = orders.parse_order_lines(_lines(spark, tables_dir))
+    write_quarantine(parsed.filter(~F.col("valid")).select("path", "offset", "line"), quarantine or f"{output}_quarantine")
+    columns = {"position": "long", "product_id": "string", "orders": "long", "revenue": "double", "abc_class": "string"}
+    write_delimited_text(orders.revenue_classes(parsed.filter("valid")), output, list(columns), order_by=["position"])
+    return read_delimited_text(spark, output, columns)

@@ -83,3 +83,22 @@ SELECT pairs.product_id, with_product_id, orders, orders / x.n AS confidence,
        orders / x.n / (y.n / (SELECT count(DISTINCT order_id) FROM baskets)) AS lift
 FROM pairs JOIN sold x ON x.product_id = pairs.product_id JOIN sold y ON y.product_id = with_product_id
 """
+
+PRODUCTS_BY_REVENUE_CLASS_SQL = f"""
+WITH {VALID_ORDER_LINES_CTE},
+products AS (
+  SELECT product_id, count(DISTINCT order_id) AS orders, CAST(sum(price) AS DECIMAL(28, 2)) AS revenue
+  FROM ord_valid GROUP BY product_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS position, greatest(revenue, 0) AS earned FROM products
+),
+shares AS (
+  SELECT *, 100 * coalesce(sum(earned) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         sum(earned) OVER () AS total
+  FROM ranked
+)
+SELECT position, product_id, orders, CAST(revenue AS DOUBLE) AS revenue,
+       CASE WHEN before < 80 * total THEN 'A' WHEN before < 95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM shares
+"""

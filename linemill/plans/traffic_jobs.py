@@ -15,13 +15,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.parsing import log_hour_from_path
 from linemill.functions.routing import phone_route
 from linemill.functions.text import split_fields
-from linemill.operators import clustering, sketches, traffic
+from linemill.operators import clustering, sketches, traffic, words
 from linemill.operators.ordering import number_rows, top_k_per_group, top_n
 from linemill.plans.common import new_output_folder, output_location, write_quarantine
 from linemill.session import checkpointed
-from linemill.sources.delimited import write_delimited_text, write_routed_text
+from linemill.sources.delimited import read_delimited_text, write_delimited_text, write_routed_text
 from linemill.sources.text import read_lines, scan_text_files
 
 SUMMARY_FIELDS = ["phone", "up_flow", "down_flow", "total_flow"]
@@ -214,6 +215,47 @@ def flow_folder_report_job(
     return flow_sort_routed_job(spark, summary, f"{output}/ranking", f"{quarantine}_summary")
 
 
+def flow_site_report_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Traffic and number of phones of every web host, to see which sites fill the network.
+
+    Writes ``host, phones, lines, up, down, total`` lines to ``output`` (refused if it
+    exists), most traffic first, and invalid lines to ``quarantine``.  Returns the written rows.
+    """
+    output = new_output_folder(spark, output, "flow-sites")
+    log = _log(spark, tables_dir)
+    write_quarantine(traffic.invalid_log_lines(log), quarantine or f"{output}_quarantine")
+    columns = {"host": "string"} | dict.fromkeys(["phones", "lines", "up_flow", "down_flow", "total_flow"], "long")
+    write_delimited_text(traffic.site_totals(log), output, list(columns), order_by=[F.col("total_flow").desc(), "host"])
+    return read_delimited_text(spark, output, columns)
+
+
+def flow_log_compact_job(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """Compact a folder of landed log files into one text file for each log hour.
+
+    The hour is the one in a file's path (``dt=<date>/hr=<hour>``), whenever it landed.  Of files
+    of one hour with the same lines, only the one with the smallest path is taken.  The file below
+    ``<output>/dt=<date>/hr=<hour>/`` holds the lines of all others unchanged, file after file in
+    path order; files that name no hour go to ``dt=none/hr=none``.  Refuses an existing ``output``.
+
+    Returns ``hour, position, line`` for each written line, ``position`` counting from 1 in every hour.
+    An hour is written by one task, as it becomes one file, but sorted on disk.
+    """
+    output = new_output_folder(spark, output, "flow-hours")
+    lines = scan_text_files(spark, landing).select("path", "offset", "line")
+    delivered_twice = words.duplicate_files(lines, within=log_hour_from_path("path")).select("path")
+    # Never null: the writer would sort again by columns that can be, and lose the order of lines.
+    part = lambda pattern: F.coalesce(F.nullif(F.regexp_extract("path", pattern, 1), F.lit("")), F.lit("none"))
+    kept = lines.join(delivered_twice, "path", "left_anti").withColumns(
+        {"dt": part(r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hr="), "hr": part(r"dt=[0-9-]{10}/hr=([0-9]{2})")}
+    )
+    ordered = kept.repartition("dt", "hr").sortWithinPartitions("dt", "hr", "path", "offset")
+    ordered.select("dt", "hr", F.col("line").alias("value")).write.partitionBy("dt", "hr").text(output)
+    written = words.line_numbers(scan_text_files(spark, output).select("path", "offset", "line"))
+    return written.select(log_hour_from_path("path").alias("hour"), (F.col("line_no") + 1).alias("position"), "line")
+
+
 def flow_usage_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each phone's traffic in the log next to that of earlier summaries, to find new, lost, growing and shrinking phones."""
     return traffic.usage_change(traffic.traffic_records(_log(spark, tables_dir)), traffic.summary_records(_summary(spark, tables_dir)))

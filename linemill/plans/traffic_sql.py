@@ -198,3 +198,24 @@ past AS (SELECT phone, sum(total_flow)::BIGINT AS earlier_flow FROM sum_valid GR
 SELECT phone, current_flow, earlier_flow, coalesce(current_flow, 0) - coalesce(earlier_flow, 0) AS change
 FROM now FULL JOIN past USING (phone)
 """
+
+TRAFFIC_PER_SITE_SQL = f"""
+WITH {VALID_LOG_LINES_CTE}
+SELECT translate(f[4], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+       count(DISTINCT phone) AS phones, count(*) AS lines,
+       CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+       CAST(sum(up_flow + down_flow) AS BIGINT) AS total_flow
+FROM log_valid JOIN log_split USING (path, "offset") GROUP BY 1
+"""
+
+LINES_PER_HOUR_WITHOUT_SECOND_DELIVERIES_SQL = """
+WITH landed AS (
+  SELECT DISTINCT path, "offset", line,
+         strptime(regexp_extract(path, 'dt=([0-9-]+/hr=[0-9]+)', 1), '%Y-%m-%d/hr=%H') AS hour
+  FROM flow_log
+),
+files AS (SELECT hour, path, list(line ORDER BY "offset") AS content FROM landed GROUP BY 1, 2),
+kept AS (SELECT min(path) AS path FROM files GROUP BY hour, content)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY path, "offset") AS position, line
+FROM landed JOIN kept USING (path)
+"""

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from linemill.operators import sketches, words
 from linemill.operators.ordering import first_per_group, top_n
-from linemill.plans.common import output_location
+from linemill.plans.common import new_output_folder, output_location
 from linemill.sources.delimited import write_delimited_text
 from linemill.sources.text import read_lines, scan_text_files
 
 # A written "<text><TAB><count>" line; the text itself may contain tabs.
 _TEXT_AND_COUNT = r"(?s)\A(.*)\t([0-9]+)\z"
+_WORD_PAIR = r"(?s)\A([^ ]*) ([^ ]*)\t([0-9]+)\t([^\t]+)\z"
 _KEYWORD = r"(?s)\A([^\t]*)\t([0-9]+)\t(.*)\t([^\t]+)\z"
 
 
@@ -135,3 +136,23 @@ def document_keywords_job(spark: SparkSession, tables_dir: str, output: str | No
     return scan_text_files(spark, output, with_offset=False).select(
         part(1).alias("path"), part(2).cast("int").alias("rank"), part(3).alias("word"), part(4).cast("double").alias("score")
     )
+
+
+def word_collocations_job(
+    spark: SparkSession, tables_dir: str, output: str | None = None, min_count: int = 5, min_ratio: float = 10.0
+) -> DataFrame:
+    """Words that follow one another far more often than by chance, such as names and set phrases.
+
+    Writes ``first second<TAB>count<TAB>ratio`` lines, highest ratio first, to ``output``
+    (refused if it exists); the space between the words tells them apart, as words can
+    hold tabs.  Returns the written rows.
+    """
+    output = new_output_folder(spark, output, "collocations")
+    pairs = words.collocations(_lines(spark, tables_dir), min_count, min_ratio)
+    order = [F.col("ratio").desc(), "first_word", "second_word"]
+    ranked = pairs.orderBy(*order).select(F.concat_ws(" ", "first_word", "second_word").alias("pair"), "count", "ratio")
+    write_delimited_text(ranked, output)
+    part = lambda group: F.regexp_extract("line", _WORD_PAIR, group)
+    return scan_text_files(spark, output, with_offset=False).select(
+        part(1).alias("first_word"), part(2).alias("second_word"), part(3).cast("long").alias("count"), part(4).cast("double").alias("ratio")
+    )

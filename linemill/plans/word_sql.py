@@ -103,3 +103,17 @@ SELECT path, CAST(rank AS INTEGER) AS rank, word, score FROM (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored
 ) WHERE rank <= 10
 """
+
+PAIRS_TEN_TIMES_ABOVE_CHANCE_SQL = """
+WITH lines AS (
+  SELECT list_filter(string_split(line, ' '), lambda w: w <> '') AS w FROM (SELECT DISTINCT path, "offset", line FROM corpus_lines)
+),
+pairs AS (SELECT w[i] AS first_word, w[i + 1] AS second_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM lines)),
+counted AS (SELECT first_word, second_word, count(*) AS count FROM pairs GROUP BY 1, 2),
+compared AS (
+  SELECT *, count * CAST(sum(count) OVER () AS DOUBLE)
+         / (sum(count) OVER (PARTITION BY first_word) * CAST(sum(count) OVER (PARTITION BY second_word) AS DOUBLE)) AS ratio
+  FROM counted
+)
+SELECT first_word, second_word, count, ratio FROM compared WHERE count >= 5 AND ratio >= 10
+"""

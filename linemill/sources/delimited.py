@@ -8,12 +8,13 @@ empty fields so that every line keeps its field count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.columns import as_column
+from linemill.sources.text import scan_text_files
 
 
 def _field(col: Column | str) -> Column:
@@ -45,6 +46,16 @@ def write_delimited_text(
     out.select(delimited_line(cols, sep).alias("value")).write.mode("errorifexists").text(path)
 
 
+def read_delimited_text(spark: SparkSession, path: str, columns: Mapping[str, str], sep: str = "\t") -> DataFrame:
+    """Rows that ``write_delimited_text`` wrote, given the names and types of their columns.
+
+    For columns whose values don't contain ``sep``.
+    """
+    fields = F.split(F.col("line"), rf"\Q{sep}\E")
+    typed = [fields.getItem(k).cast(kind).alias(name) for k, (name, kind) in enumerate(columns.items())]
+    return scan_text_files(spark, path, with_offset=False).select(*typed)
+
+
 def write_routed_text(
     df: DataFrame,
     path: str,

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,30 @@ def scan_whole_files(spark: SparkSession, folder: str, keep_empty: bool = True)
     return data
 
 
+def write_whole_files(files: DataFrame, folder: str) -> None:
+    """Write every ``path, content`` row as the file ``<folder>/<path>``, bytes unchanged.
+
+    Each task writes its own files, those of a repeated task again, so a lost executor
+    leaves no gap.  A ``_SUCCESS`` file tells that all are written.  Paths must be unique
+    and stay below the folder.  Works on storage that both Hadoop and Arrow can reach.
+    """
+    spark = files.sparkSession
+    root = fs.qualified(spark, folder)
+
+    def write_rows(rows: Iterable[Row]) -> None:
+        store, base = FileSystem.from_uri(root)
+        for row in rows:
+            if ".." in row.path.split("/"):
+                raise ValueError(f"path leaves the output folder: {row.path}")
+            target = f"{base.rstrip('/')}/{row.path}"
+            store.create_dir(target.rpartition("/")[0])
+            with store.open_output_stream(target, compression=None) as out:
+                out.write(bytes(row.content))
+
+    files.select("path", "content").foreachPartition(write_rows)
+    fs.write_marker(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
 def file_digests(df: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
     """``path``, ``length`` and lower-case hex ``sha256`` of each file's content."""
     return df.select(

@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, URL-encoded, in the spelling that other libraries share."""
+    fs, p = _path(spark, path)
+    uri = str(fs.makeQualified(p).toUri().toString())
+    return uri.replace("s3a://", "s3://", 1) if uri.startswith("s3a://") else uri
+
+
 def folder_path(spark: SparkSession, path: str, encoded: bool) -> str:
     """The path part of a folder's qualified URI, with a trailing slash.
 

@@ -80,6 +80,8 @@ HOURLY_SCHEMA = T.StructType(
     ]
 )
 
+ALERTS_SCHEMA = T.StructType([T.StructField("phone", T.StringType()), T.StructField("used_flow", T.LongType())])
+
 TOP_PHONES_SCHEMA = T.StructType(
     [T.StructField("position", T.LongType()), *TOTALS_SCHEMA.fields]
 )
@@ -290,6 +292,27 @@ def start_top_phones(spark: SparkSession, opts: StreamOptions, top_table: str, n
     return _start(totals.writeStream.outputMode("update").foreachBatch(merge_top), opts, "top")
 
 
+def start_quota_alerts(spark: SparkSession, opts: StreamOptions, alerts_table: str, quota: int) -> StreamingQuery:
+    """Append one alert to ``alerts_table`` for each phone whose traffic exceeds ``quota`` bytes.
+
+    It is raised in the micro-batch in which the phone passes its quota, with the traffic
+    counted until then, and never changes.  Totals live in the state store; of the phones
+    that a batch changed, those above the quota are compared with the alerts raised before.
+    """
+    totals = _phone_totals(_valid_records(spark, opts)).select("phone", F.col("total_flow").alias("used_flow"))
+
+    def alert(changed: DataFrame, batch_id: int) -> None:
+        raised = read_quota_alerts(changed.sparkSession, alerts_table)
+        new = changed.filter(F.col("used_flow") > quota).join(raised, "phone", "left_anti")
+        tables.write_batch(new, alerts_table, batch_id, ["phone"])
+
+    return _start(totals.writeStream.outputMode("update").foreachBatch(alert), opts, "quota_alerts")
+
+
+def read_quota_alerts(spark: SparkSession, alerts_table: str) -> DataFrame:
+    return tables.read_latest(spark, alerts_table, ["phone"], ALERTS_SCHEMA)
+
+
 def read_phone_totals(spark: SparkSession, totals_table: str) -> DataFrame:
     return tables.read_latest(spark, totals_table, ["phone"], TOTALS_SCHEMA)
 

@@ -54,6 +54,8 @@ CASES = [
     (file_jobs.small_file_duplicates, file_sql.DUPLICATE_FILE_GROUPS_SQL),
     (traffic_jobs.flow_usage_change, traffic_sql.USAGE_NOW_AND_BEFORE_SQL),
     (order_jobs.products_bought_together_job, order_sql.PRODUCTS_SHARING_FIVE_ORDERS_SQL),
+    (traffic_jobs.flow_site_report_job, traffic_sql.TRAFFIC_PER_SITE_SQL),
+    (order_jobs.product_abc_report_job, order_sql.PRODUCTS_BY_REVENUE_CLASS_SQL),
     (traffic_jobs.flow_status_totals, traffic_sql.STATUS_ROUTE_TOTALS_SQL),
     (traffic_jobs.flow_late_files, traffic_sql.LATE_FILES_SQL),
     (word_jobs.corpus_duplicate_files, word_sql.DUPLICATE_TEXT_FILES_SQL),

@@ -28,7 +28,8 @@ def _rec(spark, fn, line):
 )
 def test_valid_traffic_lines(spark, line, phone, up, down, status):
     r = _rec(spark, traffic_log_record, line)
-    assert r == {"valid": True, "phone": phone, "up_flow": up, "down_flow": down, "status": status}
+    host = line.split("\t")[3]
+    assert r == {"valid": True, "phone": phone, "host": host, "up_flow": up, "down_flow": down, "status": status}
 
 
 @pytest.mark.parametrize(
