@@ -1,5 +1,5 @@
 """Friendship graph operators: shared friends, friend lists, recommendations,
-connected groups, distances, degrees and influence.
+connected groups, distances, degrees, influence and communities.
 
 Shared friends come from a self-join of the edges on the friend.  Each
 (pair, friend) row the join emits is one entry of the output's friend lists, so
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from linemill.operators.ordering import number_rows
 from linemill.operators.skew import join_totals
-from linemill.session import checkpointed
+from linemill.session import checkpointed, work_path
+from linemill.sources import fs
 
 # Largest number of hot-friend rows shipped to every task as a broadcast table;
 # beyond it the degree table is joined with a shuffle instead.
@@ -336,6 +337,75 @@ def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         scores = scores.select("id", combined.alias("s0"))
 
 
+def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+    """``person, community``: groups of people with many links among themselves and few to others.
+
+    Groups are found by their modularity, the share of links inside them less the share
+    expected by chance (Louvain method): people move to the neighbouring group that
+    raises it most, then groups become the members of the next, smaller graph, until a
+    level gains less than ``min_gain``.  Links go both ways and count once.  People
+    without links are groups of their own.
+    """
+    links = checkpointed(undirected_links(edges).withColumn("weight", F.lit(1).cast("long")))
+    people = all_ids(edges).filter("id is not null").select(F.col("id").alias("person"), F.col("id").alias("community"))
+    total = links.agg(F.sum("weight")).first()[0]
+    reached = -1.0
+    while total:
+        rounds = work_path(edges.sparkSession, "communities")
+        placed, quality = _moved_to_groups(links, total, rounds)
+        if quality < reached + min_gain:
+            fs.remove(edges.sparkSession, rounds)
+            break
+        reached = quality
+        joined = people.join(placed.withColumnRenamed("node", "community"), "community", "left")
+        people = checkpointed(joined.select("person", F.coalesce("group", "community").alias("community")))
+        ends = [placed.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")) for end in ("src", "dst")]
+        grouped = links.join(ends[0], "src").join(ends[1], "dst").groupBy("src_group", "dst_group").agg(F.sum("weight").alias("weight"))
+        links = checkpointed(grouped.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"), "weight"))
+        fs.remove(edges.sparkSession, rounds)
+    return people
+
+
+def _moved_to_groups(links: DataFrame, total: int, folder: str, min_gain: float = 0.01) -> tuple[DataFrame, float]:
+    """``node, group`` after moves that raise the modularity, and the modularity reached.
+
+    A random half of all nodes moves in each round, as neighbours that move at the same
+    time would keep changing places.  Rounds end when two of them gain less than ``min_gain``.
+    Each is written below ``folder``: a checkpoint would keep the size that Spark expects of
+    its joins, which multiplies from round to round until planning takes longer than the work.
+    """
+    inside = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
+    nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"), inside.alias("inside"))
+    placed = checkpointed(nodes.withColumn("group", F.col("node")))
+    between = links.filter("src != dst")
+    best, qualities = placed, []
+    while True:
+        sizes = placed.groupBy(F.col("group").alias("choice")).agg(F.sum("degree").alias("size"))
+        near = between.join(placed.select(F.col("node").alias("dst"), F.col("group").alias("choice")), "dst")
+        own = placed.select("node", F.col("group").alias("choice"), F.lit(0).cast("long").alias("weight"))
+        choices = near.select(F.col("src").alias("node"), "choice", "weight").unionByName(own)
+        choices = choices.groupBy("node", "choice").agg(F.sum("weight").alias("weight")).join(sizes, "choice").join(placed, "node")
+        stays = F.col("choice") == F.col("group")
+        others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
+        gain = F.col("weight") - F.col("degree") * (others / F.lit(float(total)))
+        ranked = choices.groupBy("node", "degree", "inside", "group").agg(
+            F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "choice"))["choice"].alias("choice"),
+            F.max(F.when(stays, F.col("weight"))).alias("kept"),
+            F.max(F.when(stays, F.col("size"))).alias("size"),
+        )
+        ranked.write.parquet(f"{folder}/{len(qualities)}")
+        ranked = links.sparkSession.read.parquet(f"{folder}/{len(qualities)}")
+        by_chance = F.col("degree") / F.lit(float(total)) * (F.col("size") / F.lit(float(total)))
+        quality = ranked.agg(F.sum(F.col("kept") + F.col("inside")) / total - F.sum(by_chance)).first()[0]
+        if not qualities or quality > max(qualities):
+            best = placed
+        qualities.append(quality)
+        if len(qualities) > 2 and quality < qualities[-3] + min_gain:
+            return best.select("node", "group"), max(qualities)
+        moves = F.pmod(F.xxhash64("node", F.lit(len(qualities))), F.lit(2)) == 0
+        placed = ranked.select("node", "degree", "inside", F.when(moves, F.col("choice")).otherwise(F.col("group")).alias("group"))
+
+
 def mutual_pairs(edges: DataFrame) -> DataFrame:
     """``person_a, person_b``: pairs of different people who list each other."""
     # Distinct edges give an unordered pair at most two rows, one per direction.

@@ -61,6 +61,11 @@ def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.influence(_edges(spark, tables_dir))
 
 
+def friend_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of friends: each id with the community it has most of its links in."""
+    return graph.communities(_edges(spark, tables_dir))
+
+
 def mutual_friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of people who list each other."""
     return graph.mutual_pairs(_edges(spark, tables_dir))

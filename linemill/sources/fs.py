@@ -53,6 +53,12 @@ def list_children(spark: SparkSession, path: str, directories: bool | None = Non
     return sorted(names)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate results, for callers that made it themselves."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for a commit marker (fails if it exists)."""
     fs, p = _path(spark, path)

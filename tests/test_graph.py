@@ -140,3 +140,63 @@ def test_influence_solves_its_equations(spark, small_tables, odd_tables):
 def test_people_without_friends_have_a_degree(spark):
     edges = spark.createDataFrame([("a", None), ("b", "b"), ("b", None), ("b", "c"), ("b", "c")], "person string, friend string")
     assert sorted(tuple(r) for r in graph.degrees(edges).collect()) == [("a", 0, 0), ("b", 2, 1), ("c", 0, 1)]
+
+
+def _modularity(links, group):
+    """Of a grouping, given each link once."""
+    inside, ends = defaultdict(int), defaultdict(int)
+    for a, b in links:
+        ends[group[a]] += 1
+        ends[group[b]] += 1
+        inside[group[a]] += group[a] == group[b]
+    return sum(inside[g] / len(links) - (ends[g] / (2 * len(links))) ** 2 for g in ends)
+
+
+def _louvain(links):
+    """The plain method, one person after another."""
+    weights = defaultdict(lambda: defaultdict(int))
+    for a, b in links:
+        weights[a][b] += 1
+        weights[b][a] += 1
+    member = {a: a for a in weights}
+    while True:
+        degree = {a: sum(near.values()) for a, near in weights.items()}
+        total, group, size, moved = sum(degree.values()), {a: a for a in weights}, dict(degree), True
+        merged = False
+        while moved:
+            moved = False
+            for a in sorted(weights):
+                near = defaultdict(int, {group[a]: 0})
+                for b, w in weights[a].items():
+                    near[group[b]] += w * (a != b)
+                size[group[a]] -= degree[a]
+                gain = {g: w - degree[a] * size[g] / total for g, w in near.items()}
+                best = max(sorted(gain), key=gain.get)
+                if gain[best] > gain[group[a]] + 1e-9:
+                    group[a], moved, merged = best, True, True
+                size[group[a]] += degree[a]
+        if not merged:
+            return member
+        member = {a: group[g] for a, g in member.items()}
+        smaller = defaultdict(lambda: defaultdict(int))
+        for a, near in weights.items():
+            for b, w in near.items():
+                smaller[group[a]][group[b]] += w
+        weights = smaller
+
+
+def test_communities_are_as_good_as_those_of_the_plain_method(spark, small_tables, odd_tables):
+    cliques = [(f"{c}{i}", f"{c}{j}") for c in "abcdef" for i in range(6) for j in range(i)]
+    ring = cliques + [(f"{c}0", f"{d}1") for c, d in zip("abcdef", "bcdefa")] + [("alone", None), ("self", "self"), ("a0", "a1")]
+    frames = [spark.read.parquet(os.path.join(t, "friend_edges.parquet")) for t in (small_tables, odd_tables)]
+    for df in (spark.createDataFrame(ring, "person string, friend string"), *frames):
+        rows = [tuple(r) for r in df.collect()]
+        links = sorted({(min(r), max(r)) for r in rows if None not in r and r[0] != r[1]})
+        found = [tuple(r) for r in graph.communities(df).collect()]
+        group = dict(found)
+        assert len(found) == len(group) and group.keys() == {i for r in rows for i in r if i is not None}
+        assert _modularity(links, group) > _modularity(links, _louvain(links)) - 0.05
+        linked = {i for link in links for i in link}
+        alone = [g for i, g in group.items() if i not in linked]
+        assert len(set(alone)) == len(alone) and not set(alone) & {group[i] for i in linked}
+    assert graph.communities(frames[0].filter("false")).isEmpty()
