@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators.ordering import number_rows
 from linemill.operators.skew import join_totals
+from linemill.operators.words import concat_per_key
 from linemill.session import checkpointed, work_path
 from linemill.sources import fs
 
@@ -78,7 +79,7 @@ def common_friends(edges: DataFrame, sep: str = " ") -> DataFrame:
     Pairs sharing nobody are absent; the two need not list each other.
     """
     rows = shared_friend_rows(clean_edges(edges))
-    return rows.groupBy("person_a", "person_b").agg(F.array_join(F.sort_array(F.collect_list("friend")), sep).alias("friends"))
+    return concat_per_key(rows, ["person_a", "person_b"], "friend", sep).withColumnRenamed("values", "friends")
 
 
 def friend_lists(edges: DataFrame, sep: str = " ") -> DataFrame:
@@ -96,81 +97,99 @@ def recommendations(edges: DataFrame, k: int = 5, hot_threshold: int = 2048) ->
     """``person, rank, candidate, shared``: up to k people a person does not list,
     ranked by the number of friends both list, then by id.
 
-    Pairs are enumerated only through friends listed by at most
-    ``hot_threshold`` people.  Friends listed by more ("hot" friends) would make
-    that enumeration quadratic, so they are handled without pairing: people
-    are grouped by the exact set of hot friends they list (their signature),
-    every member of a group shares the same number of hot friends with a given
-    person, and so only the k smallest ids of a group that are still free for
-    that person can rank.  The result is exact.
+    Pairs are enumerated only through friends listed by at most ``hot_threshold``
+    people.  Friends listed by more ("hot" friends) would make that quadratic, so
+    people are grouped by the hot friends they list, and each person looks at the
+    groups most like theirs first (see ``_from_hot_friends``).  The result is exact.
     """
     clean = checkpointed(clean_edges(edges))
     degree = clean.groupBy("friend").agg(F.count(F.lit(1)).alias("d"))
-    hot_friends = checkpointed(degree.filter(F.col("d") > hot_threshold).select("friend", F.lit(True).alias("hot")))
+    hot_friends = checkpointed(degree.filter(F.col("d") > hot_threshold))
     hot_count = hot_friends.count()
     listed = clean.select("person", F.col("friend").alias("candidate"))
     if hot_count == 0:
         return _rank_candidates(_shared_counts(clean, hot_threshold).join(listed, ["person", "candidate"], "left_anti"), k)
     hot_side = F.broadcast(hot_friends) if hot_count <= HOT_KEYS_BROADCAST_LIMIT else hot_friends
-    tagged = clean.join(hot_side, "friend", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
-    normal_edges = tagged.filter(~F.col("hot")).select("person", "friend")
-    hot_edges = tagged.filter("hot").select("person", "friend")
+    tagged = clean.join(hot_side, "friend", "left")
 
-    # Pairs sharing at least one ordinary friend, in both directions.
-    paired = checkpointed(_shared_counts(normal_edges, hot_threshold).withColumnRenamed("shared", "normal_shared"))
-
-    # Signatures: the sorted hot friends of every person who lists any.
-    sigs = hot_edges.groupBy("person").agg(F.sort_array(F.collect_list("friend")).alias("sig"))
-    sigs = checkpointed(sigs.withColumn("sig_key", F.to_json("sig")))
-    empty = F.array().cast("array<string>")
-    scored = (
-        paired.join(sigs.select("person", F.col("sig").alias("sig_p")), "person", "left")
-        .join(sigs.select(F.col("person").alias("candidate"), F.col("sig").alias("sig_c")), "candidate", "left")
-        .select(
-            "person",
-            "candidate",
-            (
-                F.col("normal_shared")
-                + F.size(F.array_intersect(F.coalesce("sig_p", empty), F.coalesce("sig_c", empty)))
-            ).alias("shared"),
-        )
-    )
+    # Each person's hot friends, the least listed first.
+    hot_lists = tagged.filter("d is not null").groupBy("person").agg(F.sort_array(F.collect_list(F.struct("d", "friend")))["friend"].alias("hot"))
+    hot_lists = checkpointed(hot_lists.withColumn("group", F.to_json("hot")))
 
-    # Members of each signature group numbered by id, without one task per group.
-    ranked = number_rows(sigs.select("person", "sig_key"), [F.col("person").asc()], group_by=["sig_key"], name="r")
-    group_friends = sigs.select("sig_key", "sig").distinct().select(F.explode("sig").alias("friend"), "sig_key")
-    # For each person, the groups sharing hot friends with them and how many.
-    groups_of = checkpointed(
-        hot_edges.join(group_friends, "friend").groupBy("person", "sig_key").agg(F.count(F.lit(1)).alias("hot_shared"))
-    )
-    # Members a person may not get from a group: itself, people it lists, and
-    # people already scored through ordinary friends.
-    taken = (
-        clean.select("person", F.col("friend").alias("candidate"))
-        .unionByName(paired.select("person", "candidate"))
-        .unionByName(ranked.select("person", F.col("person").alias("candidate")))
-        .distinct()
-    )
-    taken_ranks = (
-        taken.join(ranked.select(F.col("person").alias("candidate"), "sig_key", "r"), "candidate")
-        .join(groups_of.select("person", "sig_key"), ["person", "sig_key"], "left_semi")
-        .select("person", "sig_key", "r")
-    )
-    taken_counts = taken_ranks.groupBy("person", "sig_key").agg(F.count(F.lit(1)).alias("n_taken"))
-    wanted = groups_of.join(taken_counts, ["person", "sig_key"], "left").select(
-        "person",
-        "sig_key",
-        "hot_shared",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(k) + F.coalesce("n_taken", F.lit(0)))).alias("r"),
+    # Pairs sharing at least one ordinary friend, in both directions.
+    paired = checkpointed(_shared_counts(tagged.filter("d is null"), hot_threshold))
+    both = paired.join(hot_lists.select("person", F.col("hot").alias("hot_p")), "person", "left").join(
+        hot_lists.select(F.col("person").alias("candidate"), F.col("hot").alias("hot_c")), "candidate", "left"
     )
-    free = wanted.join(taken_ranks, ["person", "sig_key", "r"], "left_anti")
-    first_free = top_k_ranks(free, ["person", "sig_key"], "r", k)
-    from_groups = first_free.join(ranked.select("sig_key", "r", F.col("person").alias("candidate")), ["sig_key", "r"]).select(
-        "person", "candidate", F.col("hot_shared").alias("shared")
+    also_hot = F.coalesce(F.size(F.array_intersect("hot_p", "hot_c")), F.lit(0))
+    scored = both.select("person", "candidate", (F.col("shared") + F.when(also_hot > 0, also_hot).otherwise(0)).alias("shared"))
+    best = _rank_candidates(scored.join(listed, ["person", "candidate"], "left_anti"), k)
+    # Nobody gets themselves, people they list, or people already scored once more.
+    taken = listed.unionByName(paired.select("person", "candidate")).unionByName(
+        hot_lists.select("person", F.col("person").alias("candidate"))
     )
+    return _from_hot_friends(hot_lists, best, checkpointed(taken.distinct()), k)
+
 
-    fresh = scored.join(listed, ["person", "candidate"], "left_anti").unionByName(from_groups)
-    return _rank_candidates(fresh, k)
+def _from_hot_friends(hot_lists: DataFrame, best: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """``best`` completed with people who share hot friends only.
+
+    ``hot_lists`` holds ``person, hot, group``: a person's hot friends and a name for that list.
+    All members of a group share the same number of hot friends with a person, so only the k
+    smallest free ids of a group can rank.
+
+    The search is best-first.  A person starts with groups that share all their hot friends and
+    halves that bound in each round, down to two.  It ends once k candidates reach the bound,
+    as every group not yet seen stays below it.  Two lists with ``bound`` entries in common
+    also share one outside the last ``bound - 1`` of either, so the most listed friends
+    are seldom compared.  Who is left over takes the smallest free ids of each hot friend:
+    all who share more are known by then.
+    """
+    members = number_rows(hot_lists.select(F.col("person").alias("candidate"), "group"), ["candidate"], ["group"], "r")
+    groups = checkpointed(hot_lists.select("group", "hot", F.size("hot").alias("n")).distinct())
+    others = groups.select(F.col("group").alias("other"), F.col("hot").alias("other_hot"), F.col("n").alias("other_n"))
+    others = others.select("*", F.posexplode("other_hot").alias("other_at", "friend"))
+    longest = groups.agg(F.max("n")).first()[0] or 0
+    waiting = checkpointed(hot_lists.select("person", "group", F.size("hot").alias("n")))
+    best = checkpointed(best)
+    parts = 1
+    while longest >= 2 and not waiting.isEmpty():
+        bound = lambda parts: F.greatest(F.lit(2), F.ceil(F.col("n") / parts)).cast("int")
+        before = F.col("n") + 1 if parts == 1 else bound(parts // 2)
+        asking = groups.join(waiting.select("group").distinct(), "group", "left_semi")
+        asking = asking.select("group", "hot", "n", bound(parts).alias("bound"), before.alias("before"), F.posexplode("hot").alias("at", "friend"))
+        near = asking.filter("at + bound <= n").join(others, "friend").filter("other_at + bound <= other_n")
+        near = near.withColumn("common", F.array_intersect("hot", "other_hot")).withColumn("shared", F.size("common"))
+        # A pair of groups meets at several friends and counts at the first one.
+        near = near.filter("common[0] = friend and shared >= bound and shared < before").select("group", "other", "shared")
+        near = waiting.join(near, "group").select("person", F.col("other").alias("group"), "shared")
+        best = checkpointed(_rank_candidates(best.drop("rank").unionByName(_first_free(near, members, taken, k)), k))
+        reached = best.join(waiting.select("person", bound(parts).alias("bound")), "person").filter("shared >= bound")
+        done = reached.groupBy("person").count().filter(F.col("count") >= k)
+        waiting = checkpointed(waiting.join(done, "person", "left_anti"))
+        if parts * 2 >= longest:
+            break
+        parts *= 2
+    listers = hot_lists.select(F.col("person").alias("candidate"), F.explode("hot").alias("group"))
+    numbered = number_rows(listers, ["candidate"], ["group"], "r")
+    one_shared = hot_lists.join(waiting, "person", "left_semi").select("person", F.explode("hot").alias("group"), F.lit(1).alias("shared"))
+    known = taken.unionByName(best.select("person", "candidate")).distinct()
+    return _rank_candidates(best.drop("rank").unionByName(_first_free(one_shared, numbered, known, k)), k)
+
+
+def _first_free(near: DataFrame, members: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """``person, candidate, shared``: the k smallest members of each ``person, group`` in ``near`` not taken by the person.
+
+    ``members`` numbers the ``candidate`` ids of each group from 1 (``r``).  At most k more numbers
+    than the person has taken are looked at, however large the group is.
+    """
+    near = checkpointed(near)
+    used = taken.join(members, "candidate").join(near, ["person", "group"], "left_semi").select("person", "group", "r")
+    counts = used.groupBy("person", "group").agg(F.count(F.lit(1)).alias("n_used"))
+    numbers = F.sequence(F.lit(1).cast("long"), F.lit(k) + F.coalesce("n_used", F.lit(0)))
+    wanted = near.join(counts, ["person", "group"], "left").select("person", "group", "shared", F.explode(numbers).alias("r"))
+    free = top_k_ranks(wanted.join(used, ["person", "group", "r"], "left_anti"), ["person", "group"], "r", k)
+    return free.join(members, ["group", "r"]).select("person", "candidate", "shared")
 
 
 def _shared_counts(edges: DataFrame, block_size: int) -> DataFrame:

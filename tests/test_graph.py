@@ -107,6 +107,20 @@ def test_recommendations_with_hot_friends_match_brute_force(spark):
         assert {p: sorted(v) for p, v in got.items()} == want, threshold
 
 
+def test_recommendations_with_many_hot_friends_in_varied_lists_match_brute_force(spark):
+    rnd = random.Random(4)
+    people, hubs = [f"p{i:03d}" for i in range(150)], [f"hub{i:03d}" for i in range(200)]
+    edges = [(p, h) for i, p in enumerate(people) for h in rnd.sample(hubs, (1, 2, 9, 40)[i % 4])]
+    # Some who list the same, one hub that nearly all list, and few ordinary friends.
+    edges += [(f"same{i}", h) for i in range(12) for h in hubs[:7]] + [(p, "everyone") for p in people[5:]]
+    edges += [(rnd.choice(people), rnd.choice(people)) for _ in range(40)]
+    df = spark.createDataFrame(edges, "person string, friend string")
+    got = defaultdict(list)
+    for r in graph.recommendations(df, hot_threshold=2).collect():
+        got[r["person"]].append((r["rank"], r["candidate"], r["shared"]))
+    assert {p: sorted(v) for p, v in got.items()} == _brute_recommendations(edges)
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(f"p{i:03}", f"p{i + 1:03}") for i in range(60)], "person string, friend string")
     assert {r["component"] for r in graph.connected_components(edges).collect()} == {"p000"}
