@@ -15,30 +15,40 @@ from pyspark.sql import functions as F
 
 _BLANK = r"[\x20\x09-\x0D]"
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish, Swedish and Turkish.
 STOP_WORDS = (
     "the of and to in is that it for was on with as be at by this from or an "
     "le la les de des du et en un une que qui dans pour par est sur pas au avec "
     "der die das und den von zu mit sich des auf für ist im dem nicht ein eine als auch "
-    "el los las y del se por con una su para al lo como más no es"
+    "el los las y del se por con una su para al lo como más no es "
+    "il di che è gli della non per sono "
+    "o os da do em não um uma com "
+    "het een van dat niet zijn voor met "
+    "i w na z się nie jest do że "
+    "och att det som på är av för inte "
+    "ve bir bu da için ile çok"
 ).split()
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document fails when ``measure`` per ``per`` lies outside ``least`` to ``most``."""
+    """A document fails when ``measure`` per ``per`` lies outside ``least`` to ``most``.
+
+    ``where`` is a condition on the measures; documents that don't meet it aren't judged by the rule.
+    """
 
     name: str
     measure: str
     per: str
     least: float | None = None
     most: float | None = None
+    where: str = "true"
 
     def failed(self) -> Column:
         ratio = F.col(self.measure) / F.greatest(F.col(self.per), F.lit(1))
         low = ratio < self.least if self.least is not None else F.lit(False)
         high = ratio > self.most if self.most is not None else F.lit(False)
-        return low | high
+        return F.expr(self.where) & (low | high)
 
 
 #: Rules that every document has to pass, whatever else it is judged by.
@@ -51,7 +61,8 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", most=0.1),
     Rule("exclamations", "n_exclamations", "n_words", most=0.2),
     Rule("capitals", "n_capitals", "word_chars", most=0.4),
-    Rule("stop words", "n_stop_words", "n_words", least=0.02),
+    # The lists hold words in Latin letters only, so they say nothing about other scripts.
+    Rule("stop words", "n_stop_words", "n_words", least=0.02, where="2 * n_other_letters <= word_chars"),
     Rule("repeated lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
@@ -92,11 +103,10 @@ def measures(documents: DataFrame) -> DataFrame:
 
     Words lie between white space; a null text is empty.
     """
-    stop_words = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
     of_words = lambda w: F.struct(
         F.size(w).alias("n_words"),
         F.char_length(F.array_join(w, "")).alias("word_chars"),
-        F.size(F.filter(w, lambda x: F.array_contains(stop_words, F.lower(x)))).alias("n_stop_words"),
+        F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
         _repeated_words(w).alias("n_repeat_words"),
     )
     of_lines = lambda lines: F.struct(
@@ -112,10 +122,11 @@ def measures(documents: DataFrame) -> DataFrame:
         _count_of(r"[#*$%&|<>]").alias("n_symbols"),
         _count_of(r"!").alias("n_exclamations"),
         _count_of(r"\p{Lu}").alias("n_capitals"),
+        _count_of(r"[\p{L}&&[^\x00-\u024F\u1E00-\u1EFF]]").alias("n_other_letters"),
     )
     counts = {name: F.col(f"w.{name}") for name in ("n_words", "word_chars", "n_stop_words", "n_repeat_words")}
     counts |= {name: F.col(f"l.{name}") for name in ("n_lines", "n_dup_lines")}
-    counts |= {name: F.col(name) for name in ("n_symbols", "n_exclamations", "n_capitals")}
+    counts |= {name: F.col(name) for name in ("n_symbols", "n_exclamations", "n_capitals", "n_other_letters")}
     return measured.select("doc_id", *[c.cast("bigint").alias(name) for name, c in counts.items()])
 
 
@@ -124,7 +135,8 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, base: Sequence[Ru
 
     One row is returned for each row of ``documents``, null ids included; other
     columns are ignored.  A null or empty text has no words and fails the base
-    rules.
+    rules.  Texts mostly in Latin letters need function words of a language listed in
+    ``STOP_WORDS``; texts in other scripts don't.
     """
     measured = measures(documents).withColumn("one", F.lit(1))
     names = lambda table: F.array_compact(F.array(*[F.when(r.failed(), F.lit(r.name)) for r in table]))

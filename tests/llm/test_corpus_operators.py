@@ -103,9 +103,25 @@ def test_neighbours_do_not_depend_on_partitions(spark):
     assert found == {(d, d + 1) for d in range(99)}
 
 
-def test_measures_of_wording(documents):
-    got = by_id(quality_rules.judge(documents), "n_repeat_words", "n_words")
-    assert got == {d: (brute.repeated_wording(t), len(brute.WORD.findall(t or ""))) for d, t in pairs(documents)}
+def test_measures_and_base_rules(documents):
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    got = by_id(quality_rules.judge(documents), *measures)
+    want = {}
+    for doc, text in pairs(documents):
+        words, repeated = brute.WORD.findall(text or ""), brute.repeated_wording(text)
+        lines = [line for line in (text or "").split("\n") if brute.WORD.search(line)]
+        symbols = sum(c in "#*$%&|<>" for c in text or "")
+        failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+        want[doc] = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed)
+    assert got == want
+
+
+def test_function_words_are_asked_of_latin_texts_only(spark):
+    # Made up: sixty different words each, without function words but for the last text.
+    russian = " ".join(f"слово{chr(0x430 + i % 30)}{chr(0x430 + i // 30)}" for i in range(60))
+    salad = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    docs = spark.createDataFrame([(1, russian), (2, salad), (3, salad + " nie jest")], "doc_id bigint, text string")
+    assert by_id(quality_rules.judge(docs), "failed") == {1: ([],), 2: (["stop words"],), 3: ([],)}
 
 
 def test_mix_meets_its_targets(documents):
