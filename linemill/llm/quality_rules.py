@@ -103,10 +103,13 @@ def measures(documents: DataFrame) -> DataFrame:
 
     Words lie between white space; a null text is empty.
     """
+    stop_words = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
+    # Long words are ruled out by their length, which saves looking them up.
+    is_stop_word = lambda x: (F.char_length(x) <= max(map(len, STOP_WORDS))) & F.array_contains(stop_words, F.lower(x))
     of_words = lambda w: F.struct(
         F.size(w).alias("n_words"),
         F.char_length(F.array_join(w, "")).alias("word_chars"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.size(F.filter(w, is_stop_word)).alias("n_stop_words"),
         _repeated_words(w).alias("n_repeat_words"),
     )
     of_lines = lambda lines: F.struct(
