@@ -1,9 +1,10 @@
 """Whole-file input and SequenceFile output for collections of small files.
 
 ``scan_whole_files`` reads every file as one row with its raw bytes.  Spark's
-``binaryFile`` source reads the contents in parallel on the executors but never
-plans a split for an empty file, so empty files are added from the file
-listing Spark already holds for the scan.
+``binaryFile`` source keeps the names of all files on the driver and plans no
+split for an empty one.  So tasks list the folders, level by level, and read the
+files through Arrow's file systems; the driver only learns how many there are.
+Storage and patterns that Arrow can't open are read by ``binaryFile``.
 
 SequenceFiles have no DataFrame reader or writer; the records cross into
 Python workers only at this edge, in path order and range partitioned so that
@@ -12,27 +13,64 @@ several output files together keep the order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linemill.functions.columns import byte_length, sha256_hex
+from linemill.session import checkpointed
 from linemill.sources import fs
 from linemill.sources.text import below_folder, decode_uri_path
 
 TEXT_WRITABLE = "org.apache.hadoop.io.Text"
 BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
 
-def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Paths (relative to ``folder``) of all files Spark lists for a scan of it."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
-    files = spark.createDataFrame([(p,) for p in listing], "uri string")
-    rel = below_folder(F.col("uri"), fs.folder_path(spark, folder, encoded=True))
-    return files.select(decode_uri_path(rel).alias("path"))
+# Content that one task reads, about, and what opening a file costs, in bytes read meanwhile.
+_TASK_BYTES = 128 << 20
+_OPEN_BYTES = 64 << 10
+
+_ENTRIES = "path string, folder boolean, length long"
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip files and folders of that name."""
+    marked = name.startswith("_") and "=" not in name and not name.startswith(("_metadata", "_common_metadata"))
+    return marked or name.startswith(".") or name.endswith("._COPYING_")
+
+
+def _listed_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path, length`` of all files below the folder ``root`` (a URI), each folder listed by one task."""
+
+    def entries(folders: Iterable[Row]) -> Iterator[tuple[str, bool, int | None]]:
+        store, base = FileSystem.from_uri(root)
+        for folder in folders:
+            for entry in store.get_file_info(FileSelector(f"{base.rstrip('/')}/{folder.path}")):
+                if entry.type in (FileType.File, FileType.Directory) and not _is_hidden(entry.base_name):
+                    is_folder = entry.type == FileType.Directory
+                    yield f"{folder.path}{entry.base_name}{'/' if is_folder else ''}", is_folder, entry.size
+
+    tasks = spark.sparkContext.defaultParallelism
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        level = checkpointed(spark.createDataFrame(folders.repartition(tasks).rdd.mapPartitions(entries), _ENTRIES))
+        levels.append(level.filter("not folder").select("path", "length"))
+        folders = level.filter("folder").select("path")
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _arrow_reads(root: str) -> bool:
+    """Whether Arrow can open ``root`` and finds a folder there."""
+    try:
+        store, base = FileSystem.from_uri(root)
+        return store.get_file_info(base).type == FileType.Directory
+    except (OSError, ValueError, NotImplementedError):
+        return False
 
 
 def scan_whole_files(spark: SparkSession, folder: str, keep_empty: bool = True) -> DataFrame:
@@ -42,15 +80,33 @@ def scan_whole_files(spark: SparkSession, folder: str, keep_empty: bool = True)
     Names starting with ``_`` or ``.`` are skipped, as every Hadoop-style reader
     does.  Empty files are kept unless ``keep_empty`` is false.
     """
-    data = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(below_folder(F.col("path"), fs.folder_path(spark, folder, encoded=False)).alias("path"), "content")
-    )
+    root = fs.qualified(spark, folder)
+    if not _arrow_reads(root):
+        return _scan_by_spark(spark, folder, keep_empty)
+    files = _listed_files(spark, root)
+    if not keep_empty:
+        files = files.filter("length > 0")
+    cost = files.agg(F.sum(F.col("length") + _OPEN_BYTES)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
+
+    def contents(rows: Iterable[Row]) -> Iterator[tuple[str, bytes]]:
+        store, base = FileSystem.from_uri(root)
+        for row in rows:
+            with store.open_input_stream(f"{base.rstrip('/')}/{row.path}", compression=None) as file:
+                yield row.path, file.read()
+
+    return spark.createDataFrame(files.repartition(tasks).rdd.mapPartitions(contents), "path string, content binary")
+
+
+def _scan_by_spark(spark: SparkSession, folder: str, keep_empty: bool) -> DataFrame:
+    """``scan_whole_files`` by Spark's own reader, which lists all files on the driver."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    data = files.select(below_folder(F.col("path"), fs.folder_path(spark, folder, encoded=False)).alias("path"), "content")
     if keep_empty:
         # Only the names travel: the anti-join leaves the files without content.
-        empty = _listed_files(spark, folder).join(data.select("path"), "path", "left_anti")
+        listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "uri string")
+        names = listed.select(decode_uri_path(below_folder(F.col("uri"), fs.folder_path(spark, folder, encoded=True))).alias("path"))
+        empty = names.join(data.select("path"), "path", "left_anti")
         data = data.unionByName(empty.select("path", F.lit(b"").cast("binary").alias("content")))
     return data
 

@@ -41,6 +41,21 @@ def test_whole_file_scan_keeps_empty_files_and_names(spark, scratch):
     assert got == _expected_digests()
 
 
+def test_whole_file_scan_keeps_no_list_of_files(spark, scratch):
+    names = ["top", "a/b/c/deep", "a/x=1/part", "a/_kept=1", "a/_hidden/file", "a/.hidden", "50%25 off"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(scratch, "my files", name)), exist_ok=True)
+        with open(os.path.join(scratch, "my files", name), "w") as fh:
+            fh.write(name)
+    os.makedirs(os.path.join(scratch, "my files", "no files"))
+    files = scan_whole_files(spark, os.path.join(scratch, "my files"))
+    assert files.inputFiles() == []
+    visible = sorted(n for n in names if "hidden" not in n)
+    assert sorted((r.path, bytes(r.content).decode()) for r in files.collect()) == [(n, n) for n in visible]
+    some = scan_whole_files(spark, os.path.join(scratch, "my files", "a", "*"))
+    assert {bytes(r.content).decode() for r in some.collect()} >= {"a/b/c/deep", "a/x=1/part"}
+
+
 def test_sequence_file_round_trip_in_path_order(spark, scratch):
     out = os.path.join(scratch, "pack")
     write_sequence_file(_files_df(spark), out, num_files=3)
