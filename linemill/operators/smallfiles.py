@@ -25,7 +25,8 @@ from linemill.sources import fs
 from linemill.sources.files import read_sequence_file, read_sequence_files, sequence_file_parts, write_sequence_file
 
 # Content that one part file of a pack holds, about: parts are cut by path order.
-PART_BYTES = 1 << 30
+# One task reads, sorts and writes all of a part.
+PART_BYTES = 128 << 20
 
 
 def part_count(content_bytes: int, part_bytes: int = PART_BYTES) -> int:

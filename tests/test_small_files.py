@@ -114,6 +114,10 @@ def test_parts_follow_the_bytes_packed():
     assert [smallfiles.part_count(size, 100) for size in (0, 100, 101, 1000)] == [1, 1, 2, 10]
 
 
+def test_a_gigabyte_is_packed_by_several_tasks():
+    assert smallfiles.part_count(10**9) == 8
+
+
 def test_file_lines_match_python_decoding(spark):
     got = {}
     for r in smallfiles.file_lines(_files_df(spark)).collect():
