@@ -364,6 +364,9 @@ def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     raises it most, then groups become the members of the next, smaller graph, until a
     level gains less than ``min_gain``.  Links go both ways and count once.  People
     without links are groups of their own.
+
+    All joins are hinted to shuffle: a broadcast passes through the Spark driver, and
+    there would be several in each of many rounds.
     """
     links = checkpointed(undirected_links(edges).withColumn("weight", F.lit(1).cast("long")))
     people = all_ids(edges).filter("id is not null").select(F.col("id").alias("person"), F.col("id").alias("community"))
@@ -376,9 +379,9 @@ def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
             fs.remove(edges.sparkSession, rounds)
             break
         reached = quality
-        joined = people.join(placed.withColumnRenamed("node", "community"), "community", "left")
+        joined = people.join(placed.withColumnRenamed("node", "community").hint("merge"), "community", "left")
         people = checkpointed(joined.select("person", F.coalesce("group", "community").alias("community")))
-        ends = [placed.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")) for end in ("src", "dst")]
+        ends = [placed.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")).hint("merge") for end in ("src", "dst")]
         grouped = links.join(ends[0], "src").join(ends[1], "dst").groupBy("src_group", "dst_group").agg(F.sum("weight").alias("weight"))
         links = checkpointed(grouped.select(F.col("src_group").alias("src"), F.col("dst_group").alias("dst"), "weight"))
         fs.remove(edges.sparkSession, rounds)
@@ -400,10 +403,11 @@ def _moved_to_groups(links: DataFrame, total: int, folder: str, min_gain: float
     best, qualities = placed, []
     while True:
         sizes = placed.groupBy(F.col("group").alias("choice")).agg(F.sum("degree").alias("size"))
-        near = between.join(placed.select(F.col("node").alias("dst"), F.col("group").alias("choice")), "dst")
+        near = between.join(placed.select(F.col("node").alias("dst"), F.col("group").alias("choice")).hint("merge"), "dst")
         own = placed.select("node", F.col("group").alias("choice"), F.lit(0).cast("long").alias("weight"))
         choices = near.select(F.col("src").alias("node"), "choice", "weight").unionByName(own)
-        choices = choices.groupBy("node", "choice").agg(F.sum("weight").alias("weight")).join(sizes, "choice").join(placed, "node")
+        choices = choices.groupBy("node", "choice").agg(F.sum("weight").alias("weight"))
+        choices = choices.join(sizes.hint("merge"), "choice").join(placed.hint("merge"), "node")
         stays = F.col("choice") == F.col("group")
         others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
         gain = F.col("weight") - F.col("degree") * (others / F.lit(float(total)))

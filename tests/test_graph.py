@@ -214,3 +214,16 @@ def test_communities_are_as_good_as_those_of_the_plain_method(spark, small_table
         alone = [g for i, g in group.items() if i not in linked]
         assert len(set(alone)) == len(alone) and not set(alone) & {group[i] for i in linked}
     assert graph.communities(frames[0].filter("false")).isEmpty()
+
+
+def test_communities_broadcast_nothing(spark):
+    cliques = [(f"{c}{i}", f"{c}{j}") for c in "abc" for i in range(4) for j in range(i)]
+    edges = spark.createDataFrame(cliques + [("a0", "b1"), ("b0", "c1")], "person string, friend string")
+    most = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(most)
+    spark.conf.set(most, "1")
+    try:
+        groups = graph.communities(edges).groupBy("community").count().collect()
+    finally:
+        spark.conf.set(most, before)
+    assert [r["count"] for r in groups] == [4, 4, 4]
