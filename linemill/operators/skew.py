@@ -1,4 +1,4 @@
-"""Joins that spread the rows of very frequent keys over many tasks."""
+"""Joins that spread the rows of very frequent keys over many tasks, or leave a large side in place."""
 
 from __future__ import annotations
 
@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 MOST_FREQUENT = 100_000
 
 
+def broadcast_if_few(rows: DataFrame, most: int = MOST_FREQUENT) -> DataFrame:
+    """``rows``, sent to every task of a join unless there are more than ``most``, so that the other side isn't shuffled.
+
+    They are counted first and read again for the join.
+    """
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, size: str) -> DataFrame:
     """``rows`` with the columns of ``totals``, which holds each ``key`` once and in ``size`` the number of its rows.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.text import key_before_space, space_tokens, value_after_space
 from linemill.operators.ordering import top_k_per_group
-from linemill.operators.skew import join_totals
+from linemill.operators.skew import broadcast_if_few, join_totals
 from linemill.session import checkpointed
 
 
@@ -198,6 +198,8 @@ def duplicate_files(lines: DataFrame, doc_col: str = "path", within: Column | No
         F.sum(F.octet_length("line") + 1).cast("long").alias("bytes"),
         F.bit_xor(F.xxhash64("offset", "line")).alias("digest"),
     ).withColumn("scope", F.xxhash64(F.lit(0) if within is None else within))
+    # One small row per file, joined to itself below: without this, both sides would read all lines.
+    prints = checkpointed(prints)
     fingerprint = ["lines", "bytes", "digest", "scope"]
     originals = prints.groupBy(*fingerprint).agg(
         F.min(doc_col).alias("original"), F.count(F.lit(1)).alias("_n")
@@ -216,7 +218,7 @@ def duplicate_files(lines: DataFrame, doc_col: str = "path", within: Column | No
         .distinct()
     )
     # Lines of the candidates and their originals only, read once.
-    relevant = checkpointed(keyed.join(involved, doc_col))
+    relevant = checkpointed(keyed.join(broadcast_if_few(involved), doc_col))
     member_lines = relevant.join(candidates.select(doc_col, "original"), doc_col)
     original_lines = relevant.withColumnRenamed(doc_col, "original")
     matched = member_lines.join(original_lines, ["original", "offset", "line"]).groupBy(doc_col).agg(

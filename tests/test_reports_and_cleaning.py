@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from linemill.operators import orders, smallfiles, words
 from linemill.operators.ordering import add_total_before, number_rows
+from linemill.operators.skew import broadcast_if_few
 from linemill.plans import file_jobs, order_jobs, traffic_jobs, word_jobs, word_sql
+from linemill.sources import text as text_source
 from linemill.streaming import flows
 
 from oracle import assert_same_rows
@@ -109,6 +111,28 @@ def test_compaction_keeps_lines_in_order_and_second_deliveries_out(spark, scratc
         traffic_jobs.flow_log_compact_job(spark, folder, output)
 
 
+def test_compaction_reads_the_landed_lines_once(spark, scratch, monkeypatch):
+    folder, lines = os.path.join(scratch, "landing"), b"".join(b"line %d\n" % k for k in range(100))
+    _write(folder, {f"dt=2026-11-02/hr=05/{name}.log": lines for name in "abc"})
+    read, plain = spark.sparkContext.accumulator(0), text_source._add_position
+
+    def counted(batches):
+        for batch in plain(batches):
+            read.add(sum("/landing/" in uri for uri in batch.column("file_uri").to_pylist()))
+            yield batch
+
+    monkeypatch.setattr(text_source, "_add_position", counted)
+    assert traffic_jobs.flow_log_compact_job(spark, folder).count() == 100
+    assert read.value == 300
+
+
+@pytest.mark.parametrize("most", [2, 3])
+def test_only_few_rows_are_sent_to_every_task(spark, most):
+    few = broadcast_if_few(spark.createDataFrame([(1,), (None,), (7,)], "id bigint"), most)
+    assert ("broadcast" in few._jdf.queryExecution().logical().toString()) == (most == 3)
+    assert [row.id for row in spark.range(3).join(few, "id", "left_anti").orderBy("id").collect()] == [0, 2]
+
+
 def test_totals_before_a_position_across_slices(spark):
     numbered = number_rows(spark.range(50).select("id", (F.col("id") * 3 % 7).alias("v")), ["id"])
     rows = add_total_before(numbered, "v", "before", slice_rows=8).collect()
