flow_totals_merge: leave the text of valid lines out of shuffles

Symptom: merging loads of log lines into the totals table shuffled far more than the table it read.
Evidence: 290,000 lines in three merges moved 54 MB. Every line went through two shuffles, to drop copies and to look it up among those merged before, and took its whole text along, though only the quarantine of invalid lines needs it.
Fix: the text is kept only for invalid lines as soon as a line is parsed. Copies of a line are identical, so nothing else changes.
Effect: at 1 GB of input CPU 1003 -> 925 s, shuffle 6.06 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.43 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 5004 -> 4112 s, shuffle 38.43 -> 21.81 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 9.25 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 1100 -> 969 s, shuffle 6.06 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.43 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -76,7 +76,9 @@ def merge_load(spark: SparkSession, table: str, load: DataFrame, buckets: int =
     """
     table = table.rstrip("/")
     versions = _versions(spark, table)
-    parsed = traffic.parse_traffic_log(load).withColumn("day", _log_day())
+    # Only the quarantine needs the text of a line, so that of valid lines isn't shuffled.
+    invalid_text = F.when(~F.col("valid"), F.col("line"))
+    parsed = traffic.parse_traffic_log(load).withColumns({"day": _log_day(), "line": invalid_text})
     # Copies of a line are identical rows.
     lines = parsed.distinct()
     if versions:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from linemill.operators import totals_table
+from linemill.session import checkpointed
 
 SCHEMA = "path string, offset long, line string"
 A = "landing/flow/dt=2026-11-02/hr=01/a.log"
@@ -44,3 +45,23 @@ def test_a_small_load_rewrites_only_its_buckets(spark, scratch):
     assert len(written("v=1")) == 8 and len(written("v=2")) == 1
     got = {r["phone"]: r["total_flow"] for r in totals_table.read_totals(spark, table).collect()}
     assert got == {f"139{k:08d}": k + 1 + 10 * (k == 7) for k in range(200)}
+
+
+def test_the_text_of_valid_lines_is_not_kept(spark, scratch, monkeypatch):
+    table, kept = os.path.join(scratch, "totals"), []
+    monkeypatch.setattr(totals_table, "checkpointed", lambda df: kept.append(checkpointed(df)) or kept[-1])
+    line = "1\t136\t192.0.2.1\th\t1\t2\t200"
+    assert totals_table.merge_load(spark, table, _load(spark, [(A, 0, line), (A, 0, line), (A, 30, "bad")]))
+    assert sorted((r.offset, r.valid, r.line) for r in kept[0].collect()) == [(0, True, None), (30, False, "bad")]
+
+
+def test_lines_without_a_phone_day_or_offset_keep_their_place(spark, scratch):
+    table = os.path.join(scratch, "totals")
+    odd = [("nowhere.log", 0, "1\t\t192.0.2.1\th\t1\t2\t200"), (A, 0, None), (A, 0, None), (A, 5, ""), (A, None, "1\t136\t192.0.2.1\th\t1\t2\t200")]
+    assert totals_table.merge_load(spark, table, _load(spark, odd + odd))
+    # A line without an offset can't be told from a new one.
+    assert totals_table.merge_load(spark, table, _load(spark, odd))
+    got = sorted(tuple(r) for r in totals_table.read_totals(spark, table).collect())
+    assert got == [("", 1, 2, 3), ("136", 2, 4, 6)]
+    quarantined = spark.read.parquet(os.path.join(table, "_quarantine")).select("path", "offset", "line").collect()
+    assert sorted(map(tuple, quarantined), key=str) == [(A, 0, None), (A, 5, "")]
