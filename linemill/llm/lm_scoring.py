@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.wordhash import FOLDED, find_words, mix, slices
+from linemill.llm.wordhash import FOLDED, find_words, mix, pair_hash, slices
 from linemill.session import checkpointed
 
 BACKOFF = 0.4
@@ -86,7 +86,8 @@ def pair_counts(texts: DataFrame, common: CommonWords, part: int) -> DataFrame:
     """``pair, total, log_common, first, second``: how often each pair of one part occurs, if more than once.
 
     ``log_common`` sums the logarithms of its common words' counts; ``first`` and
-    ``second`` are the hashes of its words that aren't common.
+    ``second`` are the hashes of its words that aren't common.  Most pairs occur
+    once, so words are looked up after counting, and only their hashes are shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,18 +95,23 @@ def pair_counts(texts: DataFrame, common: CommonWords, part: int) -> DataFrame:
             words = find_words(batch.column("text"), FOLDED)
             pair, inside = words.windows(2)
             at = np.flatnonzero(inside & (pair % np.uint64(PARTS) == part))
-            pair, one, n = np.unique(pair[at], return_index=True, return_counts=True)
-            hashes = [words.hash[at[one] + k] for k in (0, 1)]
+            _, one, n = np.unique(pair[at], return_index=True, return_counts=True)
+            first, second = (pa.array(words.hash[at[one] + k].view(np.int64)) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([first, second, pa.array(n)], ["first", "second", "n"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [batch.column(word).to_numpy().view(np.uint64) for word in ("first", "second")]
             (n_first, first), (n_second, second) = map(common.look_up, hashes)
             others = [pa.array(h.view(np.int64), mask=known) for h, known in zip(hashes, (first, second))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(pair.view(np.int64)), pa.array(n), pa.array(np.log(n_first) + np.log(n_second)), *others],
-                ["pair", "n", "log_common", "first", "second"],
+                [pa.array(pair_hash(*hashes).view(np.int64)), batch.column("total"), pa.array(np.log(n_first) + np.log(n_second)), *others],
+                ["pair", "total", "log_common", "first", "second"],
             )
 
-    counted = texts.mapInArrow(count, "pair bigint, n bigint, log_common double, first bigint, second bigint")
-    same = [F.first(c).alias(c) for c in ("log_common", "first", "second")]
-    return counted.groupBy("pair").agg(F.sum("n").alias("total"), *same).filter("total > 1")
+    counted = texts.mapInArrow(count, "first bigint, second bigint, n bigint").groupBy("first", "second")
+    repeated = counted.agg(F.sum("n").alias("total")).filter("total > 1")
+    return repeated.mapInArrow(look_up, "pair bigint, total bigint, log_common double, first bigint, second bigint")
 
 
 def document_pairs(texts: DataFrame, part: int) -> DataFrame:

@@ -54,6 +54,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of words, given those of their words; the same as ``Words.windows(2)`` has."""
+    return mix(first * np.uint64(_BASE) + second)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, dtype=np.uint64)
     steps[0] = 1

@@ -4,12 +4,14 @@ import os
 
 import brute_force as brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linemill.llm import chat, decontamination, language_id, line_dedup, lm_scoring, mixing
 from linemill.llm import near_dedup, quality_classifier, quality_rules, substring_dedup
 from linemill.llm.cuckoo import CuckooFilter
+from linemill.llm.wordhash import FOLDED, find_words, pair_hash
 
 PASSAGE = " ".join(f"w{i}" for i in range(30))
 # Made up for the tests: nulls, empty, repeated and long texts, and clashing columns.
@@ -163,6 +165,20 @@ def test_language_model_prefers_shared_wording(spark):
     assert got[3][1] == pytest.approx(np.log(1 / 9) + np.log(0.4 * 2 / 9) + np.log(0.4 * 1 / 9))
 
 
+def test_pairs_are_counted_by_nothing_but_their_words(spark):
+    rows = [(1, "the cat sat the cat"), (2, "The cat"), (2, None), (None, ""), (None, "cat the")]
+    texts = spark.createDataFrame(rows, "doc_id int, text string")
+    words = find_words(pa.array(["the cat the"]), FOLDED)
+    hashes = words.hash.view(np.int64).tolist()
+    assert (pair_hash(words.hash[:-1], words.hash[1:]) == words.windows(2)[0]).all()
+    common = lm_scoring.CommonWords(np.array(hashes[:1]), np.array([4]))
+    parts = [lm_scoring.pair_counts(texts, common, part) for part in range(lm_scoring.PARTS)]
+    the_cat = int(words.windows(2)[0].view(np.int64)[0])
+    assert [tuple(row) for part in parts for row in part.collect()] == [(the_cat, 3, pytest.approx(np.log(4)), None, hashes[1])]
+    plan = parts[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "log_common" not in next(line for line in plan.splitlines() if "Aggregate" in line)
+
+
 def test_repeating_a_word_does_not_make_it_usual(spark):
     # Made up for the test.
     rows = [(1, "zzyzx " * 500), (2, " ".join(f"zz{k}" for k in range(500))), (3, "the cat sat"), (4, "the cat ran")]
